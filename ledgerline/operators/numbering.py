@@ -33,6 +33,7 @@ def number_rows(
     row_order: list[Column],
     name: str = "line_no",
     day_descending: bool = False,
+    first_flag: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based place of each row in the order
     (day, unit_order, row_order).
@@ -40,7 +41,7 @@ def number_rows(
     ``day`` is the first sort key; ``unit`` lists columns (day included) naming a run of
     rows that stay together; ``unit_order`` orders units within a day, ``row_order``
     rows within a unit. The numbers are gap-free and deterministic when the order is
-    total.
+    total. With ``first_flag``, that column tells whether a row is its unit's first.
     """
     if day not in unit:
         unit = [day, *unit]
@@ -63,10 +64,11 @@ def number_rows(
 
     joined = df.join(offsets, reduce(lambda a, b: a & b, [df[c].eqNullSafe(offsets[f"_u_{c}"]) for c in unit]))
     within = Window.partitionBy(*[f"_u_{c}" for c in unit]).orderBy(*row_order)
-    out = joined.withColumn(
-        name, (F.col("_day_off") + F.col("_unit_off") + F.row_number().over(within)).cast("int")
-    )
-    return out.drop("_unit_off", "_day_off", *[f"_u_{c}" for c in unit])
+    out = joined.withColumn("_rn", F.row_number().over(within))
+    out = out.withColumn(name, (F.col("_day_off") + F.col("_unit_off") + F.col("_rn")).cast("int"))
+    if first_flag:
+        out = out.withColumn(first_flag, F.col("_rn") == 1)
+    return out.drop("_rn", "_unit_off", "_day_off", *[f"_u_{c}" for c in unit])
 
 
 def stored_position(df: DataFrame, name: str = "position") -> DataFrame:
