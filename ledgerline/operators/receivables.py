@@ -88,7 +88,7 @@ def _customer_counts(invoices: DataFrame, docs_grace: DataFrame, as_of, policy:
     od = overdue_invoices(invoices, as_of).filter(F.col("customer").isNotNull())
     od = od.select("customer", "custom_grace_days",
                    F.datediff(as_date(as_of), F.col("due_date")).alias("_late"))
-    own = F.col("custom_grace_days") > 0 if policy.own_grace else F.lit(False)
+    own = F.coalesce(F.col("custom_grace_days") > 0, F.lit(False)) if policy.own_grace else F.lit(False)
     fixed = od.filter(own).groupBy("customer").agg(
         F.count(F.lit(1)).alias("_fixed_n"),
         F.count_if(F.lit(True) if policy.no_grace else F.col("_late") > F.col("custom_grace_days")).alias("_fixed_b"))
