@@ -30,7 +30,7 @@ def _grouped_western(c: Column, decimals: int) -> Column:
 
 def _grouped_indian(c: Column, decimals: int) -> Column:
     """Lakh grouping: last three digits, then groups of two (12,34,567.89)."""
-    plain = F.format_string(f"%.{decimals}f", F.abs(c).cast("decimal(38,6)"))
+    plain = F.round(F.abs(c).cast("decimal(38,6)"), decimals).cast(f"decimal(38,{decimals})").cast("string")
     int_part = F.regexp_extract(plain, r"^(\d+)", 1)
     frac = F.regexp_extract(plain, r"(\.\d+)$", 1)
     last3 = F.substring(int_part, -3, 3)

@@ -1,36 +1,25 @@
 """The account tree: ancestors, income and expense classes, balances and row order.
 
 The chart of accounts is a small, fixed dimension (tens to a few thousand rows), so
-the tree walk runs as a recursive query over accounts only, never over postings, and
-its results are broadcast into joins with posting aggregates.
+the tree walk runs over accounts only, never over postings, as a chain of broadcast
+joins in one stage, and its results are broadcast into joins with posting aggregates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import money
 from .ledger import account_totals
 
-_WALK = """
-WITH RECURSIVE walk(account, ancestor, level) AS (
-  SELECT name, parent_account, 1
-  FROM {accounts}
-  WHERE parent_account IS NOT NULL AND parent_account <> ''
-  UNION ALL
-  SELECT w.account, p.parent_account, w.level + 1
-  FROM walk w JOIN {accounts} p ON p.name = w.ancestor
-  WHERE w.ancestor <> :income_root AND w.ancestor <> :expense_root
-    AND p.parent_account IS NOT NULL AND p.parent_account <> ''
-)
-SELECT account, ancestor, level FROM walk
-"""
+MAX_TREE_DEPTH = 64
 
 
-def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str) -> DataFrame:
+def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str,
+                      max_depth: int = MAX_TREE_DEPTH) -> DataFrame:
     """Strict ancestors of every account, top first, cut at the nearest income or
     expense root.
 
@@ -38,24 +27,46 @@ def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str)
     name not in the table, which is still recorded) or right after recording one of
     the two roots. ``depth`` is 1 at the topmost recorded ancestor; ``class`` is
     'income' or 'expense' when the walk stopped at that root, else null.
+
+    The chart is a small, fixed dimension: its parent links are gathered into one
+    map (one row, bounded by the chart's size) that is broadcast to every account,
+    and the walk is a single ``aggregate`` expression stepping up to ``max_depth``
+    levels. A deeper tree, or a cycle, stops the job with an error.
     """
-    spark: SparkSession = accounts.sparkSession
-    walk = spark.sql(
-        _WALK,
-        args={"income_root": income_root, "expense_root": expense_root},
-        accounts=accounts.select("name", "parent_account"),
-    )
-    w = Window.partitionBy("account")
-    walk = walk.withColumn("_top", F.max("level").over(w))
-    top = F.max(F.when(F.col("level") == F.col("_top"), F.col("ancestor"))).over(w)
-    walk = walk.withColumn("_top_name", top)
-    cls = (F.when(F.col("_top_name") == F.lit(income_root), F.lit("income"))
-           .when(F.col("_top_name") == F.lit(expense_root), F.lit("expense")))
-    return walk.select(
-        "account", "ancestor",
-        (F.col("_top") - F.col("level") + 1).cast("int").alias("depth"),
-        cls.alias("class"),
+    links = accounts.filter(F.col("name").isNotNull()).agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "parent_account"))).alias("_up")
+    ).withColumn("_k", F.lit(1))
+    roots = F.array(F.lit(income_root), F.lit(expense_root))
+
+    def usable(c):
+        return c.isNotNull() & (c != F.lit(""))
+
+    def step(state, _i):
+        cur = state["cur"]
+        nxt = F.try_element_at(F.col("_up"), cur)
+        return F.when(state["done"], state).otherwise(F.struct(
+            F.concat(state["path"], F.array(cur)).alias("path"),
+            nxt.alias("cur"),
+            (F.array_contains(roots, cur) | ~F.coalesce(usable(nxt), F.lit(False))).alias("done"),
+        ))
+
+    start = F.struct(
+        F.array().cast("array<string>").alias("path"),
+        F.col("parent_account").alias("cur"),
+        (~F.coalesce(usable(F.col("parent_account")), F.lit(False))).alias("done"),
     )
+    # The map is one row whatever the ledger size: joining it on a constant key broadcasts it.
+    walked = accounts.withColumn("_k", F.lit(1)).join(F.broadcast(links), "_k").select(
+        F.col("name").alias("account"),
+        F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), start, step).alias("_w"))
+    too_deep = F.raise_error(F.lit(f"account tree is cyclic or deeper than {max_depth} levels"))
+    walked = walked.select("account", F.when(~F.col("_w.done"), too_deep.cast("array<string>"))
+                           .otherwise(F.col("_w.path")).alias("_path"))
+    top = F.try_element_at(F.col("_path"), F.lit(-1))
+    cls = F.when(top == F.lit(income_root), F.lit("income")).when(top == F.lit(expense_root), F.lit("expense"))
+    out = walked.select("account", F.size("_path").alias("_n"), cls.alias("class"),
+                        F.posexplode("_path").alias("_pos", "ancestor"))
+    return out.select("account", "ancestor", (F.col("_n") - F.col("_pos")).cast("int").alias("depth"), "class")
 
 
 def account_classes(accounts: DataFrame, income_root: str, expense_root: str) -> DataFrame:

@@ -180,75 +180,113 @@ def journal_remarks(gl: DataFrame, journals: DataFrame, from_date, to_date) -> D
     return out.withColumn("usable", usable_remark("user_remark"))
 
 
-def journal_ledger_positions(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
+def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> tuple[DataFrame, DataFrame]:
     """Journal postings in book order (date ascending, voucher number descending,
-    posting name ascending) with ``position`` and the next posting's remark."""
+    posting name ascending) with their ``line_no`` in the printed book and whether a
+    remark row follows them (``remark_follows``); and a one-row table with the number
+    of printed lines ``lines`` (remark rows included).
+
+    A remark row follows a posting when its remark and the next posting's remark are
+    both usable and differ. The next posting is found within the voucher by ``lead``;
+    for a voucher's last posting it is the first posting of the next voucher of the
+    day, or of the next day with postings. Those look-aheads run over one row per
+    voucher and one row per day, so only one row-level shuffle (by voucher) happens.
+    """
     rows = journal_remarks(gl, journals, from_date, to_date)
-    numbered = number_rows(
-        rows, day="posting_date", unit=["posting_date", "voucher_no"],
-        unit_order=[F.col("voucher_no").desc()], row_order=[F.col("name")], name="position",
+    day, unit = "posting_date", ["posting_date", "voucher_no"]
+    in_unit = Window.partitionBy(*unit).orderBy("name")
+    whole_unit = Window.partitionBy(*unit)
+    a = (rows.withColumn("_rn", F.row_number().over(in_unit))
+         .withColumn("_n", F.count(F.lit(1)).over(whole_unit))
+         .withColumn("_next", F.lead("user_remark").over(in_unit))
+         .withColumn("_next_usable", F.lead("usable").over(in_unit)))
+    inner = F.coalesce(F.col("usable") & F.col("_next_usable") & (F.col("user_remark") != F.col("_next")), F.lit(False))
+    a = a.withColumn("_inner", inner).withColumn(
+        "_before", F.coalesce(F.sum(F.col("_inner").cast("int")).over(
+            in_unit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+
+    units = a.groupBy(*unit).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.col("_inner").cast("int")).alias("_inner_remarks"),
+        F.max_by(F.struct(F.col("user_remark").alias("r"), F.col("usable").alias("u")), "_rn").alias("_last"),
+        F.min_by(F.struct(F.col("user_remark").alias("r"), F.col("usable").alias("u")), "_rn").alias("_first"),
     )
-    nxt = numbered.select((F.col("position") - 1).alias("_p"), F.col("user_remark").alias("next_remark"),
-                          F.col("usable").alias("next_usable"))
-    return numbered.join(nxt, numbered["position"] == nxt["_p"], "left").drop("_p")
-
-
-def _remark_follows() -> Column:
-    return (F.col("usable") & F.coalesce(F.col("next_usable"), F.lit(False))
-            & (F.col("user_remark") != F.col("next_remark")))
+    by_day = Window.partitionBy(day).orderBy(F.col("voucher_no").desc())
+    units = units.withColumn("_next_in_day", F.lead("_first").over(by_day)).withColumn(
+        "_last_in_day", F.lead("voucher_no").over(by_day).isNull())
+    # One row per posting day: bounded by the calendar, so it is broadcast.
+    days = units.groupBy(day).agg(F.max_by("_first", "voucher_no").alias("_day_first"))
+    days = days.withColumn("_next_day_first", F.lead("_day_first").over(Window.orderBy(day))).select(
+        F.col(day).alias("_d"), "_next_day_first")
+    units = units.join(F.broadcast(days), units[day] == days["_d"]).drop("_d")
+    nxt = F.when(F.col("_last_in_day"), F.col("_next_day_first")).otherwise(F.col("_next_in_day"))
+    last_cond = F.coalesce(F.col("_last.u") & nxt["u"] & (F.col("_last.r") != nxt["r"]), F.lit(False))
+    units = units.withColumn("_last_cond", last_cond).withColumn(
+        "_lines", F.col("_rows") + F.col("_inner_remarks") + F.col("_last_cond").cast("int"))
+    units = units.withColumn("_unit_off", F.coalesce(F.sum("_lines").over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    day_lines = units.groupBy(day).agg(F.sum("_lines").alias("_day_lines"))
+    day_lines = day_lines.withColumn("_day_off", F.coalesce(F.sum("_day_lines").over(
+        Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select(
+        F.col(day).alias("_d"), "_day_off")
+    units = units.join(F.broadcast(day_lines), units[day] == day_lines["_d"]).drop("_d")
+    units = units.withColumn("_first_unit", F.col(day) == F.min(day).over(Window.partitionBy("voucher_no")))
+    total = units.agg(F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"))
+
+    u = units.select(*[F.col(c).alias(f"_u_{c}") for c in unit], "_unit_off", "_day_off", "_last_cond", "_first_unit")
+    joined = a.join(u, (a[day] == u[f"_u_{day}"]) & (a["voucher_no"] == u["_u_voucher_no"]))
+    out = joined.select(
+        *rows.columns,
+        (F.col("_day_off") + F.col("_unit_off") + F.col("_rn") + F.col("_before")).cast("int").alias("line_no"),
+        F.when(F.col("_rn") == F.col("_n"), F.col("_last_cond")).otherwise(F.col("_inner")).alias("remark_follows"),
+        (F.col("_first_unit") & (F.col("_rn") == 1)).alias("first_of_voucher"),
+    )
+    return out, total
 
 
 def journal_remark_rows(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
     """Postings after which the book prints a remark: this and the next posting both
     have usable remarks and they differ, case-sensitively. The last posting never does."""
-    pos = journal_ledger_positions(gl, journals, from_date, to_date)
-    return pos.filter(_remark_follows()).select(F.col("name").alias("after_posting"),
-                                                F.col("user_remark").alias("remark"))
+    lines, _ = journal_lines(gl, journals, from_date, to_date)
+    return lines.filter("remark_follows").select(F.col("name").alias("after_posting"),
+                                                 F.col("user_remark").alias("remark"))
 
 
 def journal_day_book(gl: DataFrame, journals: DataFrame, from_date, to_date, rows_per_page: int = 30) -> DataFrame:
     """Journal and payment day book: postings with remark rows, voucher cells only on
     the first row of each voucher number in the book, pages breaking before every
     30th line, and a closing total on the page of the last line."""
-    pos = journal_ledger_positions(gl, journals, from_date, to_date)
-    ledger = pos.select(
-        "posting_date", "voucher_no", "name", F.lit(0).alias("_sub"), F.lit("ledger").alias("row_kind"),
-        F.col("posting_date").alias("voucher_date"), F.col("voucher_type"),
-        ledger_particular().alias("particular"),
+    lines, count = journal_lines(gl, journals, from_date, to_date)
+    first = F.col("first_of_voucher")
+
+    def page(c):
+        return (F.floor(c / rows_per_page) + 1).cast("int")
+
+    null_date, null_text = F.lit(None).cast("date"), F.lit(None).cast("string")
+    null_money = F.lit(None).cast("decimal(18,2)")
+    ledger = F.struct(
+        F.col("line_no").alias("line_no"), page(F.col("line_no")).alias("page_no"), F.lit("ledger").alias("row_kind"),
+        F.when(first, F.col("posting_date")).alias("voucher_date"), F.when(first, F.col("voucher_no")).alias("voucher_no"),
+        F.when(first, F.col("voucher_type")).alias("voucher_type"), ledger_particular().alias("particular"),
         F.coalesce("debit", _money0()).alias("debit"), F.coalesce("credit", _money0()).alias("credit"),
     )
-    remarks = pos.filter(_remark_follows()).select(
-        "posting_date", "voucher_no", "name", F.lit(1).alias("_sub"), F.lit("remark").alias("row_kind"),
-        F.lit(None).cast("date").alias("voucher_date"), F.lit(None).cast("string").alias("voucher_type"),
-        F.col("user_remark").alias("particular"),
-        F.lit(None).cast("decimal(18,2)").alias("debit"), F.lit(None).cast("decimal(18,2)").alias("credit"),
-    )
-    lines = number_rows(
-        ledger.unionByName(remarks), day="posting_date", unit=["posting_date", "voucher_no"],
-        unit_order=[F.col("voucher_no").desc()], row_order=[F.col("name"), F.col("_sub")], name="line_no",
-    )
-    is_ledger = F.col("row_kind") == "ledger"
-    first = F.min(F.when(is_ledger, F.col("line_no"))).over(
-        Window.partitionBy("voucher_no"))
-    lines = lines.withColumn("_first", is_ledger & (F.col("line_no") == first))
-    body = lines.select(
-        "line_no", (F.floor(F.col("line_no") / rows_per_page) + 1).cast("int").alias("page_no"), "row_kind",
-        F.when(F.col("_first"), F.col("voucher_date")).alias("voucher_date"),
-        F.when(F.col("_first"), F.col("voucher_no")).alias("voucher_no"),
-        F.when(F.col("_first"), F.col("voucher_type")).alias("voucher_type"),
-        "particular", "debit", "credit",
+    remark = F.struct(
+        (F.col("line_no") + 1).cast("int").alias("line_no"), page(F.col("line_no") + 1).alias("page_no"),
+        F.lit("remark").alias("row_kind"), null_date.alias("voucher_date"), null_text.alias("voucher_no"),
+        null_text.alias("voucher_type"), F.col("user_remark").alias("particular"),
+        null_money.alias("debit"), null_money.alias("credit"),
     )
-    total = lines.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(is_ledger, F.col("debit"))).alias("_d"), F.sum(F.when(is_ledger, F.col("credit"))).alias("_c"),
-    ).filter(F.col("_n") > 0).select(
-        (F.col("_n") + 1).cast("int").alias("line_no"),
-        (F.floor(F.col("_n") / rows_per_page) + 1).cast("int").alias("page_no"),
+    # One pass over the postings: each yields its ledger row and, when due, its remark row.
+    body = lines.select(F.inline(F.when(F.col("remark_follows"), F.array(ledger, remark))
+                                 .otherwise(F.array(ledger))))
+    sums = lines.agg(F.sum(F.coalesce("debit", _money0())).alias("_d"),
+                     F.sum(F.coalesce("credit", _money0())).alias("_c"), F.count(F.lit(1)).alias("_p"))
+    total = count.join(sums, how="inner").filter(F.col("_p") > 0).select(
+        (F.col("lines") + 1).cast("int").alias("line_no"), page(F.col("lines")).alias("page_no"),
         F.lit("total").alias("row_kind"), F.lit(None).cast("date").alias("voucher_date"),
         F.lit(None).cast("string").alias("voucher_no"), F.lit(None).cast("string").alias("voucher_type"),
         F.lit(None).cast("string").alias("particular"),
-        F.coalesce(F.col("_d"), _money0()).cast("decimal(18,2)").alias("debit"),
-        F.coalesce(F.col("_c"), _money0()).cast("decimal(18,2)").alias("credit"),
+        F.col("_d").cast("decimal(18,2)").alias("debit"), F.col("_c").cast("decimal(18,2)").alias("credit"),
     )
     return body.unionByName(total)
 

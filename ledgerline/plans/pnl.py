@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import as_date, money
-from ..operators.accounts import account_balances, account_classes, account_order, operating_profit
+from ..operators.accounts import account_balances, account_classes
 from ..operators.stock import item_stock_balances, stock_closing_total, stock_opening_total
 from ..operators.unbilled import (
     default_entries, unbilled_delivery_lines, unbilled_receipt_lines,
@@ -115,39 +115,79 @@ def _shown(cond: str) -> Column:
     return F.col(cond) != 0
 
 
-def statement_rows(balances: DataFrame, summary: DataFrame) -> DataFrame:
+def statement_rows(balances: DataFrame, deliveries: DataFrame, receipts: DataFrame, opening: DataFrame,
+                   closing: DataFrame) -> DataFrame:
     """Lay out the statement: account rows clustered by parent, then totals and
     spacers in fixed order, each shown only when its condition holds.
 
-    The statement has at most one row per classified account plus twelve, so the
-    final numbering window is over a small, bounded table."""
-    order = account_order(balances)
-    accounts = balances.join(order, ["account", "class"]).select(
+    Every branch is read once. The figures table holds one row per classified
+    account plus four one-row figures, so it is bounded by the chart of accounts;
+    the totals, the account order and the final numbering are windows over it."""
+    figures = balances.select(
+        F.lit("account").alias("kind"), "account", "class", "parent_account", "parent_depth", "balance",
+    ).unionByName(_one_figure(deliveries.agg(F.sum("value").alias("v")), "unbilled_deliveries")).unionByName(
+        _one_figure(receipts.agg(F.sum("value").alias("v")), "unbilled_receipts")).unionByName(
+        _one_figure(opening.select(F.col("opening_stock").alias("v")), "opening_stock")).unionByName(
+        _one_figure(closing.select(F.col("closing_stock").alias("v")), "closing_stock"))
+    everything = Window.partitionBy()
+
+    def total(kind: str, cls: str | None = None) -> Column:
+        cond = F.col("kind") == kind
+        if cls:
+            cond = cond & (F.col("class") == cls)
+        return money(F.coalesce(F.sum(F.when(cond, F.col("balance"))).over(everything), F.lit(0)))
+
+    t = figures.select(
+        "*",
+        total("account", "income").alias("total_income"), total("account", "expense").alias("total_expense"),
+        total("unbilled_deliveries").alias("unbilled_deliveries"), total("unbilled_receipts").alias("unbilled_receipts"),
+        total("opening_stock").alias("opening_stock"), total("closing_stock").alias("closing_stock"),
+    )
+    t = _derive(t.select("*"), [c for c in t.columns if c not in SUMMARY_COLUMNS])
+    cluster = F.min(F.when(F.col("kind") == "account", F.col("account"))).over(
+        Window.partitionBy("kind", "class", "parent_account"))
+    t = t.withColumn("_cluster", cluster)
+    pos = F.row_number().over(Window.partitionBy("kind", "class").orderBy("_cluster", "parent_depth", "account"))
+    t = t.withColumn("_pos", pos)
+    account_row = F.array(F.struct(
         F.when(F.col("class") == "income", F.lit(1)).otherwise(F.lit(4)).alias("section"),
-        F.col("position").alias("pos"), F.lit("account").alias("row_kind"),
-        F.col("account").alias("label"), F.col("balance"))
-    entries = F.array(*[
-        F.struct(F.lit(sec).alias("section"), F.lit(kind).alias("row_kind"), F.lit(label).alias("label"),
+        F.col("_pos").alias("pos"), F.lit("account").alias("row_kind"), F.col("account").alias("label"),
+        F.col("balance").alias("balance"), F.lit(True).alias("shown")))
+    layout = F.array(*[
+        F.struct(F.lit(sec).alias("section"), F.lit(0).alias("pos"), F.lit(kind).alias("row_kind"),
+                 F.lit(label).alias("label"),
                  (money(F.col(fig)) if fig else F.lit(None).cast("decimal(18,2)")).alias("balance"),
                  _shown(cond).alias("shown"))
         for sec, kind, label, fig, cond in _LAYOUT
     ])
-    totals = summary.select(F.inline(entries)).filter("shown").select(
-        "section", F.lit(0).alias("pos"), "row_kind", "label", "balance")
-    rows = accounts.unionByName(totals)
+    # The closing-stock figure is always exactly one row; it carries the layout rows.
+    rows = t.select(F.inline(
+        F.when(F.col("kind") == "account", account_row)
+        .when(F.col("kind") == "closing_stock", layout)
+        .otherwise(F.array().cast(_STATEMENT_ROWS))))
+    rows = rows.filter("shown")
     w = Window.orderBy("section", "pos")
     return rows.select(F.row_number().over(w).cast("int").alias("line_no"), "row_kind", "label", "balance")
 
 
+_STATEMENT_ROWS = ("array<struct<section:int,pos:int,row_kind:string,label:string,"
+                   "balance:decimal(18,2),shown:boolean>>")
+
+
+def _one_figure(df: DataFrame, kind: str) -> DataFrame:
+    return df.select(
+        F.lit(kind).alias("kind"), F.lit(None).cast("string").alias("account"), F.lit(None).cast("string").alias("class"),
+        F.lit(None).cast("string").alias("parent_account"), F.lit(None).cast("int").alias("parent_depth"),
+        money(F.coalesce(F.col("v"), F.lit(0))).alias("balance"))
+
+
 def periodic_pnl(t: Books, from_date, to_date, income_root: str, expense_root: str,
                  cost_centers: Sequence[str] | None = None) -> DataFrame:
     """The profit and loss statement of a period: income and expense accounts, totals,
     and the adjustment for unbilled goods and stock. An empty cost-centre list means
     no filter."""
     p = pnl_parts(t, from_date, to_date, income_root, expense_root, cost_centers)
-    summary = _summary_from_figures(_figures(p["balances"], p["deliveries"], p["receipts"],
-                                             p["opening"], p["closing"]))
-    return statement_rows(p["balances"], summary)
+    return statement_rows(p["balances"], p["deliveries"], p["receipts"], p["opening"], p["closing"])
 
 
 def monthly_pnl_series(t: Books, income_root: str, expense_root: str,
