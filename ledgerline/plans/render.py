@@ -37,7 +37,7 @@ def render_pages(book: DataFrame, title: str = "Day Book", currency: str | None
     """One row per page: ``page_no`` and ``html``, a table with the heading repeated.
     An empty book gives a single row with page 1 and a no-data notice."""
     cells = display_cells(book, currency)
-    cols = [c for c in cells.columns if c not in ("line_no", "page_no")]
+    cols = [c for c in cells.columns if c not in ("line_no", "page_no", "row_kind")]
     head = "<tr>" + "".join(f"<th>{c.replace('_', ' ').title()}</th>" for c in cols) + "</tr>"
     row_html = F.concat(F.lit("<tr class=\""), F.col("row_kind"), F.lit("\">"),
                         *[F.concat(F.lit("<td>"), F.col(c), F.lit("</td>")) for c in cols], F.lit("</tr>"))
