@@ -832,6 +832,31 @@ UNION ALL SELECT 'purchase_broker_register', count(*) FROM ({PURCHASE_BROKER_REG
 """
 
 
+def _load_counts(table: str, deduplicated: bool) -> str:
+    extra = (f"""
+      + COALESCE((SELECT SUM(c.n - 1) FROM (SELECT name, count(*) AS n FROM {table} WHERE name IS NOT NULL
+                                             GROUP BY name) c
+                  WHERE c.name IN (SELECT name FROM (SELECT DISTINCT * FROM {table}) WHERE name IS NOT NULL
+                                   GROUP BY name HAVING count(*) = 1)), 0)""" if deduplicated else "")
+    return f"""
+SELECT '{table}' AS table_name, CAST(n AS BIGINT) AS rows_read, CAST(n - q AS BIGINT) AS rows_loaded,
+       CAST(q AS BIGINT) AS rows_quarantined
+FROM (SELECT count(*) AS n FROM {table}),
+     (SELECT (SELECT count(*) FROM {table} WHERE name IS NULL)
+      + COALESCE((SELECT SUM(c.n) FROM (SELECT name, count(*) AS n FROM {table} WHERE name IS NOT NULL
+                                         GROUP BY name) c
+                  WHERE c.name IN (SELECT name FROM (SELECT DISTINCT * FROM {table}) WHERE name IS NOT NULL
+                                   GROUP BY name HAVING count(*) > 1)), 0){extra} AS q)"""
+
+
+_LOADED_TABLES = ("gl_entry", "journal_entry", "ledger_account", "sales_invoice", "purchase_invoice",
+                  "delivery_note", "purchase_receipt", "sales_order", "stock_ledger_entry", "item_master",
+                  "item_group", "customer_master")
+
+LOAD_AND_VALIDATE_TABLES_SQL = "\nUNION ALL\n".join(
+    _load_counts(t, t == "stock_ledger_entry") for t in _LOADED_TABLES)
+
+
 def by_job() -> dict[str, str]:
     """Reference SQL keyed by the job name in ``ledgerline.jobs``."""
     out = {}

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..functions.rules import item_particular, ledger_particular, non_opening, time_of_day_text, usable_remark
 from ..sources.lines import document_lines
 from .ledger import live_ledger
@@ -71,7 +72,7 @@ def invoice_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vo
         "*", F.col("posting_date").alias("_hdate"), time_of_day_text().alias("_htime"))
     items = lines.select(*_item_cells(), "_hdate", "_htime", F.lit(2).alias("_section"),
                          F.col("idx").alias("_idx"), F.col("line").alias("_sub"))
-    rows = ledger.unionByName(items)
+    rows = materialize(ledger.unionByName(items), "invoice-book-rows")
     return number_rows(
         rows, day="_hdate", unit=["_hdate", "_htime", "voucher_no"],
         unit_order=[F.col("_htime").asc_nulls_first(), F.col("voucher_no").asc_nulls_first()],
@@ -119,7 +120,7 @@ def inline_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vou
     lines = lines.join(keys, lines["parent"] == keys["_v"])
     items = lines.select(*_item_cells(), "_udate", "_utime", F.lit(1).alias("_section"),
                          F.col("idx").alias("_idx"), F.col("line").alias("_sub"))
-    rows = ledger.unionByName(items)
+    rows = materialize(ledger.unionByName(items), "inline-book-rows")
     return number_rows(
         rows, day="_udate", unit=["_udate", "_utime", "voucher_no"],
         unit_order=[F.col("_utime").asc_nulls_first(), F.col("voucher_no").asc_nulls_first()],
@@ -132,6 +133,7 @@ def paged_invoice_book(lines: DataFrame, rows_per_page: int = 40) -> DataFrame:
     """Line and page numbers, headers blanked after a voucher's first row, and a
     closing total row (sums of ledger debit and credit) at line N + 1 on page
     floor(N / rows_per_page) + 1. An empty book has no rows at all."""
+    lines = materialize(lines, "invoice-book-lines")
     first = F.col("_first_row")
     body = lines.select(
         F.col("position").cast("int").alias("line_no"),
@@ -204,6 +206,7 @@ def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> tup
     a = a.withColumn("_inner", inner).withColumn(
         "_before", F.coalesce(F.sum(F.col("_inner").cast("int")).over(
             in_unit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    a = materialize(a, "journal-rows")
 
     units = a.groupBy(*unit).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -231,6 +234,7 @@ def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> tup
         F.col(day).alias("_d"), "_day_off")
     units = units.join(F.broadcast(day_lines), units[day] == day_lines["_d"]).drop("_d")
     units = units.withColumn("_first_unit", F.col(day) == F.min(day).over(Window.partitionBy("voucher_no")))
+    units = materialize(units, "journal-vouchers")
     total = units.agg(F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"))
 
     u = units.select(*[F.col(c).alias(f"_u_{c}") for c in unit], "_unit_off", "_day_off", "_last_cond", "_first_unit")
@@ -257,6 +261,7 @@ def journal_day_book(gl: DataFrame, journals: DataFrame, from_date, to_date, row
     the first row of each voucher number in the book, pages breaking before every
     30th line, and a closing total on the page of the last line."""
     lines, count = journal_lines(gl, journals, from_date, to_date)
+    lines = materialize(lines, "journal-lines")
     first = F.col("first_of_voucher")
 
     def page(c):

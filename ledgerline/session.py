@@ -54,3 +54,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A new path under the shared folder for output of this run."""
     base = shared_dir(spark)
     return os.path.join(base, *parts) if parts else os.path.join(base, uuid.uuid4().hex)
+
+
+def materialize(df, label: str = "table"):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where one intermediate result feeds several consumers (counts and rows of a
+    numbering, body and total of a book): each consumer then scans the written table
+    instead of recomputing the ledger scans and joins behind it. The written table
+    also cuts the lineage, so a lost executor recomputes from it, not from the source.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -24,7 +24,7 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
     cols = df.columns
     row = F.struct(*cols)
     stats = df.filter(F.col("name").isNotNull()).groupBy(F.col("name").alias("_k")).agg(
-        F.count_distinct(F.hash(row), F.xxhash64(row)).alias("_variants"))
+        F.count_distinct(row).alias("_variants"))
     out = df.join(stats, df["name"] == stats["_k"], "left")
     reason = (F.when(F.col("name").isNull(), F.lit("null_name"))
               .when(F.col("_variants") > 1, F.lit("conflicting_name")))
