@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.rules import non_opening
 from .operators import accounts as acc
 from .operators import credit, ledger, purchasing, receivables, stock, terms, unbilled
 from .operators.daybooks import journal_remarks as _journal_remarks
@@ -22,7 +23,7 @@ from .operators.numbering import stored_position
 from .plans import books, pnl, render
 from .session import work_path
 from .sources.sinks import write_reports
-from .sources.tables import Books, SCHEMAS, table_path
+from .sources.tables import Books, table_path
 from .sources.validate import load_and_validate
 from .streaming import aggregates, alerts, documents
 from .streaming.sources import read_table_stream
@@ -187,7 +188,6 @@ def distinct_vouchers(spark, root):
 
 
 def non_opening_invoices(spark, root):
-    from .functions.rules import non_opening
     return _t(spark, root).sales_invoice.filter(non_opening()).select("name", "is_opening")
 
 

@@ -2,8 +2,10 @@
 
 Rows are numbered over the whole book with ``number_rows`` (offsets per day and per
 voucher, then ``row_number`` within a voucher), so no step needs a window over the
-whole book in one task. Looking at the next row of the journal book is a join on
-``position + 1``, which spreads evenly because positions are unique.
+whole book in one task. The journal book looks at the next posting with ``lead``
+within a voucher and, for a voucher's last posting, on the much smaller tables of
+vouchers and days. Intermediate results that feed several consumers are written
+once to the shared folder (``materialize``) instead of being recomputed.
 """
 
 from __future__ import annotations
@@ -11,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
 from ..functions.rules import item_particular, ledger_particular, non_opening, time_of_day_text, usable_remark
+from ..session import materialize
 from ..sources.lines import document_lines
 from .ledger import live_ledger
 from .numbering import number_rows

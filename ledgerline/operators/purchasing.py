@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import fiscal_year_end, fiscal_year_start, in_period
+from ..plans.periods import report_period
 from ..sources.lines import document_lines
 from .numbering import number_rows
 
@@ -38,10 +39,12 @@ def purchase_lines(invoices: DataFrame, **filters) -> DataFrame:
 
 
 def broker_register(invoices: DataFrame, from_date=None, to_date=None, partner: str | None = None,
-                    supplier: str | None = None, item_code: str | None = None) -> DataFrame:
+                    supplier: str | None = None, item_code: str | None = None, as_of=None) -> DataFrame:
     """Register of submitted purchase invoice lines with broker, supplier and item,
     newest first (date and invoice descending, line ``idx`` ascending), numbered
-    ``line_no``. Invoices without a broker are kept; no totals."""
+    ``line_no``. Invoices without a broker are kept; no totals. Missing bounds
+    default to the fiscal year holding ``as_of``, or stay open."""
+    from_date, to_date = report_period("purchase_broker_register", from_date, to_date, as_of)
     lines = filter_purchases(invoices, from_date, to_date, supplier, item_code, partner)
     numbered = number_rows(
         lines, day="posting_date", unit=["posting_date", "parent"],

@@ -7,27 +7,32 @@ from pyspark.sql import functions as F
 
 from ..operators import daybooks as db
 from ..sources.tables import Books
+from .periods import report_period
 
 _HEADERS = {"sales": ("sales_invoice", "Sales Invoice"), "purchase": ("purchase_invoice", "Purchase Invoice")}
 
 
-def journal_day_book(t: Books, from_date, to_date) -> DataFrame:
-    """Journal and payment day book with remark rows, pages of 30 lines and a total."""
-    return db.journal_day_book(t.gl_entry, t.journal_entry, from_date, to_date)
+def journal_day_book(t: Books, from_date=None, to_date=None, as_of=None) -> DataFrame:
+    """Journal and payment day book with remark rows, pages of 30 lines and a total.
+    Missing bounds default to ``as_of`` alone."""
+    f, to = report_period("journal_day_book", from_date, to_date, as_of)
+    return db.journal_day_book(t.gl_entry, t.journal_entry, f, to)
 
 
-def invoice_day_book(t: Books, from_date, to_date, book: str = "sales") -> DataFrame:
-    """Sales or purchase day book with pages of 40 lines and a total."""
+def invoice_day_book(t: Books, from_date=None, to_date=None, book: str = "sales", as_of=None) -> DataFrame:
+    """Sales or purchase day book with pages of 40 lines and a total. Missing bounds
+    default to the month up to ``as_of``, or stay open."""
     table, vtype = _HEADERS[book]
-    return db.invoice_day_book(t.gl_entry, t.table(table), from_date, to_date, vtype)
+    f, to = report_period(f"{book}_day_book", from_date, to_date, as_of)
+    return db.invoice_day_book(t.gl_entry, t.table(table), f, to, vtype)
 
 
-def sales_day_book(t: Books, from_date, to_date) -> DataFrame:
-    return invoice_day_book(t, from_date, to_date, "sales")
+def sales_day_book(t: Books, from_date=None, to_date=None, as_of=None) -> DataFrame:
+    return invoice_day_book(t, from_date, to_date, "sales", as_of)
 
 
-def purchase_day_book(t: Books, from_date, to_date) -> DataFrame:
-    return invoice_day_book(t, from_date, to_date, "purchase")
+def purchase_day_book(t: Books, from_date=None, to_date=None, as_of=None) -> DataFrame:
+    return invoice_day_book(t, from_date, to_date, "purchase", as_of)
 
 
 def invoice_book_lines(t: Books, from_date, to_date, book: str = "sales") -> DataFrame:

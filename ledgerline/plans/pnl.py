@@ -19,6 +19,7 @@ from ..operators.unbilled import (
     default_entries, unbilled_delivery_lines, unbilled_receipt_lines,
 )
 from ..sources.tables import Books
+from .periods import report_period
 
 SUMMARY_COLUMNS = (
     "total_income", "total_expense", "profit", "unbilled_deliveries", "unbilled_receipts",
@@ -182,10 +183,11 @@ def _one_figure(df: DataFrame, kind: str) -> DataFrame:
 
 
 def periodic_pnl(t: Books, from_date, to_date, income_root: str, expense_root: str,
-                 cost_centers: Sequence[str] | None = None) -> DataFrame:
+                 cost_centers: Sequence[str] | None = None, as_of=None) -> DataFrame:
     """The profit and loss statement of a period: income and expense accounts, totals,
     and the adjustment for unbilled goods and stock. An empty cost-centre list means
-    no filter."""
+    no filter. Missing bounds default to ``as_of`` alone."""
+    from_date, to_date = report_period("periodic_pnl", from_date, to_date, as_of)
     p = pnl_parts(t, from_date, to_date, income_root, expense_root, cost_centers)
     return statement_rows(p["balances"], p["deliveries"], p["receipts"], p["opening"], p["closing"])
 

@@ -332,3 +332,15 @@ def test_first_item_ignores_empty_codes_order(spark):
         {"name": "S2", "items": []}])
     rows = terms.first_item(invoices).collect()
     assert [(r.invoice, r.line, r.idx, r.item_code) for r in rows] == [("S1", "a", 1, "")]
+
+
+def test_default_periods():
+    from ledgerline.plans.periods import report_period
+    import datetime as dt
+    assert report_period("sales_day_book", None, None, "2025-02-17") == (dt.date(2025, 2, 1), dt.date(2025, 2, 17))
+    assert report_period("journal_day_book", None, None, "2025-02-17") == (dt.date(2025, 2, 17),) * 2
+    assert report_period("purchase_broker_register", None, None, "2025-02-17") == (
+        dt.date(2024, 4, 1), dt.date(2025, 3, 31))
+    assert report_period("purchase_day_book") == (None, None)
+    with pytest.raises(ValueError):
+        report_period("periodic_pnl", "2025-01-01", None)
