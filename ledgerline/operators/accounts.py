@@ -29,13 +29,13 @@ def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str,
     'income' or 'expense' when the walk stopped at that root, else null.
 
     The chart is a small, fixed dimension: its parent links are gathered into one
-    map (one row, bounded by the chart's size) that is broadcast to every account,
+    map (a scalar subquery, bounded by the chart's size) attached to every account,
     and the walk is a single ``aggregate`` expression stepping up to ``max_depth``
     levels. A deeper tree, or a cycle, stops the job with an error.
     """
+    # One map of parent links for the whole chart, computed once as a scalar subquery.
     links = accounts.filter(F.col("name").isNotNull()).agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "parent_account"))).alias("_up")
-    ).withColumn("_k", F.lit(1))
+        F.map_from_entries(F.collect_list(F.struct("name", "parent_account"))).alias("_up")).scalar()
     roots = F.array(F.lit(income_root), F.lit(expense_root))
 
     def usable(c):
@@ -55,8 +55,7 @@ def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str,
         F.col("parent_account").alias("cur"),
         (~F.coalesce(usable(F.col("parent_account")), F.lit(False))).alias("done"),
     )
-    # The map is one row whatever the ledger size: joining it on a constant key broadcasts it.
-    walked = accounts.withColumn("_k", F.lit(1)).join(F.broadcast(links), "_k").select(
+    walked = accounts.select("name", "parent_account", links.alias("_up")).select(
         F.col("name").alias("account"),
         F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), start, step).alias("_w"))
     too_deep = F.raise_error(F.lit(f"account tree is cyclic or deeper than {max_depth} levels"))

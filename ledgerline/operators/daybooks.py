@@ -184,11 +184,10 @@ def journal_remarks(gl: DataFrame, journals: DataFrame, from_date, to_date) -> D
     return out.withColumn("usable", usable_remark("user_remark"))
 
 
-def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> tuple[DataFrame, DataFrame]:
+def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
     """Journal postings in book order (date ascending, voucher number descending,
     posting name ascending) with their ``line_no`` in the printed book and whether a
-    remark row follows them (``remark_follows``); and a one-row table with the number
-    of printed lines ``lines`` (remark rows included).
+    remark row follows them (``remark_follows``).
 
     A remark row follows a posting when its remark and the next posting's remark are
     both usable and differ. The next posting is found within the voucher by ``lead``;
@@ -237,7 +236,6 @@ def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> tup
     units = units.join(F.broadcast(day_lines), units[day] == day_lines["_d"]).drop("_d")
     units = units.withColumn("_first_unit", F.col(day) == F.min(day).over(Window.partitionBy("voucher_no")))
     units = materialize(units, "journal-vouchers")
-    total = units.agg(F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"))
 
     u = units.select(*[F.col(c).alias(f"_u_{c}") for c in unit], "_unit_off", "_day_off", "_last_cond", "_first_unit")
     joined = a.join(u, (a[day] == u[f"_u_{day}"]) & (a["voucher_no"] == u["_u_voucher_no"]))
@@ -247,13 +245,13 @@ def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> tup
         F.when(F.col("_rn") == F.col("_n"), F.col("_last_cond")).otherwise(F.col("_inner")).alias("remark_follows"),
         (F.col("_first_unit") & (F.col("_rn") == 1)).alias("first_of_voucher"),
     )
-    return out, total
+    return out
 
 
 def journal_remark_rows(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
     """Postings after which the book prints a remark: this and the next posting both
     have usable remarks and they differ, case-sensitively. The last posting never does."""
-    lines, _ = journal_lines(gl, journals, from_date, to_date)
+    lines = journal_lines(gl, journals, from_date, to_date)
     return lines.filter("remark_follows").select(F.col("name").alias("after_posting"),
                                                  F.col("user_remark").alias("remark"))
 
@@ -262,7 +260,7 @@ def journal_day_book(gl: DataFrame, journals: DataFrame, from_date, to_date, row
     """Journal and payment day book: postings with remark rows, voucher cells only on
     the first row of each voucher number in the book, pages breaking before every
     30th line, and a closing total on the page of the last line."""
-    lines, count = journal_lines(gl, journals, from_date, to_date)
+    lines = journal_lines(gl, journals, from_date, to_date)
     lines = materialize(lines, "journal-lines")
     first = F.col("first_of_voucher")
 
@@ -286,9 +284,11 @@ def journal_day_book(gl: DataFrame, journals: DataFrame, from_date, to_date, row
     # One pass over the postings: each yields its ledger row and, when due, its remark row.
     body = lines.select(F.inline(F.when(F.col("remark_follows"), F.array(ledger, remark))
                                  .otherwise(F.array(ledger))))
-    sums = lines.agg(F.sum(F.coalesce("debit", _money0())).alias("_d"),
-                     F.sum(F.coalesce("credit", _money0())).alias("_c"), F.count(F.lit(1)).alias("_p"))
-    total = count.join(sums, how="inner").filter(F.col("_p") > 0).select(
+    total = lines.agg(
+        F.sum(F.coalesce("debit", _money0())).alias("_d"), F.sum(F.coalesce("credit", _money0())).alias("_c"),
+        F.count(F.lit(1)).alias("_p"),
+        (F.count(F.lit(1)) + F.count_if(F.col("remark_follows"))).alias("lines"),
+    ).filter(F.col("_p") > 0).select(
         (F.col("lines") + 1).cast("int").alias("line_no"), page(F.col("lines")).alias("page_no"),
         F.lit("total").alias("row_kind"), F.lit(None).cast("date").alias("voucher_date"),
         F.lit(None).cast("string").alias("voucher_no"), F.lit(None).cast("string").alias("voucher_type"),

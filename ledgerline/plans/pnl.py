@@ -258,26 +258,24 @@ def monthly_pnl_series(t: Books, income_root: str, expense_root: str,
         F.when(F.col("entries").isNotNull(),
                F.col("close_v") * F.greatest(F.col("entries"), F.lit(1))).otherwise(0).alias("close_v"))
     stock = per_item.groupBy("month").agg(F.sum("open_v").alias("open_v"), F.sum("close_v").alias("close_v"))
-    const = stock.filter(F.col("month").isNull()).select(
-        F.lit(1).alias("_one"), F.col("open_v").alias("open_c"), F.col("close_v").alias("close_c"))
-    moves = stock.filter(F.col("month").isNotNull())
-    # Month spine and movements are both one row per month: small and bounded.
-    run = spine.join(moves, "month", "left").withColumn("_one", F.lit(1)).join(F.broadcast(const), "_one", "left")
-    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = moves.select(F.col("month").alias("_mm"), "open_v", "close_v")
-    # Movements dated before the spine's first month also count in every month.
-    lead_in = earlier.join(F.broadcast(spine.agg(F.min("month").alias("_first"))),
-                           F.col("_mm") < F.col("_first")).agg(
-        F.sum("open_v").alias("pre_open"), F.sum("close_v").alias("pre_close")).withColumn("_one", F.lit(1))
-    run = run.join(F.broadcast(lead_in), "_one", "left")
+    # One small table (a row per month with movements, one for opening vouchers, one per
+    # spine month) and one ordered window: opening vouchers sort first, and a spine
+    # month's row sorts after that month's movements. Bounded by the calendar.
+    moves = stock.select(F.coalesce("month", F.lit("0001-01-01").cast("date")).alias("_key"),
+                         F.col("month").isNull().alias("_const"), "open_v", "close_v", F.lit(False).alias("_spine"))
+    marks = spine.select(F.col("month").alias("_key"), F.lit(False).alias("_const"),
+                         F.lit(0).cast(moves.schema["open_v"].dataType).alias("open_v"),
+                         F.lit(0).cast(moves.schema["close_v"].dataType).alias("close_v"), F.lit(True).alias("_spine"))
+    points = moves.unionByName(marks)
+    upto = Window.orderBy("_key", "_spine").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_month = Window.partitionBy("_key")
     z = F.lit(0)
-    opening = (F.coalesce("open_c", z) + F.coalesce("pre_open", z)
-               + F.coalesce(F.sum(F.coalesce("open_v", z)).over(before), z))
-    closing = (F.coalesce("close_c", z) + F.coalesce("pre_close", z)
-               + F.coalesce(F.sum(F.coalesce("close_v", z)).over(upto), z))
-    stock_fig = run.select("month", money(opening).alias("opening_stock"), money(closing).alias("closing_stock"))
-    stock_fig = stock_fig.select("month", F.inline(F.array(
+    opening = (F.coalesce(F.sum("open_v").over(upto), z)
+               - F.coalesce(F.sum(F.when(~F.col("_const"), F.col("open_v"))).over(same_month), z))
+    closing = F.coalesce(F.sum("close_v").over(upto), z)
+    stock_fig = points.select("_key", "_spine", money(opening).alias("opening_stock"),
+                              money(closing).alias("closing_stock")).filter("_spine")
+    stock_fig = stock_fig.select(F.col("_key").alias("month"), F.inline(F.array(
         F.struct(F.lit("opening_stock").alias("figure"), F.col("opening_stock").alias("v")),
         F.struct(F.lit("closing_stock").alias("figure"), F.col("closing_stock").alias("v")))))
 

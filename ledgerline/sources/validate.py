@@ -53,11 +53,12 @@ def load_and_validate(spark: SparkSession, root: str, out_dir: str,
         bad_path = os.path.join(out_dir, "quarantine", name)
         classified.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(loaded_path)
         classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
-        loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        bad = spark.read.parquet(bad_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        results.append(read.join(loaded, how="inner").join(bad, how="inner").select(
-            F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined"))
+        loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1))).scalar()
+        bad = spark.read.parquet(bad_path).agg(F.count(F.lit(1))).scalar()
+        read = df.agg(F.count(F.lit(1))).scalar()
+        results.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), read.alias("rows_read"), loaded.alias("rows_loaded"),
+            bad.alias("rows_quarantined")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
