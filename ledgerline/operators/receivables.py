@@ -222,11 +222,14 @@ def overdue_alert_changes(invoices: DataFrame, as_of) -> DataFrame:
     asof = as_date(as_of)
     arr = invoices.filter(F.col("customer").isNotNull()).select(
         "customer", "name", "creation",
-        ((F.col("docstatus") == 1) & (F.col("outstanding_amount") > 0) & (F.col("due_date") < asof))
-        .alias("_od"))
-    order = Window.partitionBy("customer").orderBy("creation", "name")
-    arr = arr.withColumn("_rn", F.row_number().over(order))
-    kept = arr.filter((F.col("_rn") == 1) | F.col("_od"))
+        F.coalesce((F.col("docstatus") == 1) & (F.col("outstanding_amount") > 0) & (F.col("due_date") < asof),
+                   F.lit(False)).alias("_od"))
+    # Each customer's first arrival, by a partial aggregation (no per-customer window).
+    firsts = arr.groupBy("customer").agg(F.min(F.struct("creation", "name")).alias("_f")).select(
+        F.col("customer").alias("_c"), F.col("_f.name").alias("_first_name"))
+    flagged = arr.join(firsts, arr["customer"] == firsts["_c"], "left")
+    kept = flagged.filter((F.col("name") == F.col("_first_name")) | F.col("_od")).drop("_c")
+    # Only kept notices carry the cumulative list of the customer's overdue arrivals.
     cum = Window.partitionBy("customer").orderBy("creation", "name").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     kept = kept.withColumn("_names", F.collect_list(F.when(F.col("_od"), F.col("name"))).over(cum))
