@@ -1,11 +1,11 @@
 """Day books: the journal book and the invoice (sales and purchase) books.
 
-Rows are numbered over the whole book with ``number_rows`` (offsets per day and per
-voucher, then ``row_number`` within a voucher), so no step needs a window over the
-whole book in one task. The journal book looks at the next posting with ``lead``
-within a voucher and, for a voucher's last posting, on the much smaller tables of
-vouchers and days. Intermediate results that feed several consumers are written
-once to the shared folder (``materialize``) instead of being recomputed.
+Rows are numbered over the whole book with ``number_rows`` (range partitions on the
+book's unique sort key plus offsets per partition), so no step needs a window over
+the whole book in one task, whatever share of the rows one day or voucher holds.
+The journal book finds each posting's successor with a join on ``position + 1``,
+which spreads evenly because positions are unique. Inputs that are read more than
+once are written once to the shared folder (``materialize``).
 """
 
 from __future__ import annotations
@@ -75,12 +75,10 @@ def invoice_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vo
     items = lines.select(*_item_cells(), "_hdate", "_htime", F.lit(2).alias("_section"),
                          F.col("idx").alias("_idx"), F.col("line").alias("_sub"))
     rows = materialize(ledger.unionByName(items), "invoice-book-rows")
-    return number_rows(
-        rows, day="_hdate", unit=["_hdate", "_htime", "voucher_no"],
-        unit_order=[F.col("_htime").asc_nulls_first(), F.col("voucher_no").asc_nulls_first()],
-        row_order=[F.col("_section"), F.col("_idx").asc_nulls_first(), F.col("_sub").asc_nulls_first()],
-        name="position", first_flag=first_flag,
-    ).withColumn("position", F.col("position").cast("long"))
+    order = [F.col("_hdate").asc_nulls_first(), F.col("_htime").asc_nulls_first(),
+             F.col("voucher_no").asc_nulls_first(), F.col("_section"), F.col("_idx").asc_nulls_first(),
+             F.col("_sub").asc_nulls_first()]
+    return _flag_first(number_rows(rows, order, "position"), first_flag)
 
 
 def inline_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, voucher_type: str,
@@ -123,19 +121,24 @@ def inline_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vou
     items = lines.select(*_item_cells(), "_udate", "_utime", F.lit(1).alias("_section"),
                          F.col("idx").alias("_idx"), F.col("line").alias("_sub"))
     rows = materialize(ledger.unionByName(items), "inline-book-rows")
-    return number_rows(
-        rows, day="_udate", unit=["_udate", "_utime", "voucher_no"],
-        unit_order=[F.col("_utime").asc_nulls_first(), F.col("voucher_no").asc_nulls_first()],
-        row_order=[F.col("_section"), F.col("_idx").asc_nulls_first(), F.col("_sub").asc_nulls_first()],
-        name="position", first_flag=first_flag,
-    ).withColumn("position", F.col("position").cast("long"))
+    order = [F.col("_udate").asc_nulls_first(), F.col("_utime").asc_nulls_first(),
+             F.col("voucher_no").asc_nulls_first(), F.col("_section"), F.col("_idx").asc_nulls_first(),
+             F.col("_sub").asc_nulls_first()]
+    return _flag_first(number_rows(rows, order, "position"), first_flag)
+
+
+def _flag_first(lines: DataFrame, first_flag: str | None) -> DataFrame:
+    """Mark each voucher's first row in the book (a window per voucher, bounded by
+    the voucher's lines)."""
+    if not first_flag:
+        return lines
+    return lines.withColumn(first_flag, F.col("position") == F.min("position").over(Window.partitionBy("voucher_no")))
 
 
 def paged_invoice_book(lines: DataFrame, rows_per_page: int = 40) -> DataFrame:
     """Line and page numbers, headers blanked after a voucher's first row, and a
     closing total row (sums of ledger debit and credit) at line N + 1 on page
     floor(N / rows_per_page) + 1. An empty book has no rows at all."""
-    lines = materialize(lines, "invoice-book-lines")
     first = F.col("_first_row")
     body = lines.select(
         F.col("position").cast("int").alias("line_no"),
@@ -186,66 +189,17 @@ def journal_remarks(gl: DataFrame, journals: DataFrame, from_date, to_date) -> D
 
 def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
     """Journal postings in book order (date ascending, voucher number descending,
-    posting name ascending) with their ``line_no`` in the printed book and whether a
-    remark row follows them (``remark_follows``).
-
-    A remark row follows a posting when its remark and the next posting's remark are
-    both usable and differ. The next posting is found within the voucher by ``lead``;
-    for a voucher's last posting it is the first posting of the next voucher of the
-    day, or of the next day with postings. Those look-aheads run over one row per
-    voucher and one row per day, so only one row-level shuffle (by voucher) happens.
-    """
-    rows = journal_remarks(gl, journals, from_date, to_date)
-    day, unit = "posting_date", ["posting_date", "voucher_no"]
-    in_unit = Window.partitionBy(*unit).orderBy("name")
-    whole_unit = Window.partitionBy(*unit)
-    a = (rows.withColumn("_rn", F.row_number().over(in_unit))
-         .withColumn("_n", F.count(F.lit(1)).over(whole_unit))
-         .withColumn("_next", F.lead("user_remark").over(in_unit))
-         .withColumn("_next_usable", F.lead("usable").over(in_unit)))
-    inner = F.coalesce(F.col("usable") & F.col("_next_usable") & (F.col("user_remark") != F.col("_next")), F.lit(False))
-    a = a.withColumn("_inner", inner).withColumn(
-        "_before", F.coalesce(F.sum(F.col("_inner").cast("int")).over(
-            in_unit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    a = materialize(a, "journal-rows")
-
-    units = a.groupBy(*unit).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("_inner").cast("int")).alias("_inner_remarks"),
-        F.max_by(F.struct(F.col("user_remark").alias("r"), F.col("usable").alias("u")), "_rn").alias("_last"),
-        F.min_by(F.struct(F.col("user_remark").alias("r"), F.col("usable").alias("u")), "_rn").alias("_first"),
-    )
-    by_day = Window.partitionBy(day).orderBy(F.col("voucher_no").desc())
-    units = units.withColumn("_next_in_day", F.lead("_first").over(by_day)).withColumn(
-        "_last_in_day", F.lead("voucher_no").over(by_day).isNull())
-    # One row per posting day: bounded by the calendar, so it is broadcast.
-    days = units.groupBy(day).agg(F.max_by("_first", "voucher_no").alias("_day_first"))
-    days = days.withColumn("_next_day_first", F.lead("_day_first").over(Window.orderBy(day))).select(
-        F.col(day).alias("_d"), "_next_day_first")
-    units = units.join(F.broadcast(days), units[day] == days["_d"]).drop("_d")
-    nxt = F.when(F.col("_last_in_day"), F.col("_next_day_first")).otherwise(F.col("_next_in_day"))
-    last_cond = F.coalesce(F.col("_last.u") & nxt["u"] & (F.col("_last.r") != nxt["r"]), F.lit(False))
-    units = units.withColumn("_last_cond", last_cond).withColumn(
-        "_lines", F.col("_rows") + F.col("_inner_remarks") + F.col("_last_cond").cast("int"))
-    units = units.withColumn("_unit_off", F.coalesce(F.sum("_lines").over(
-        by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    day_lines = units.groupBy(day).agg(F.sum("_lines").alias("_day_lines"))
-    day_lines = day_lines.withColumn("_day_off", F.coalesce(F.sum("_day_lines").over(
-        Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select(
-        F.col(day).alias("_d"), "_day_off")
-    units = units.join(F.broadcast(day_lines), units[day] == day_lines["_d"]).drop("_d")
-    units = units.withColumn("_first_unit", F.col(day) == F.min(day).over(Window.partitionBy("voucher_no")))
-    units = materialize(units, "journal-vouchers")
-
-    u = units.select(*[F.col(c).alias(f"_u_{c}") for c in unit], "_unit_off", "_day_off", "_last_cond", "_first_unit")
-    joined = a.join(u, (a[day] == u[f"_u_{day}"]) & (a["voucher_no"] == u["_u_voucher_no"]))
-    out = joined.select(
-        *rows.columns,
-        (F.col("_day_off") + F.col("_unit_off") + F.col("_rn") + F.col("_before")).cast("int").alias("line_no"),
-        F.when(F.col("_rn") == F.col("_n"), F.col("_last_cond")).otherwise(F.col("_inner")).alias("remark_follows"),
-        (F.col("_first_unit") & (F.col("_rn") == 1)).alias("first_of_voucher"),
-    )
-    return out
+    posting name ascending) with their ``position`` and whether a remark row follows
+    them (``remark_follows``): this and the next posting have usable remarks that
+    differ, case-sensitively. The last posting never has one."""
+    rows = materialize(journal_remarks(gl, journals, from_date, to_date), "journal-rows")
+    pos = number_rows(rows, [F.col("posting_date"), F.col("voucher_no").desc(), F.col("name")], "position")
+    nxt = pos.select((F.col("position") - 1).alias("_p"), F.col("user_remark").alias("_next"),
+                     F.col("usable").alias("_next_usable"))
+    out = pos.join(nxt, pos["position"] == nxt["_p"], "left")
+    follows = F.coalesce(F.col("usable") & F.col("_next_usable") & (F.col("user_remark") != F.col("_next")),
+                         F.lit(False))
+    return out.withColumn("remark_follows", follows).drop("_p", "_next", "_next_usable")
 
 
 def journal_remark_rows(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
@@ -261,39 +215,44 @@ def journal_day_book(gl: DataFrame, journals: DataFrame, from_date, to_date, row
     the first row of each voucher number in the book, pages breaking before every
     30th line, and a closing total on the page of the last line."""
     lines = journal_lines(gl, journals, from_date, to_date)
-    lines = materialize(lines, "journal-lines")
-    first = F.col("first_of_voucher")
-
-    def page(c):
-        return (F.floor(c / rows_per_page) + 1).cast("int")
-
     null_date, null_text = F.lit(None).cast("date"), F.lit(None).cast("string")
     null_money = F.lit(None).cast("decimal(18,2)")
     ledger = F.struct(
-        F.col("line_no").alias("line_no"), page(F.col("line_no")).alias("page_no"), F.lit("ledger").alias("row_kind"),
-        F.when(first, F.col("posting_date")).alias("voucher_date"), F.when(first, F.col("voucher_no")).alias("voucher_no"),
-        F.when(first, F.col("voucher_type")).alias("voucher_type"), ledger_particular().alias("particular"),
+        F.lit(0).alias("_sub"), F.lit("ledger").alias("row_kind"), F.col("posting_date").alias("voucher_date"),
+        F.col("voucher_no").alias("voucher_no"), F.col("voucher_type").alias("voucher_type"),
+        ledger_particular().alias("particular"),
         F.coalesce("debit", _money0()).alias("debit"), F.coalesce("credit", _money0()).alias("credit"),
     )
     remark = F.struct(
-        (F.col("line_no") + 1).cast("int").alias("line_no"), page(F.col("line_no") + 1).alias("page_no"),
-        F.lit("remark").alias("row_kind"), null_date.alias("voucher_date"), null_text.alias("voucher_no"),
-        null_text.alias("voucher_type"), F.col("user_remark").alias("particular"),
+        F.lit(1).alias("_sub"), F.lit("remark").alias("row_kind"), null_date.alias("voucher_date"),
+        null_text.alias("voucher_no"), null_text.alias("voucher_type"), F.col("user_remark").alias("particular"),
         null_money.alias("debit"), null_money.alias("credit"),
     )
     # One pass over the postings: each yields its ledger row and, when due, its remark row.
-    body = lines.select(F.inline(F.when(F.col("remark_follows"), F.array(ledger, remark))
-                                 .otherwise(F.array(ledger))))
-    total = lines.agg(
-        F.sum(F.coalesce("debit", _money0())).alias("_d"), F.sum(F.coalesce("credit", _money0())).alias("_c"),
-        F.count(F.lit(1)).alias("_p"),
-        (F.count(F.lit(1)) + F.count_if(F.col("remark_follows"))).alias("lines"),
-    ).filter(F.col("_p") > 0).select(
-        (F.col("lines") + 1).cast("int").alias("line_no"), page(F.col("lines")).alias("page_no"),
-        F.lit("total").alias("row_kind"), F.lit(None).cast("date").alias("voucher_date"),
-        F.lit(None).cast("string").alias("voucher_no"), F.lit(None).cast("string").alias("voucher_type"),
-        F.lit(None).cast("string").alias("particular"),
-        F.col("_d").cast("decimal(18,2)").alias("debit"), F.col("_c").cast("decimal(18,2)").alias("credit"),
+    flat = lines.select("position", F.col("voucher_no").alias("_voucher"),
+                        F.inline(F.when(F.col("remark_follows"), F.array(ledger, remark)).otherwise(F.array(ledger))))
+    book = number_rows(flat, [F.col("position"), F.col("_sub")], "line_no")
+    is_ledger = F.col("row_kind") == "ledger"
+    first_line = F.min(F.when(is_ledger, F.col("line_no"))).over(Window.partitionBy("_voucher"))
+    first = is_ledger & (F.col("line_no") == first_line)
+
+    def page(c):
+        return (F.floor(c / rows_per_page) + 1).cast("int")
+
+    body = book.select(
+        F.col("line_no").cast("int").alias("line_no"), page(F.col("line_no")).alias("page_no"), "row_kind",
+        F.when(first, F.col("voucher_date")).alias("voucher_date"), F.when(first, F.col("voucher_no")).alias("voucher_no"),
+        F.when(first, F.col("voucher_type")).alias("voucher_type"), "particular", "debit", "credit",
+    )
+    total = book.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(is_ledger, F.col("debit"))).alias("_d"), F.sum(F.when(is_ledger, F.col("credit"))).alias("_c"),
+    ).filter(F.col("_n") > 0).select(
+        (F.col("_n") + 1).cast("int").alias("line_no"), page(F.col("_n")).alias("page_no"),
+        F.lit("total").alias("row_kind"), null_date.alias("voucher_date"), null_text.alias("voucher_no"),
+        null_text.alias("voucher_type"), null_text.alias("particular"),
+        F.coalesce(F.col("_d"), _money0()).cast("decimal(18,2)").alias("debit"),
+        F.coalesce(F.col("_c"), _money0()).cast("decimal(18,2)").alias("credit"),
     )
     return body.unionByName(total)
 

@@ -1,74 +1,44 @@
 """Numbering rows of a whole book in order, without a single-task window.
 
-``Window.orderBy`` without a partition sends every row to one task. A book's order
-starts with a date, then groups rows into units (a voucher), then orders rows within
-a unit. We number in three levels:
-
-1. rows per unit (one aggregation; one row per unit),
-2. offsets of units within their day (a window over the unit table, partitioned by day),
-3. offsets of days (a window over one row per day; bounded by the calendar),
-
-then join the offsets back by unit and add ``row_number`` within the unit. The
-heavy row-level window is partitioned by unit, whose size is bounded by a voucher's
-lines, and the join back and that window share one hash partitioning.
+``Window.orderBy`` without a partition sends every row to one task. Instead the rows
+are range-partitioned on the book's full sort key (which is unique, so Spark's
+sampled range bounds split even a day or voucher holding a large share of the rows)
+and sorted within partitions. Each row is tagged with its partition and its place in
+the partition, the tagged rows are written once to the shared folder (which fixes
+the partitioning), and a table of one row per partition gives running offsets that
+are broadcast back. This is the DataFrame form of ``zipWithIndex``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the lower 33 bits
 
 
-def number_rows(
-    df: DataFrame,
-    day: str,
-    unit: list[str],
-    unit_order: list[Column],
-    row_order: list[Column],
-    name: str = "line_no",
-    day_descending: bool = False,
-    first_flag: str | None = None,
-) -> DataFrame:
-    """Add ``name``: the 1-based place of each row in the order
-    (day, unit_order, row_order).
+def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based place of each row in ``order`` over the whole input.
 
-    ``day`` is the first sort key; ``unit`` lists columns (day included) naming a run of
-    rows that stay together; ``unit_order`` orders units within a day, ``row_order``
-    rows within a unit. The numbers are gap-free and deterministic when the order is
-    total. With ``first_flag``, that column tells whether a row is its unit's first.
+    ``order`` must be a total order (end it with a unique key) for the numbers to be
+    deterministic. The result is read from a written table; numbers are gap-free.
     """
-    if day not in unit:
-        unit = [day, *unit]
-    units = df.groupBy(*unit).agg(F.count(F.lit(1)).alias("_unit_rows"))
-    before = Window.partitionBy(day).orderBy(*unit_order).rowsBetween(Window.unboundedPreceding, -1)
-    units = units.withColumn("_unit_off", F.coalesce(F.sum("_unit_rows").over(before), F.lit(0)))
-
-    days = units.groupBy(day).agg(F.sum("_unit_rows").alias("_day_rows"))
-    day_key = F.col(day).desc_nulls_last() if day_descending else F.col(day).asc_nulls_first()
-    days = days.withColumn(
-        "_day_off",
-        F.coalesce(
-            F.sum("_day_rows").over(Window.orderBy(day_key).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(day, "_day_off")
-    # One row per calendar day: bounded, so broadcasting it is safe at any data size.
-    units = units.join(F.broadcast(days), units[day].eqNullSafe(days[day])).drop(days[day])
-    offsets = units.select(*[F.col(c).alias(f"_u_{c}") for c in unit], "_unit_off", "_day_off")
-
-    joined = df.join(offsets, reduce(lambda a, b: a & b, [df[c].eqNullSafe(offsets[f"_u_{c}"]) for c in unit]))
-    within = Window.partitionBy(*[f"_u_{c}" for c in unit]).orderBy(*row_order)
-    out = joined.withColumn("_rn", F.row_number().over(within))
-    out = out.withColumn(name, (F.col("_day_off") + F.col("_unit_off") + F.col("_rn")).cast("int"))
-    if first_flag:
-        out = out.withColumn(first_flag, F.col("_rn") == 1)
-    return out.drop("_rn", "_unit_off", "_day_off", *[f"_u_{c}" for c in unit])
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = materialize(ranged.withColumn("_rowid", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright(F.col("_rowid"), _ROW_BITS)
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range partition: a small, bounded table, safe to broadcast.
+    offsets = counts.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"))
+    within = F.col("_rowid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    out = tagged.join(F.broadcast(offsets), part == F.col("_part"))
+    return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_rowid", "_part", "_off")
 
 
 def stored_position(df: DataFrame, name: str = "position") -> DataFrame:

@@ -46,13 +46,11 @@ def broker_register(invoices: DataFrame, from_date=None, to_date=None, partner:
     default to the fiscal year holding ``as_of``, or stay open."""
     from_date, to_date = report_period("purchase_broker_register", from_date, to_date, as_of)
     lines = filter_purchases(invoices, from_date, to_date, supplier, item_code, partner)
-    numbered = number_rows(
-        lines, day="posting_date", unit=["posting_date", "parent"],
-        unit_order=[F.col("parent").desc()], row_order=[F.col("idx").asc_nulls_first(), F.col("line")],
-        name="line_no", day_descending=True,
-    )
+    order = [F.col("posting_date").desc(), F.col("parent").desc(), F.col("idx").asc_nulls_first(),
+             F.col("line").asc_nulls_first()]
+    numbered = number_rows(lines, order, "line_no")
     return numbered.select(
-        "line_no", "posting_date", "custom_purchase_partner", "supplier",
+        F.col("line_no").cast("int").alias("line_no"), "posting_date", "custom_purchase_partner", "supplier",
         F.col("parent").alias("purchase_invoice"), "item_code", "item_name", "qty", "rate", "amount")
 
 
