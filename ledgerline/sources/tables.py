@@ -148,10 +148,17 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     )
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed, lazy scan of one accounting table stored as Parquet under ``root``."""
-    raw = spark.read.parquet(table_path(root, name))
-    return conform(raw, SCHEMAS[name], name)
+def read_table(spark: SparkSession, root: str, name: str, check_schema: bool = False) -> DataFrame:
+    """Typed, lazy scan of one accounting table stored as Parquet under ``root``.
+
+    The declared schema is handed to the reader, so no job runs to infer it from file
+    footers. With ``check_schema`` the stored schema is read first and a missing
+    declared column raises ``MissingColumnError``; other types are cast."""
+    path = table_path(root, name)
+    if check_schema:
+        return conform(spark.read.parquet(path), SCHEMAS[name], name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
 
 
 @dataclass
