@@ -9,6 +9,7 @@ written as Parquet, and the counts are read back from what was written.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,22 +21,33 @@ DEDUPLICATED_TABLES = ("stock_ledger_entry",)
 
 
 def classify_rows(df: DataFrame, table: str) -> DataFrame:
-    """Adds ``reason``: null for rows to load, else why the row is quarantined."""
+    """Adds ``reason``: null for rows to load, else why the row is quarantined.
+
+    Rows sharing a name differ when their whole-row fingerprints differ: a 64-bit and
+    an independent 32-bit hash of the row, whose smallest and largest values per name
+    are fixed-width aggregates with map-side combining. (Two differing rows would have
+    to collide in both hashes at once to pass as copies.) The copy index for verbatim
+    repeats is computed only over names that occur more than once."""
     cols = df.columns
     row = F.struct(*cols)
+    h1, h2 = F.xxhash64(row), F.hash(row)
     stats = df.filter(F.col("name").isNotNull()).groupBy(F.col("name").alias("_k")).agg(
-        F.count_distinct(row).alias("_variants"))
+        F.count(F.lit(1)).alias("_n"), F.min(h1).alias("_a1"), F.max(h1).alias("_b1"),
+        F.min(h2).alias("_a2"), F.max(h2).alias("_b2"))
+    stats = stats.select("_k", "_n", ((F.col("_a1") != F.col("_b1")) | (F.col("_a2") != F.col("_b2"))).alias("_conflict"))
     out = df.join(stats, df["name"] == stats["_k"], "left")
     reason = (F.when(F.col("name").isNull(), F.lit("null_name"))
-              .when(F.col("_variants") > 1, F.lit("conflicting_name")))
+              .when(F.col("_conflict"), F.lit("conflicting_name")))
     if table in DEDUPLICATED_TABLES:
-        w = Window.partitionBy("name").orderBy(F.lit(1))
-        out = out.withColumn("_copy", F.row_number().over(w))
-        reason = reason.when(F.col("_copy") > 1, F.lit("verbatim_repeat"))
-        out = out.withColumn("reason", reason).drop("_copy")
+        repeated = F.coalesce(F.col("_n") > 1, F.lit(False)) & ~F.coalesce(F.col("_conflict"), F.lit(False))
+        once = out.filter(~repeated).withColumn("reason", reason)
+        copies = out.filter(repeated).withColumn(
+            "_copy", F.row_number().over(Window.partitionBy("name").orderBy(F.lit(1))))
+        copies = copies.withColumn("reason", F.when(F.col("_copy") > 1, F.lit("verbatim_repeat"))).drop("_copy")
+        out = once.unionByName(copies)
     else:
         out = out.withColumn("reason", reason)
-    return out.drop("_k", "_variants")
+    return out.drop("_k", "_n", "_conflict")
 
 
 def load_and_validate(spark: SparkSession, root: str, out_dir: str,
@@ -46,8 +58,9 @@ def load_and_validate(spark: SparkSession, root: str, out_dir: str,
     rows_quarantined. A table missing a declared column raises before any job runs."""
     names = tables or tuple(SCHEMAS)
     frames = {n: conform(spark.read.parquet(table_path(root, n)), SCHEMAS[n], n) for n in names}
-    results = []
-    for name, df in frames.items():
+
+    def load_one(name: str) -> DataFrame:
+        df = frames[name]
         classified = classify_rows(df, name)
         loaded_path = os.path.join(out_dir, "loaded", name)
         bad_path = os.path.join(out_dir, "quarantine", name)
@@ -56,9 +69,13 @@ def load_and_validate(spark: SparkSession, root: str, out_dir: str,
         loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1))).scalar()
         bad = spark.read.parquet(bad_path).agg(F.count(F.lit(1))).scalar()
         read = df.agg(F.count(F.lit(1))).scalar()
-        results.append(spark.range(1).select(
+        return spark.range(1).select(
             F.lit(name).alias("table_name"), read.alias("rows_read"), loaded.alias("rows_loaded"),
-            bad.alias("rows_quarantined")))
+            bad.alias("rows_quarantined"))
+
+    # Tables are independent: their jobs are submitted concurrently and share the executors.
+    with ThreadPoolExecutor(max_workers=min(4, len(names))) as pool:
+        results = list(pool.map(load_one, names))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
