@@ -68,14 +68,16 @@ def constraint_violations(known_brokers: Sequence[str], purchase_invoices: DataF
     """Audit of declared constraints, one row per violation: broker names listed
     twice in the broker master, broker links that name no broker, negative grace days.
 
-    ``known_brokers`` is the broker master's list of names; it is a dimension, so it
-    travels as a small broadcast table."""
+    ``known_brokers`` is the broker master's list of names, held as a local table;
+    Spark broadcasts it when it is under the broadcast threshold."""
     spark = purchase_invoices.sparkSession
     brokers = spark.createDataFrame([(b,) for b in known_brokers], "broker string")
     dup = brokers.groupBy("broker").count().filter(F.col("count") > 1).select(
         F.lit("duplicate_broker").alias("kind"), F.lit("broker").alias("table_name"),
         F.col("broker").alias("name"), F.col("count").cast("string").alias("value"))
-    known = F.broadcast(brokers.distinct())
+    # A local table has exact size statistics: Spark broadcasts it when it is under the
+    # broadcast threshold, else it shuffles both sides.
+    known = brokers.distinct()
 
     def unknown(df: DataFrame, table: str) -> DataFrame:
         links = df.filter(F.col("custom_purchase_partner").isNotNull()).select("name", "custom_purchase_partner")

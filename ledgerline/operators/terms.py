@@ -2,7 +2,8 @@
 
 The first line of an invoice is read from its nested lines with an array
 expression (the line with the smallest ``idx``, ties by line name), so it needs no
-shuffle. Item groups are a fixed dimension and are broadcast.
+shuffle. Item groups are a dimension; Spark broadcasts them when they are measured
+small and shuffles them otherwise.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ def item_terms(items: DataFrame, groups: DataFrame) -> DataFrame:
     item has no group or the group is unknown)."""
     g = groups.select(F.col("name").alias("_grp"), F.col("custom_payment_terms_template").alias("payment_terms_template"),
                       F.col("custom_grace_days").alias("grace_days"))
-    # Item groups are a fixed, small dimension.
-    out = items.join(F.broadcast(g), items["item_group"] == g["_grp"], "left")
+    # No broadcast hint: Spark broadcasts the item groups when they are measured under
+    # the broadcast threshold and otherwise keeps a sort-merge join.
+    out = items.join(g, items["item_group"] == g["_grp"], "left")
     return out.select(F.col("item_code"), "item_group", "payment_terms_template", "grace_days")
 
 
@@ -43,7 +45,7 @@ def _with_first_group(invoices: DataFrame, items: DataFrame, groups: DataFrame)
                       F.col("custom_grace_days").alias("_g_grace"))
     inv = invoices.withColumn("_first", first_line()).withColumn("_fcode", F.col("_first.item_code"))
     out = inv.join(it, inv["_fcode"] == it["_item"], "left")
-    out = out.join(F.broadcast(g), out["_item_group"] == g["_grp"], "left")
+    out = out.join(g, out["_item_group"] == g["_grp"], "left")
     return out
 
 

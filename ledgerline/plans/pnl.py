@@ -217,12 +217,13 @@ def monthly_pnl_series(t: Books, income_root: str, expense_root: str,
     spine = spine.withColumn("month_end", F.last_day("month"))
 
     month = F.trunc("posting_date", "month")
-    # Ledger: totals per (month, account), classed through the broadcast chart.
+    # Ledger: totals per (month, account), classed through the chart (broadcast by
+    # Spark when it is measured under the broadcast threshold).
     classes = account_classes(t.ledger_account, income_root, expense_root)
     live = gl.filter(F.col("is_cancelled") == F.lit(False))
     per_acc = live.groupBy(month.alias("month"), "account").agg(
         F.sum(F.coalesce("debit", F.lit(0))).alias("d"), F.sum(F.coalesce("credit", F.lit(0))).alias("c"))
-    per_acc = per_acc.join(F.broadcast(classes), "account")
+    per_acc = per_acc.join(classes, "account")
     ledger_fig = per_acc.select(
         "month",
         F.when(F.col("class") == "income", F.lit("total_income")).otherwise(F.lit("total_expense")).alias("figure"),
@@ -280,6 +281,7 @@ def monthly_pnl_series(t: Books, income_root: str, expense_root: str,
         F.struct(F.lit("closing_stock").alias("figure"), F.col("closing_stock").alias("v")))))
 
     figures = ledger_fig.unionByName(del_fig).unionByName(rec_fig).unionByName(stock_fig)
+    # The spine is one row per calendar month of the span: bounded, safe to broadcast.
     figures = figures.join(F.broadcast(spine.select("month")), "month", "right")
     figures = figures.withColumn("figure", F.coalesce("figure", F.lit("none")))
     return _summary_from_figures(figures, ["month"])
