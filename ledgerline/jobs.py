@@ -362,15 +362,15 @@ def order_stream_warning(spark, root):
 def ledger_stream_account_totals(spark, root):
     out, ck = _stream_dirs(spark, "ledger-stream")
     totals = aggregates.account_day_totals(read_table_stream(spark, root, "gl_entry"))
-    aggregates.run_complete_totals(totals, out, ck).awaitTermination()
-    return aggregates.read_totals(spark, out)
+    aggregates.run_update_totals(totals, out, ck).awaitTermination()
+    return aggregates.read_totals(spark, out, ["account", "posting_date"])
 
 
 def stock_movement_stream(spark, root):
     out, ck = _stream_dirs(spark, "stock-stream")
     totals = aggregates.item_stock_totals(read_table_stream(spark, root, "stock_ledger_entry"))
-    aggregates.run_complete_totals(totals, out, ck).awaitTermination()
-    return aggregates.read_totals(spark, out)
+    aggregates.run_update_totals(totals, out, ck).awaitTermination()
+    return aggregates.read_totals(spark, out, ["item_code"])
 
 
 def overdue_alert_changes(spark, root):

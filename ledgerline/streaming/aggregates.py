@@ -3,8 +3,13 @@
 Postings can arrive weeks after their posting date, so the aggregations keep every
 group in the state store (no watermark drops late rows); the state is one row per
 account and day, or per item, which is bounded by the chart and the calendar or the
-item master, not by the number of postings. Each micro-batch writes the complete
-current totals, replacing the previous ones.
+item master, not by the number of postings.
+
+The queries run in update mode: each micro-batch writes only the groups it changed,
+to a folder of its own (``batch_id=N``; a replayed batch replaces its folder, so a
+retry after a lost executor or a restart writes nothing twice). Readers take each
+group's row from its latest batch, so the cost of a trigger follows the batch, not
+the size of the whole result.
 """
 
 from __future__ import annotations
@@ -41,17 +46,26 @@ def item_stock_totals(sle: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"))
 
 
-def run_complete_totals(totals: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start a complete-mode query that rewrites ``out_dir/current`` each batch."""
+def run_update_totals(totals: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start an update-mode query writing each batch's changed groups to
+    ``out_dir/batch_id=N``. Returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "current"))
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            os.path.join(out_dir, f"batch_id={batch_id}"))
 
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "current"))
+def read_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Current totals: every group's row from the latest batch that changed it.
+
+    A grouped ``max_by`` combines map-side, so only one row per group and input
+    partition is shuffled; a null key is a group of its own."""
+    changes = spark.read.option("basePath", out_dir).parquet(os.path.join(out_dir, "batch_id=*"))
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
