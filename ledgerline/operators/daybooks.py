@@ -10,7 +10,7 @@ once are written once to the shared folder (``materialize``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import item_particular, ledger_particular, non_opening, time_of_day_text, usable_remark
@@ -128,11 +128,18 @@ def inline_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vou
 
 
 def _flag_first(lines: DataFrame, first_flag: str | None) -> DataFrame:
-    """Mark each voucher's first row in the book (a window per voucher, bounded by
-    the voucher's lines)."""
+    """Mark each voucher's first row in the book.
+
+    The first position per voucher is a grouped minimum (combined map-side, so a
+    voucher holding a large share of the rows never lands in one task) and is joined
+    back on the position, which is unique."""
     if not first_flag:
         return lines
-    return lines.withColumn(first_flag, F.col("position") == F.min("position").over(Window.partitionBy("voucher_no")))
+    firsts = lines.groupBy("voucher_no").agg(F.min("position").alias("_first_pos")).select(
+        "_first_pos", F.lit(True).alias("_is_first"))
+    flagged = lines.join(firsts, lines["position"] == firsts["_first_pos"], "left")
+    return flagged.withColumn(first_flag, F.coalesce(F.col("_is_first"), F.lit(False))).drop(
+        "_first_pos", "_is_first")
 
 
 def paged_invoice_book(lines: DataFrame, rows_per_page: int = 40) -> DataFrame:
@@ -233,13 +240,17 @@ def journal_day_book(gl: DataFrame, journals: DataFrame, from_date, to_date, row
                         F.inline(F.when(F.col("remark_follows"), F.array(ledger, remark)).otherwise(F.array(ledger))))
     book = number_rows(flat, [F.col("position"), F.col("_sub")], "line_no")
     is_ledger = F.col("row_kind") == "ledger"
-    first_line = F.min(F.when(is_ledger, F.col("line_no"))).over(Window.partitionBy("_voucher"))
-    first = is_ledger & (F.col("line_no") == first_line)
+    # Each voucher's first ledger line: a grouped minimum joined back on the unique
+    # line number (no per-voucher task, however many lines a voucher has).
+    firsts = book.filter(is_ledger).groupBy("_voucher").agg(F.min("line_no").alias("_first_line")).select(
+        "_first_line", F.lit(True).alias("_is_first"))
+    flagged = book.join(firsts, book["line_no"] == firsts["_first_line"], "left")
+    first = F.coalesce(F.col("_is_first"), F.lit(False))
 
     def page(c):
         return (F.floor(c / rows_per_page) + 1).cast("int")
 
-    body = book.select(
+    body = flagged.select(
         F.col("line_no").cast("int").alias("line_no"), page(F.col("line_no")).alias("page_no"), "row_kind",
         F.when(first, F.col("voucher_date")).alias("voucher_date"), F.when(first, F.col("voucher_no")).alias("voucher_no"),
         F.when(first, F.col("voucher_type")).alias("voucher_type"), "particular", "debit", "credit",

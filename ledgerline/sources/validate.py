@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import SCHEMAS, conform, table_path
@@ -27,7 +27,9 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
     an independent 32-bit hash of the row, whose smallest and largest values per name
     are fixed-width aggregates with map-side combining. (Two differing rows would have
     to collide in both hashes at once to pass as copies.) The copy index for verbatim
-    repeats is computed only over names that occur more than once."""
+    repeats keeps the row with the smallest scan id of each repeated name: a grouped
+    minimum (combined map-side) joined back on that unique id, so a name with a large
+    share of the rows is never gathered into one task."""
     cols = df.columns
     row = F.struct(*cols)
     h1, h2 = F.xxhash64(row), F.hash(row)
@@ -35,16 +37,21 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min(h1).alias("_a1"), F.max(h1).alias("_b1"),
         F.min(h2).alias("_a2"), F.max(h2).alias("_b2"))
     stats = stats.select("_k", "_n", ((F.col("_a1") != F.col("_b1")) | (F.col("_a2") != F.col("_b2"))).alias("_conflict"))
-    out = df.join(stats, df["name"] == stats["_k"], "left")
+    # Ids are given at the scan, before any shuffle, so a recomputed task gives a
+    # row the same id.
+    tagged = df.withColumn("_rid", F.monotonically_increasing_id()) if table in DEDUPLICATED_TABLES else df
+    out = tagged.join(stats, tagged["name"] == stats["_k"], "left")
     reason = (F.when(F.col("name").isNull(), F.lit("null_name"))
               .when(F.col("_conflict"), F.lit("conflicting_name")))
     if table in DEDUPLICATED_TABLES:
         repeated = F.coalesce(F.col("_n") > 1, F.lit(False)) & ~F.coalesce(F.col("_conflict"), F.lit(False))
         once = out.filter(~repeated).withColumn("reason", reason)
-        copies = out.filter(repeated).withColumn(
-            "_copy", F.row_number().over(Window.partitionBy("name").orderBy(F.lit(1))))
-        copies = copies.withColumn("reason", F.when(F.col("_copy") > 1, F.lit("verbatim_repeat"))).drop("_copy")
-        out = once.unionByName(copies)
+        copies = out.filter(repeated)
+        kept = copies.groupBy("name").agg(F.min("_rid").alias("_kept")).select("_kept", F.lit(True).alias("_keep"))
+        copies = copies.join(kept, copies["_rid"] == kept["_kept"], "left")
+        copies = copies.withColumn("reason", F.when(F.col("_keep").isNull(), F.lit("verbatim_repeat"))).drop(
+            "_kept", "_keep")
+        out = once.unionByName(copies).drop("_rid")
     else:
         out = out.withColumn("reason", reason)
     return out.drop("_k", "_n", "_conflict")

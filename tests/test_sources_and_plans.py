@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.functions.text import html_text, money_text, quantity_text
 from ledgerline.plans import render
-from ledgerline.sources.tables import MissingColumnError, conform, SCHEMAS
-from ledgerline.sources.validate import load_and_validate
+from ledgerline.sources.tables import MissingColumnError, conform, frame, SCHEMAS
+from ledgerline.sources.validate import classify_rows, load_and_validate
 from tests.conftest import data_dir
 
 
@@ -93,3 +93,23 @@ def test_period_filter_reaches_the_scan(spark):
     assert "PushedFilters" in plan and "posting_date" in plan.split("PushedFilters")[1][:400]
     assert "ReadSchema: struct<posting_date:date,account:string,debit:decimal(18,2),credit:decimal(18,2)" in plan \
         or "ReadSchema: struct<posting_date:date,account:string,debit" in plan
+
+
+def test_hot_name_copies_keep_exactly_one(spark):
+    # One name repeated verbatim across every input partition, beside ordinary rows,
+    # a name whose rows differ, and a null name.
+    day = "2025-01-02"
+
+    def entry(name, qty=1):
+        return {"name": name, "item_code": "A", "voucher_no": "STE-1", "posting_date": day, "actual_qty": qty,
+                "is_cancelled": False}
+
+    rows = [entry("HOT") for _ in range(400)] + [entry(f"N{i}") for i in range(50)]
+    rows += [entry("TWIN"), entry("TWIN"), entry("MIXED", 1), entry("MIXED", 2), entry(None)]
+    df = frame(spark, "stock_ledger_entry", rows).repartition(7)
+    got = classify_rows(df, "stock_ledger_entry").groupBy("name", "reason").count().collect()
+    counts = {(r["name"], r["reason"]): r["count"] for r in got}
+    assert counts[("HOT", None)] == 1 and counts[("HOT", "verbatim_repeat")] == 399
+    assert counts[("TWIN", None)] == 1 and counts[("TWIN", "verbatim_repeat")] == 1
+    assert counts[("MIXED", "conflicting_name")] == 2 and counts[(None, "null_name")] == 1
+    assert sum(c for (n, r), c in counts.items() if n and n.startswith("N") and r is None) == 50
