@@ -62,7 +62,8 @@ def load_and_validate(spark: SparkSession, root: str, out_dir: str,
     """Load every table with its declared schema, write loaded rows to
     ``out_dir/loaded/<table>`` and quarantined rows with a reason to
     ``out_dir/quarantine/<table>``, and return per table rows_read, rows_loaded and
-    rows_quarantined. A table missing a declared column raises before any job runs."""
+    rows_quarantined. A table missing a declared column raises before any job runs.
+    ``out_dir`` must not hold output of an earlier run: nothing is overwritten."""
     names = tables or tuple(SCHEMAS)
     frames = {n: conform(spark.read.parquet(table_path(root, n)), SCHEMAS[n], n) for n in names}
 
@@ -71,8 +72,8 @@ def load_and_validate(spark: SparkSession, root: str, out_dir: str,
         classified = classify_rows(df, name)
         loaded_path = os.path.join(out_dir, "loaded", name)
         bad_path = os.path.join(out_dir, "quarantine", name)
-        classified.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(loaded_path)
-        classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
+        classified.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(loaded_path)
+        classified.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(bad_path)
         loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1))).scalar()
         bad = spark.read.parquet(bad_path).agg(F.count(F.lit(1))).scalar()
         read = df.agg(F.count(F.lit(1))).scalar()

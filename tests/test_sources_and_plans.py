@@ -12,6 +12,7 @@ from ledgerline import jobs
 from ledgerline.functions.text import html_text, money_text, quantity_text
 from ledgerline.plans import render
 from ledgerline.sources.tables import MissingColumnError, conform, frame, SCHEMAS
+from ledgerline.sources.sinks import period_folder, read_report, write_reports
 from ledgerline.sources.validate import classify_rows, load_and_validate
 from tests.conftest import data_dir
 
@@ -113,3 +114,25 @@ def test_hot_name_copies_keep_exactly_one(spark):
     assert counts[("TWIN", None)] == 1 and counts[("TWIN", "verbatim_repeat")] == 1
     assert counts[("MIXED", "conflicting_name")] == 2 and counts[(None, "null_name")] == 1
     assert sum(c for (n, r), c in counts.items() if n and n.startswith("N") and r is None) == 50
+
+
+def test_report_rerun_replaces_what_readers_see_and_deletes_nothing(spark):
+    out = tempfile.mkdtemp(prefix="reports-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "line_no int, label string")
+    second = spark.createDataFrame([(1, "c")], "line_no int, label string")
+    counts = write_reports(spark, {"statement": first}, out, "2024-04-01", "2025-03-31").collect()
+    assert [(r.report, r.row_count) for r in counts] == [("statement", 2)]
+    write_reports(spark, {"statement": second}, out, "2024-04-01", "2025-03-31").collect()
+    back = read_report(spark, out, "statement", "2024-04-01", "2025-03-31")
+    assert back.columns == ["line_no", "label"]
+    assert [tuple(r) for r in back.collect()] == [(1, "c")]
+    runs = os.listdir(period_folder(out, "statement", "2024-04-01", "2025-03-31"))
+    assert len([r for r in runs if r.startswith("run=")]) == 2
+
+
+def test_load_and_validate_never_overwrites(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = tempfile.mkdtemp(prefix="load-")
+    load_and_validate(spark, root, out, tables=("item_group",)).collect()
+    with pytest.raises(Exception):
+        load_and_validate(spark, root, out, tables=("item_group",)).collect()
