@@ -37,7 +37,8 @@ def _grouped_indian(c: Column, decimals: int) -> Column:
     lead = F.substring(int_part, 1, F.greatest(F.length(int_part) - 3, F.lit(0)))
     lead_grouped = F.regexp_replace(F.reverse(F.regexp_replace(F.reverse(lead), r"(\d{2})(?=\d)", "$1,")), r"^,", "")
     body = F.when(F.length(int_part) > 3, F.concat(lead_grouped, F.lit(","), last3)).otherwise(int_part)
-    sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
+    # The sign of the rounded value: an amount that rounds to zero shows no minus.
+    sign = F.when(F.round(c.cast("decimal(38,6)"), decimals) < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, body, frac) if decimals > 0 else F.concat(sign, body)
 
 

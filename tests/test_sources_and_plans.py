@@ -1,8 +1,11 @@
 """Typed loading, validation, stored positions, display texts, page rendering and
 properties of the physical plans."""
 
+import datetime
+import html
 import os
 import tempfile
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.functions.text import html_text, money_text, quantity_text
 from ledgerline.plans import render
+from ledgerline.session import materialize
 from ledgerline.sources.tables import MissingColumnError, conform, frame, SCHEMAS
 from ledgerline.sources.sinks import period_folder, read_report, write_reports
 from ledgerline.sources.validate import classify_rows, load_and_validate
@@ -136,3 +140,74 @@ def test_load_and_validate_never_overwrites(spark):
     load_and_validate(spark, root, out, tables=("item_group",)).collect()
     with pytest.raises(Exception):
         load_and_validate(spark, root, out, tables=("item_group",)).collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stock_tags_equal_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    stored = pq.read_table(os.path.join(folder, "stock_ledger_entry.parquet"),
+                           columns=["name", "voucher_no", "posting_date"]).to_pylist()
+    start, end = datetime.date.fromisoformat(jobs.FROM_DATE), datetime.date.fromisoformat(jobs.TO_DATE)
+
+    def tag(row):
+        if row["voucher_no"] is not None and "opening" in row["voucher_no"].lower():
+            return "opening"
+        day = row["posting_date"]
+        if day is None:
+            return None
+        return "prior" if day < start else "period" if day <= end else "later"
+
+    want = [(i + 1, r["name"], tag(r)) for i, r in enumerate(stored)]
+    got = [tuple(r) for r in jobs.stock_entry_tags(spark, folder).orderBy("position").collect()]
+    assert got == want
+
+
+def _indian(value, decimals=2):
+    q = Decimal(value).quantize(Decimal(1).scaleb(-decimals), rounding=ROUND_HALF_UP)
+    sign = "-" if q < 0 else ""
+    whole, _, frac = f"{abs(q):f}".partition(".")
+    if len(whole) > 3:
+        head, tail = whole[:-3], whole[-3:]
+        groups = []
+        while len(head) > 2:
+            groups.insert(0, head[-2:])
+            head = head[:-2]
+        whole = ",".join([head] + groups + [tail]) if head else ",".join(groups + [tail])
+    return sign + whole + ("." + frac if frac else "")
+
+
+def _python_cell(name, value, dtype):
+    if value is None:
+        return ""
+    if name in ("debit", "credit", "amount"):
+        return "₹ " + _indian(value)
+    if name in ("qty", "rate"):
+        return f"{Decimal(value).quantize(Decimal('0.001'), rounding=ROUND_HALF_UP):f}"
+    if dtype == "date":
+        return value.strftime("%d-%m-%Y")
+    return html.escape(str(value), quote=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_display_cells_equal_python_formatting(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    book = materialize(jobs.sales_day_book(spark, folder), "display-book")
+    types = dict(book.dtypes)
+    cells = {r["line_no"]: r for r in render.display_cells(book, "₹").collect()}
+    rows = book.collect()
+    assert len(rows) == len(cells) > 0
+    for r in rows:
+        shown = cells[r["line_no"]]
+        for c in book.columns:
+            if c in ("line_no", "page_no", "row_kind"):
+                continue
+            assert shown[c] == _python_cell(c, r[c], types[c]), (c, r[c], shown[c])
+
+
+def test_indian_grouping_edges(spark):
+    values = ["0", "7.5", "999.99", "1000", "-1234567.891", "12345678901.005", "-0.004", "100000"]
+    df = spark.createDataFrame([(v,) for v in values], "v string").select(
+        F.col("v").cast("decimal(20,3)").alias("v"))
+    got = [r.t for r in df.select(money_text("v").alias("t")).collect()]
+    assert got == [_indian(Decimal(v)) for v in values]
+    assert got[6] == "0.00"
