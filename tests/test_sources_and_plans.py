@@ -6,6 +6,7 @@ import html
 import os
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal
+from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
@@ -211,3 +212,51 @@ def test_indian_grouping_edges(spark):
     got = [r.t for r in df.select(money_text("v").alias("t")).collect()]
     assert got == [_indian(Decimal(v)) for v in values]
     assert got[6] == "0.00"
+
+
+class _TableRows(HTMLParser):
+    """Rows of an HTML table as (class, [cell texts]), entities kept as written."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=False)
+        self.rows, self.heads, self._cell = [], [], None
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "tr":
+            self.rows.append((dict(attrs).get("class"), []))
+        elif tag in ("td", "th"):
+            self._cell = []
+
+    def handle_endtag(self, tag):
+        if tag in ("td", "th"):
+            text = "".join(self._cell)
+            (self.rows[-1][1] if tag == "td" else self.heads).append(text)
+            self._cell = None
+
+    def handle_data(self, data):
+        if self._cell is not None:
+            self._cell.append(data)
+
+    def handle_entityref(self, name):
+        if self._cell is not None:
+            self._cell.append(f"&{name};")
+
+    def handle_charref(self, name):
+        if self._cell is not None:
+            self._cell.append(f"&#{name};")
+
+
+def test_rendered_pages_round_trip_to_cells(spark):
+    book = materialize(jobs.journal_day_book(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")), "pages-book")
+    cells = render.display_cells(book, "₹")
+    cols = [c for c in cells.columns if c not in ("line_no", "page_no", "row_kind")]
+    want = {}
+    for r in cells.orderBy("line_no").collect():
+        want.setdefault(r["page_no"], []).append((r["row_kind"], [r[c] for c in cols]))
+    pages = render.render_pages(book, "Journal", "₹").collect()
+    assert sorted(p.page_no for p in pages) == sorted(want)
+    for p in pages:
+        parsed = _TableRows()
+        parsed.feed(p.html)
+        assert parsed.heads == [c.replace("_", " ").title() for c in cols]
+        assert [(k, v) for k, v in parsed.rows if k] == want[p.page_no]
