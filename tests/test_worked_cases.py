@@ -140,6 +140,26 @@ def test_journal_pages(spark):
     assert (total[0].line_no, total[0].page_no) == (30, 1)
 
 
+def test_hot_voucher_shows_its_header_once(spark):
+    # One voucher holds most postings, spread over several days and partitions.
+    gl, je = [], []
+    for i in range(240):
+        voucher = "JV-HOT" if i % 4 else f"JV-{i:03d}"
+        day = f"2025-01-{1 + i % 3:02d}"
+        gl.append({"name": f"G{i:03d}", "posting_date": day, "account": "Cash", "voucher_type": "Journal Entry",
+                   "voucher_no": voucher, "debit": 1, "credit": 0, "is_cancelled": False, "company": "C",
+                   "creation": day + "T00:00:00"})
+    je = [{"name": v, "user_remark": None} for v in {g["voucher_no"] for g in gl}]
+    gl_df = frame(spark, "gl_entry", gl).repartition(6)
+    book = daybooks.journal_day_book(gl_df, frame(spark, "journal_entry", je), "2025-01-01", "2025-01-31")
+    rows = book.orderBy("line_no").collect()
+    ledger = [r for r in rows if r.row_kind == "ledger"]
+    assert len(ledger) == 240 and rows[-1].row_kind == "total"
+    shown = [r.voucher_no for r in ledger if r.voucher_no is not None]
+    # Every voucher's header shows exactly once, however many lines the voucher has.
+    assert sorted(shown) == sorted(je_row["name"] for je_row in je)
+
+
 def _invoice_book(spark, n_items=2):
     day = "2025-01-05"
 
