@@ -25,7 +25,10 @@ def html_text(c) -> Column:
 
 
 def _grouped_western(c: Column, decimals: int) -> Column:
-    return F.format_number(c, decimals)
+    """Thousands grouping (1,234,567.89), rounded half up like the lakh grouping; an
+    amount that rounds to zero shows no minus."""
+    rounded = F.round(c.cast("decimal(38,6)"), decimals)
+    return F.format_number(F.when(rounded == 0, F.abs(rounded)).otherwise(rounded), decimals)
 
 
 def _grouped_indian(c: Column, decimals: int) -> Column:

@@ -212,6 +212,9 @@ def test_indian_grouping_edges(spark):
     got = [r.t for r in df.select(money_text("v").alias("t")).collect()]
     assert got == [_indian(Decimal(v)) for v in values]
     assert got[6] == "0.00"
+    western = [r.t for r in df.select(money_text("v", grouping="western").alias("t")).collect()]
+    rounded = [Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for v in values]
+    assert western == [f"{q.copy_abs() if q == 0 else q:,.2f}" for q in rounded]
 
 
 class _TableRows(HTMLParser):
