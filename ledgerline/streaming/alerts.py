@@ -9,6 +9,7 @@ The state survives restarts through the query checkpoint.
 
 from __future__ import annotations
 
+import bisect
 import json
 import os
 import sys
@@ -27,22 +28,30 @@ STATE_SCHEMA = "names string, last string"
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Notices of one customer's arrivals in this batch.
+
+    After every arrival ``last`` is the fingerprint of the current names, so the
+    fingerprint can only change when a new overdue name arrives (or on the first
+    notice). Names are kept sorted (code-point order, which is UTF-8 byte order) and
+    the fingerprint text is built only then."""
     (customer,) = key
     if state.exists:
         names_json, last = state.get
-        names = set(json.loads(names_json))
+        names = sorted(json.loads(names_json))
     else:
-        names, last = set(), None
+        names, last = [], None
+    present = set(names)
     frame = pd.concat(list(batches), ignore_index=True).sort_values(["creation", "name"], kind="mergesort")
     out = []
     for row in frame.itertuples(index=False):
-        if row.overdue:
-            names.add(row.name)
-        fingerprint = f"{customer}|" + ",".join(sorted(names, key=lambda s: s.encode("utf-8")))
-        if fingerprint != last:
-            out.append((customer, row.creation, row.name, fingerprint))
-            last = fingerprint
-    state.update((json.dumps(sorted(names)), last))
+        grew = bool(row.overdue) and row.name not in present
+        if grew:
+            present.add(row.name)
+            bisect.insort(names, row.name)
+        if grew or last is None:
+            last = f"{customer}|" + ",".join(names)
+            out.append((customer, row.creation, row.name, last))
+    state.update((json.dumps(names), last))
     yield pd.DataFrame(out, columns=["customer", "notice_time", "invoice", "fingerprint"])
 
 
