@@ -263,3 +263,15 @@ def test_rendered_pages_round_trip_to_cells(spark):
         parsed.feed(p.html)
         assert parsed.heads == [c.replace("_", " ").title() for c in cols]
         assert [(k, v) for k, v in parsed.rows if k] == want[p.page_no]
+
+
+@pytest.mark.parametrize("name", ["journal_day_book", "sales_day_book", "purchase_day_book", "sales_day_book_inline",
+                                  "invoice_overdue_gate", "delivery_overdue_gate", "overdue_digest",
+                                  "delivery_credit_check", "item_stock_balances", "purchase_broker_register"])
+def test_single_partition_steps_see_only_aggregates(spark, name):
+    """Fact rows never meet in one task: whatever is gathered into a single partition
+    (book totals, per-partition row counts for numbering) is aggregated map-side first."""
+    lines = _plan(getattr(jobs, name)(spark, data_dir())).splitlines()
+    feeds = [lines[i + 1].strip().lstrip(":+- ").lstrip("*(0123456789) ")
+             for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert all(f.startswith(("HashAggregate", "ObjectHashAggregate")) for f in feeds), feeds
