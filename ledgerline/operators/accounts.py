@@ -30,7 +30,7 @@ def _usable(c: Column) -> Column:
 
 
 def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str,
-                      max_depth: int = MAX_TREE_DEPTH, map_limit: int = MAP_WALK_LIMIT) -> DataFrame:
+                      max_depth: int = MAX_TREE_DEPTH, map_limit: int | None = None) -> DataFrame:
     """Strict ancestors of every account, top first, cut at the nearest income or
     expense root.
 
@@ -39,9 +39,11 @@ def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str,
     the two roots. ``depth`` is 1 at the topmost recorded ancestor; ``class`` is
     'income' or 'expense' when the walk stopped at that root, else null. A tree
     deeper than ``max_depth`` levels, or a cycle, stops the job with an error.
+    ``map_limit`` defaults to ``MAP_WALK_LIMIT``.
     """
     roots = F.array(F.lit(income_root), F.lit(expense_root))
-    if accounts.count() <= map_limit:
+    limit = MAP_WALK_LIMIT if map_limit is None else map_limit
+    if accounts.count() <= limit:
         walked = _walk_by_map(accounts, roots, max_depth)
     else:
         walked = _walk_by_joins(accounts, roots, max_depth)

@@ -3,9 +3,10 @@ pointer-jumping walk for large ones give the same ancestors."""
 
 import pytest
 
+from ledgerline import job_sql, jobs
 from ledgerline.operators import accounts as acc
 from ledgerline.sources.tables import Books, frame
-from tests.conftest import data_dir, rows_of_spark, sort_key
+from tests.conftest import assert_same_rows, data_dir, rows_of_spark, sort_key
 
 
 def _both(accounts, income="Income", expense="Expenses", max_depth=acc.MAX_TREE_DEPTH):
@@ -57,3 +58,9 @@ def test_chain_deeper_than_limit_stops_the_walk(spark):
     for limit in (acc.MAP_WALK_LIMIT, -1):
         with pytest.raises(Exception, match="deeper"):
             acc.account_ancestors(accounts, "I", "E", max_depth=8, map_limit=limit).collect()
+
+
+def test_statement_on_the_distributed_walk_matches_reference_sql(spark, duck, monkeypatch):
+    monkeypatch.setattr(acc, "MAP_WALK_LIMIT", -1)
+    df = jobs.periodic_pnl_statement(spark, data_dir())
+    assert_same_rows(df, duck, job_sql.by_job()["periodic_pnl_statement"])
