@@ -43,7 +43,8 @@ def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str,
     """
     roots = F.array(F.lit(income_root), F.lit(expense_root))
     limit = MAP_WALK_LIMIT if map_limit is None else map_limit
-    if accounts.count() <= limit:
+    # Counting stops at limit + 1 rows: the check costs no more than the bound.
+    if accounts.limit(max(limit, 0) + 1).count() <= limit:
         walked = _walk_by_map(accounts, roots, max_depth)
     else:
         walked = _walk_by_joins(accounts, roots, max_depth)
