@@ -1,4 +1,4 @@
-"""Invariants that hold whatever the data: gap-free numbering, one decision per
+"""Invariants that hold whatever the data: gap-free numbering, book totals, one decision per
 document, counts that add up, and results independent of the partition count."""
 
 import pytest
@@ -43,3 +43,13 @@ def test_partition_count_changes_nothing(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name", ["journal_day_book", "sales_day_book", "purchase_day_book", "sales_day_book_inline"])
+def test_book_total_equals_its_ledger_rows(spark, name):
+    df = getattr(jobs, name)(spark, data_dir())
+    sums = df.filter(F.col("row_kind") == "ledger").agg(F.sum("debit"), F.sum("credit")).collect()[0]
+    totals = df.filter(F.col("row_kind") == "total").select("line_no", "debit", "credit").collect()
+    assert len(totals) == 1
+    assert (totals[0].debit, totals[0].credit) == (sums[0], sums[1])
+    assert totals[0].line_no == df.agg(F.max("line_no")).collect()[0][0]
