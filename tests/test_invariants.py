@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators import terms
+from ledgerline.sources.tables import Books
 from tests.conftest import data_dir, rows_of_spark, sort_key
 
 
@@ -53,3 +55,11 @@ def test_book_total_equals_its_ledger_rows(spark, name):
     assert len(totals) == 1
     assert (totals[0].debit, totals[0].credit) == (sums[0], sums[1])
     assert totals[0].line_no == df.agg(F.max("line_no")).collect()[0][0]
+
+
+def test_assigning_payment_terms_twice_changes_nothing_more(spark):
+    t = Books(spark, data_dir())
+    once = terms.assign_payment_terms(t.sales_invoice, t.item_master, t.item_group)
+    assert once.count() == t.sales_invoice.count()
+    twice = terms.assign_payment_terms(once.drop("changed"), t.item_master, t.item_group)
+    assert twice.filter("changed").count() == 0
