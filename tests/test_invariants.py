@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import terms
+from ledgerline.operators.numbering import number_rows
 from ledgerline.sources.tables import Books
 from tests.conftest import data_dir, rows_of_spark, sort_key
 
@@ -63,3 +64,14 @@ def test_assigning_payment_terms_twice_changes_nothing_more(spark):
     assert once.count() == t.sales_invoice.count()
     twice = terms.assign_payment_terms(once.drop("changed"), t.item_master, t.item_group)
     assert twice.filter("changed").count() == 0
+
+
+def test_numbering_splits_a_hot_key_and_matches_python_order(spark):
+    # 900 of 1000 rows share one day; the name breaks ties, and some names are null.
+    rows = [("2025-01-01" if i % 10 else f"2025-01-{2 + i % 7:02d}", None if i % 97 == 0 else f"N{i:04d}", i)
+            for i in range(1000)]
+    df = spark.createDataFrame(rows, "day string, name string, id int").repartition(5)
+    order = [F.col("day"), F.col("name").asc_nulls_first(), F.col("id")]
+    got = [(r.line_no, r.id) for r in number_rows(df, order, partitions=6).collect()]
+    want = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2]))
+    assert sorted(got) == [(i + 1, r[2]) for i, r in enumerate(want)]
