@@ -7,49 +7,66 @@ places, or the profile's length if the profile lacks it. The least total distanc
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE = 400
-LONGEST_GRAM = 4
-REMEMBERED_WORDS = 300_000
+LONGEST_GRAM = 3
+REMEMBERED_WORDS, REMEMBERED_GRAMS = 300_000, 200_000
 #: Bounds of a worker's memory while it counts: distinct words turned into n-grams together,
 #: and distinct n-grams held before they are passed on.
 WORDS_AT_ONCE, GRAMS_HELD = 20_000, 2_000_000
 UNKNOWN = "und"
-WORDS = regex.compile(r"\p{L}+")
+#: Letters, and the few signs that count as numbers but not as digits.
+WORDS = re.compile(r"[^\W\d_]+")
 
 
 class Grams:
-    """Hashes of the n-grams of words, with a mark for a word's start and end; one per worker."""
+    """N-grams of words, with a mark for a word's start and end; one per worker.
+
+    N-grams are numbered as they are met, so that those of a text are counted by number; to the
+    outside they are known by their hashes.
+    """
 
     def __init__(self) -> None:
+        self.restart()
+
+    def restart(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.hashes = np.empty(0, np.int64)
         self.known: dict[str, np.ndarray] = {}
 
     def of_word(self, word: str) -> np.ndarray:
-        marked = f"_{word}_"
-        grams = [marked[i : i + n] for n in range(1, LONGEST_GRAM + 1) for i in range(len(marked) - n + 1)]
-        return np.array([xxhash.xxh64_intdigest(g.encode("utf-8")) >> 1 for g in grams if g != "_"], np.int64)
+        if not word.isalpha():
+            word = "".join(filter(str.isalpha, word))
+        marked, numbers = f"_{word}_" if word else "", self.numbers
+        grams = (marked[i : i + n] for n in range(1, LONGEST_GRAM + 1) for i in range(len(marked) - n + 1))
+        return np.array([numbers.setdefault(g, len(numbers)) for g in grams if g != "_"], np.int32)
 
     def counted(self, words: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of counted words, each once, and how often they occur."""
+        """Hashes of the n-grams of counted words, each once, and how often they occur."""
+        if len(self.known) > REMEMBERED_WORDS or len(self.numbers) > REMEMBERED_GRAMS:
+            self.restart()
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         for w in words:
             if w not in known:
                 known[w] = self.of_word(w)
+        if len(self.hashes) < len(self.numbers):
+            new = list(self.numbers)[len(self.hashes) :]
+            self.hashes = np.concatenate((self.hashes, np.array([xxhash.xxh64_intdigest(g.encode("utf-8")) >> 1 for g in new], np.int64)))
         parts = list(map(known.__getitem__, words))
         times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.fromiter(map(len, parts), np.int64, len(parts)))
-        return summed(np.concatenate(parts), times)
+        counts = np.bincount(np.concatenate(parts), times, len(self.numbers)) if parts else np.empty(0)
+        there = np.flatnonzero(counts)
+        return self.hashes[there], counts[there].astype(np.int64)
 
 
 def summed(grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,10 +140,9 @@ class Languages:
             row[np.searchsorted(self.ids, profiles[name])] = np.arange(len(profiles[name]))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = words_of(text or "")
-        if not words or not self.names:
+        grams, times = self.grams.counted(words_of(text or ""))
+        if not len(grams) or not self.names:
             return UNKNOWN, 0.0
-        grams, times = self.grams.counted(words)
         best = np.lexsort((grams, -times))[: self.size]
         at = np.searchsorted(self.ids, grams[best])
         at[self.ids[np.minimum(at, len(self.ids) - 1)] != grams[best]] = len(self.ids)
