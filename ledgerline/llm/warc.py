@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 CRLF = "\r\n"
 VERSION = b"WARC/1."
 GZIP = b"\x1f\x8b\x08"
@@ -45,8 +47,10 @@ def records(pages: DataFrame, least_bytes: int = 0, id_col: str = "page_id", url
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]+", " ").alias("url"), html.alias("html"), sha1_base32(html.cast("binary")).alias("digest"))
-    # Few payloads recur: only those are looked up, so rows of unique payloads meet nothing.
-    again = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Few payloads recur. Written first, their list has a known size, and Spark sends it to the
+    # pages where it is small, rather than shuffling all pages to meet it.
+    counted = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n"))
+    again = materialize(counted.where("n > 1"), "recurring")
     found = rows.join(again, "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("id"), F.col("first").isNotNull())
     urn = lambda i: F.concat(F.lit("<urn:page:"), F.coalesce(i.cast("string"), F.lit("")), F.lit(">"))
