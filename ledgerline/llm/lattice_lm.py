@@ -16,6 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -38,19 +39,28 @@ def words_of(text: str) -> list[bytes]:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """Each distinct word of the column ``text`` (binary ``word``) and its count ``n``."""
+    """Each distinct word of the column ``text`` (binary ``word``) and its count ``n`` in the
+    rows where ``learnt`` is true, which may be 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
+
+        def given() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+
         for batch in batches:
-            for text in batch.column(0):
-                found.update(words_of(text.as_py()))
+            for text, learnt in zip(*batch.columns, strict=True):
+                words = words_of(text.as_py())
+                if learnt.as_py():
+                    found.update(words)
+                else:
+                    found.update(dict.fromkeys(words, 0))
                 if len(found) > HELD_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+                    yield given()
                     found.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+        yield given()
 
-    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text", "learnt").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def piece_counts(words: DataFrame, vocabulary: str) -> dict[bytes, int]:
@@ -92,6 +102,19 @@ class Lattice:
         return forward[-1] + self.end
 
 
+def spelt_words(words: DataFrame, pieces: dict[bytes, int], vocabulary: str) -> DataFrame:
+    """The words and counts with ``spelt``, the log probability of the spelling."""
+    sent = words.sparkSession.sparkContext.broadcast(pieces)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(sent.value, ByteBpe(vocabulary))
+        for batch in batches:
+            found = [lattice.log_probability(w) for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=["word", "n", "spelt"])
+
+    return words.select("word", "n").mapInArrow(spell, "word binary, n long, spelt double")
+
+
 def repeated(mass: float, times: int) -> float:
     """Log of the weight of using a word ``times`` times, given its prior weight ``mass``."""
     return math.log(mass) if times == 1 else math.lgamma(mass + times) - math.lgamma(mass)
@@ -111,22 +134,21 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, prior: float
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    learnt = docs.where(training).select(text.alias("text"))
-    words = materialize(word_counts(learnt), "words")
-    ends = learnt.count()
-    sums = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") == 1, 1))).first()
+    counted = materialize(word_counts(docs.select(text.alias("text"), training.alias("learnt"))), "counted")
+    ends = docs.where(training).count()
+    seen = counted.where("n > 0")
+    words = materialize(spelt_words(counted, piece_counts(seen, vocabulary), vocabulary), "words")
+    sums = seen.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") == 1, 1))).first()
     distinct, total, once = sums[0] + (ends > 0), sums[1] + ends, sums[2] + 1
-    common = {bytes(r.word): r.n for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
-    sent = spark.sparkContext.broadcast((common, piece_counts(words, vocabulary)))
     kind = docs.schema[id_col].dataType.simpleString()
     base_total = math.log(total + distinct + 1)
     end_p = (ends + 1) / (total + once + 1)
+    top = words.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    chance = prior * (top["n"] + once * np.exp(top["spelt"])) / (total + once + 1)
+    sent = spark.sparkContext.broadcast({bytes(w): x for w, *x in zip(top["word"], np.log(top["n"] + 1) - base_total, chance, strict=True)})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, pieces = sent.value
-        lattice, spelt = Lattice(pieces, ByteBpe(vocabulary)), {}
-        chance = {w: (n + once * math.exp(lattice.log_probability(w))) / (total + once + 1) for w, n in counts.items()}
-        base = {w: math.log(n + 1) - base_total for w, n in counts.items()}
+        common = sent.value
         for batch in batches:
             rows, rare = [], []
             for text in batch.column(1):
@@ -134,16 +156,12 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, prior: float
                 n = found.total() + 1
                 known, base_sum, score_sum, others = int(ends > 0), math.log(ends + 1) - base_total, repeated(prior * end_p, 1), []
                 for word, times in found.items():
-                    if word in chance:
+                    if known_word := common.get(word):
                         known += times
-                        base_sum += times * base[word]
-                        score_sum += repeated(prior * chance[word], times)
+                        base_sum += times * known_word[0]
+                        score_sum += repeated(known_word[1], times)
                     else:
-                        if word not in spelt:
-                            if len(spelt) > HELD_WORDS:
-                                spelt.clear()
-                            spelt[word] = lattice.log_probability(word)
-                        others.append({"word": word, "times": times, "spelt": spelt[word]})
+                        others.append({"word": word, "times": times})
                 score_sum -= math.lgamma(prior + n) - math.lgamma(prior)
                 rows.append((n, known, base_sum, score_sum))
                 rare.append(others)
@@ -154,9 +172,9 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, prior: float
     # apart again by their number, so ids needn't be unique.
     same = [id_col, "_text"]
     rows = docs.select(F.col(id_col), text.alias("text"), F.unhex(F.md5(text)).alias("_text"))
-    scored = materialize(rows.mapInArrow(score, f"`{id_col}` {kind}, _text binary, n_tokens long, n_known long, base double, score double, rare array<struct<word:binary,times:int,spelt:double>>"), "scored")
-    rare = scored.select(*same, F.explode("rare").alias("r")).select(*same, "r.*").join(words, "word", "left")
-    count = F.coalesce(F.col("n"), F.lit(0))
+    scored = materialize(rows.mapInArrow(score, f"`{id_col}` {kind}, _text binary, n_tokens long, n_known long, base double, score double, rare array<struct<word:binary,times:int>>"), "scored")
+    rare = scored.select(*same, F.explode("rare").alias("r")).select(*same, "r.*").join(words, "word")
+    count = F.col("n")
     # Probabilities of very long words underflow as numbers, so their logs are added.
     spelling = F.log(F.lit(float(once))) + F.col("spelt")
     weight = F.when(count > 0, F.log(count + F.exp(spelling))).otherwise(spelling) - math.log(total + once + 1) + math.log(prior)
@@ -172,4 +190,4 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, prior: float
     return copies.select(id_col, share("n_tokens").cast("long").alias("n_tokens"), share("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), (share("base") / math.log(10)).alias("base_score"), (share("score") / math.log(10)).alias("score"))
 
 
-RARE = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32()), ("spelt", pa.float64())]))
+RARE = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())]))
