@@ -5,7 +5,9 @@ errors, names) and commoner ones (function words) say little about a text. Each
 to some of 120 random subsets of the lexicon. They come in twelve sizes, from every second
 term to one in thousands, so that short and long texts both have subsets that see only a few
 of their terms and survive an edit.
-A text's fingerprint lists, for each subset, a hash of its distinct terms there, in order.
+A text's fingerprint lists, for each subset, a hash of its distinct terms there. The hash adds
+up the terms' own 64-bit hashes, which gives the same as hashing them in sorted order would:
+one number for one set of terms.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ SUBSETS = SIZES * ALIKE
 LEAST_SHARE, MOST_SHARE = 1 / 2000, 1 / 5
 COUNTED_TERMS = 500_000
 TERMS = regex.compile(r"[\p{L}\p{N}]+")
-EMPTY = "----"
+EMPTY = b"----"
 
 
 def terms_of(text: str) -> set[str]:
@@ -95,11 +97,13 @@ class Fingerprints:
         for t in new:
             known[t] = self.place(t)
         places = np.fromiter(map(known.__getitem__, terms), np.int64, len(terms))
-        places = np.sort(places[places >= 0])
+        places = places[places >= 0]
         if not len(places):
             return f"{xxhash.xxh64_intdigest(' '.join(sorted(terms)) or text) & 0xFFFF:04x}" * SUBSETS
-        member, ids, digest = self.member[places].T, self.lexicon[places], xxhash.xxh64_intdigest
-        return "".join(f"{digest(ids[m].tobytes()) & 0xFFFF:04x}" if m.any() else EMPTY for m in member)
+        member = self.member[places]
+        sums = (self.lexicon[places, None] * member).sum(0)
+        hashes = np.frombuffer((sums >> np.uint64(48)).astype(">u2").tobytes().hex().encode(), "S4")
+        return np.where(member.any(0), hashes, EMPTY).tobytes().decode()
 
 
 def likeness(a: str, b: str) -> float:
@@ -108,13 +112,15 @@ def likeness(a: str, b: str) -> float:
     Subsets of a size at which all of them see terms are too large to survive an edit and
     don't count, unless that holds for every size.
     """
-    pairs = [(a[i : i + 4], b[i : i + 4]) for i in range(0, len(a), 4)]
-    sizes = [[x == y for x, y in pairs[i : i + ALIKE] if x != EMPTY or y != EMPTY] for i in range(0, len(pairs), ALIKE)]
     if a == b:
         return 1.0
-    told = [x for x in sizes if len(x) < ALIKE] if any(0 < len(x) < ALIKE for x in sizes) else sizes
-    equal = [x for size in told for x in size]
-    return sum(equal) / len(equal)
+    x, y = (np.frombuffer(f.encode(), "S4").reshape(SIZES, ALIKE) for f in (a, b))
+    seen = (x != EMPTY) | (y != EMPTY)
+    count, equal = seen.sum(1), (seen & (x == y)).sum(1)
+    told = (count > 0) & (count < ALIKE)
+    if not told.any():
+        told = count > 0
+    return float(equal[told].sum() / count[told].sum())
 
 
 def fingerprint_texts(docs: DataFrame, lexicon: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
