@@ -12,12 +12,12 @@ one number for one set of terms.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ SUBSETS = SIZES * ALIKE
 #: it has at most (mean distinct terms of a document) / LEAST_SHARE terms.
 LEAST_SHARE, MOST_SHARE = 1 / 2000, 1 / 5
 COUNTED_TERMS = 500_000
-TERMS = regex.compile(r"[\p{L}\p{N}]+")
+TERMS = re.compile(r"[^\W_]+")
 EMPTY = b"----"
 
 
