@@ -9,6 +9,7 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from .operators.daybooks import journal_remarks as _journal_remarks
 from .operators.daybooks import journal_remark_rows as _journal_remark_rows
 from .operators.numbering import stored_position
 from .plans import books, pnl, render
-from .session import work_path
+from .session import job_path, work_path
 from .sources.sinks import write_reports
 from .sources.tables import Books, table_path
 from .sources.validate import load_and_validate
@@ -36,8 +37,8 @@ INCOME_ROOT = "Income - HLT"
 EXPENSE_ROOT = "Expenses - HLT"
 AS_OF = "2025-01-01"
 COST_CENTERS = ("CC-0 - HLT", "CC-1 - HLT")
-FIRST_MONTH = "2023-04-01"
-LAST_MONTH = "2026-03-01"
+# Files of a table that one micro-batch of a stream job takes.
+FILES_PER_TRIGGER = 1000
 KNOWN_BROKERS = tuple(f"BRK-{i:03d}" for i in range(1, 41))
 
 
@@ -129,7 +130,7 @@ def pnl_by_cost_center(spark, root):
 
 
 def monthly_pnl_series(spark, root):
-    return pnl.monthly_pnl_series(_t(spark, root), INCOME_ROOT, EXPENSE_ROOT, FIRST_MONTH, LAST_MONTH)
+    return pnl.monthly_pnl_series(_t(spark, root), INCOME_ROOT, EXPENSE_ROOT)
 
 
 # Day books ------------------------------------------------------------------------
@@ -315,13 +316,25 @@ def fill_missing_payment_terms(spark, root):
         "name", "payment_terms_template", "custom_grace_days")
 
 
+def overdue_notice_items(spark, root):
+    """Every overdue invoice as a line of its customer's notice."""
+    t = _t(spark, root)
+    return receivables.overdue_notice_items(t.sales_invoice, t.customer_master, AS_OF)
+
+
+def receivables_aging(spark, root):
+    """Money outstanding per company and customer by days past due."""
+    return receivables.receivables_aging(_t(spark, root).sales_invoice, AS_OF)
+
+
 # Loading and writing ----------------------------------------------------------------
 
 def load_and_validate_tables(spark, root):
     return load_and_validate(spark, root, work_path(spark, f"load-{uuid.uuid4().hex}"))
 
 
-def write_report_tables(spark, root):
+def write_report_tables(spark, root, run_folder=None):
+    """Write the period's reports; a rerun replaces what ``read_report`` returns."""
     t = _t(spark, root)
     reports = {
         "periodic_pnl_statement": pnl.periodic_pnl(t, FROM_DATE, TO_DATE, INCOME_ROOT, EXPENSE_ROOT),
@@ -330,51 +343,57 @@ def write_report_tables(spark, root):
         "purchase_day_book": books.purchase_day_book(t, FROM_DATE, TO_DATE),
         "purchase_broker_register": purchasing.broker_register(t.purchase_invoice, FROM_DATE, TO_DATE),
     }
-    return write_reports(spark, reports, work_path(spark, f"reports-{uuid.uuid4().hex}"), FROM_DATE, TO_DATE)
+    return write_reports(spark, reports, run_folder or _run_folder(spark, root, "reports"), FROM_DATE, TO_DATE)
 
 
 # Streams ---------------------------------------------------------------------------
+# A stream job called again for the same tables goes on where its last run stopped, and
+# returns the state of all rows seen so far. ``run_folder`` starts or resumes another run.
+
+def _run_folder(spark: SparkSession, root: str, job: str) -> str:
+    return job_path(spark, f"{job}-{hashlib.sha256(root.encode()).hexdigest()[:16]}")
+
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = work_path(spark, f"{job}-{uuid.uuid4().hex}")
+def _stream_dirs(spark: SparkSession, root: str, job: str, run_folder: str | None) -> tuple[str, str]:
+    base = run_folder or _run_folder(spark, root, job)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _run_documents(spark, root, table, decider):
-    out, ck = _stream_dirs(spark, f"{table}-stream")
-    q = documents.run_document_stream(read_table_stream(spark, root, table), decider, out, ck)
+def _run_documents(spark, root, table, decider, run_folder):
+    out, ck = _stream_dirs(spark, root, f"{table}-stream", run_folder)
+    q = documents.run_document_stream(read_table_stream(spark, root, table, FILES_PER_TRIGGER), decider, out, ck)
     q.awaitTermination()
     return documents.latest_decisions(spark, out)
 
 
-def invoice_stream_gate(spark, root):
-    return _run_documents(spark, root, "sales_invoice", documents.invoice_decider(_t(spark, root), AS_OF))
+def invoice_stream_gate(spark, root, run_folder=None):
+    return _run_documents(spark, root, "sales_invoice", documents.invoice_decider(_t(spark, root), AS_OF), run_folder)
 
 
-def delivery_stream_checks(spark, root):
-    return _run_documents(spark, root, "delivery_note", documents.delivery_decider(_t(spark, root), AS_OF))
+def delivery_stream_checks(spark, root, run_folder=None):
+    return _run_documents(spark, root, "delivery_note", documents.delivery_decider(_t(spark, root), AS_OF), run_folder)
 
 
-def order_stream_warning(spark, root):
-    return _run_documents(spark, root, "sales_order", documents.order_decider(_t(spark, root), AS_OF))
+def order_stream_warning(spark, root, run_folder=None):
+    return _run_documents(spark, root, "sales_order", documents.order_decider(_t(spark, root), AS_OF), run_folder)
 
 
-def ledger_stream_account_totals(spark, root):
-    out, ck = _stream_dirs(spark, "ledger-stream")
-    totals = aggregates.account_day_totals(read_table_stream(spark, root, "gl_entry"))
+def ledger_stream_account_totals(spark, root, run_folder=None):
+    out, ck = _stream_dirs(spark, root, "ledger-stream", run_folder)
+    totals = aggregates.account_day_totals(read_table_stream(spark, root, "gl_entry", FILES_PER_TRIGGER))
     aggregates.run_update_totals(totals, out, ck).awaitTermination()
     return aggregates.read_totals(spark, out, ["account", "posting_date"])
 
 
-def stock_movement_stream(spark, root):
-    out, ck = _stream_dirs(spark, "stock-stream")
-    totals = aggregates.item_stock_totals(read_table_stream(spark, root, "stock_ledger_entry"))
+def stock_movement_stream(spark, root, run_folder=None):
+    out, ck = _stream_dirs(spark, root, "stock-stream", run_folder)
+    totals = aggregates.item_stock_totals(read_table_stream(spark, root, "stock_ledger_entry", FILES_PER_TRIGGER))
     aggregates.run_update_totals(totals, out, ck).awaitTermination()
     return aggregates.read_totals(spark, out, ["item_code"])
 
 
-def overdue_alert_changes(spark, root):
-    out, ck = _stream_dirs(spark, "alerts-stream")
-    notices = alerts.alert_changes(read_table_stream(spark, root, "sales_invoice"), AS_OF)
+def overdue_alert_changes(spark, root, run_folder=None):
+    out, ck = _stream_dirs(spark, root, "alerts-stream", run_folder)
+    notices = alerts.alert_changes(read_table_stream(spark, root, "sales_invoice", FILES_PER_TRIGGER), AS_OF)
     alerts.run_alerts(notices, out, ck).awaitTermination()
     return alerts.read_alerts(spark, out)

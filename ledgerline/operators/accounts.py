@@ -1,10 +1,9 @@
 """The account tree: ancestors, income and expense classes, balances and row order.
 
-The tree walk runs over the chart of accounts only, never over postings. A chart up
-to ``MAP_WALK_LIMIT`` accounts (checked by a count) is walked with one map of parent
-links inside a single expression; a larger chart is walked with self-joins that
-double the covered path on every pass. Classes join posting aggregates without a
-broadcast hint, so Spark broadcasts them only when they are measured small.
+The tree walk runs over the chart of accounts only, never over postings. Self-joins
+double the covered path on every pass, so even a very deep chart needs few passes.
+Classes join posting aggregates without a broadcast hint, so Spark broadcasts them
+only when they are measured small.
 """
 
 from __future__ import annotations
@@ -18,94 +17,55 @@ from ..functions.rules import money
 from ..session import materialize
 from .ledger import account_totals
 
-MAX_TREE_DEPTH = 64
-# Largest chart walked through one map of parent links. The map is a scalar subquery
-# result, so it passes through the driver and one aggregating task; beyond this size
-# the walk runs as distributed self-joins instead.
-MAP_WALK_LIMIT = 50_000
-
 
 def _usable(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str,
-                      max_depth: int = MAX_TREE_DEPTH, map_limit: int | None = None) -> DataFrame:
+def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str) -> DataFrame:
     """Strict ancestors of every account, top first, cut at the nearest income or
     expense root.
 
     The walk goes up ``parent_account`` and stops at a missing parent (null, '' or a
     name not in the table, which is still recorded) or right after recording one of
     the two roots. ``depth`` is 1 at the topmost recorded ancestor; ``class`` is
-    'income' or 'expense' when the walk stopped at that root, else null. A tree
-    deeper than ``max_depth`` levels, or a cycle, stops the job with an error.
-    ``map_limit`` defaults to ``MAP_WALK_LIMIT``.
+    'income' or 'expense' when the walk stopped at that root, else null. Trees may be
+    of any depth; accounts that are their own ancestors raise an error.
     """
     roots = F.array(F.lit(income_root), F.lit(expense_root))
-    limit = MAP_WALK_LIMIT if map_limit is None else map_limit
-    # Counting stops at limit + 1 rows: the check costs no more than the bound.
-    if accounts.limit(max(limit, 0) + 1).count() <= limit:
-        walked = _walk_by_map(accounts, roots, max_depth)
-    else:
-        walked = _walk_by_joins(accounts, roots, max_depth)
-    top = F.try_element_at(F.col("_path"), F.lit(-1))
+    walked = _walk_up(accounts, roots)
+    top = F.try_element_at(F.col("path"), F.lit(-1))
     cls = F.when(top == F.lit(income_root), F.lit("income")).when(top == F.lit(expense_root), F.lit("expense"))
-    out = walked.select("account", F.size("_path").alias("_n"), cls.alias("class"),
-                        F.posexplode("_path").alias("_pos", "ancestor"))
+    out = walked.select("account", F.size("path").alias("_n"), cls.alias("class"),
+                        F.posexplode("path").alias("_pos", "ancestor"))
     return out.select("account", "ancestor", (F.col("_n") - F.col("_pos")).cast("int").alias("depth"), "class")
 
 
-def _too_deep(max_depth: int) -> Column:
-    return F.raise_error(F.lit(f"account tree is cyclic or deeper than {max_depth} levels")).cast("array<string>")
-
-
-def _walk_by_map(accounts: DataFrame, roots: Column, max_depth: int) -> DataFrame:
-    """Walk a chart of checked, bounded size: its parent links are gathered into one
-    map (a scalar subquery) attached to every account, and the walk is a single
-    ``aggregate`` expression stepping up to ``max_depth`` levels."""
-    links = accounts.filter(F.col("name").isNotNull()).agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "parent_account"))).alias("_up")).scalar()
-
-    def step(state, _i):
-        cur = state["cur"]
-        nxt = F.try_element_at(F.col("_up"), cur)
-        return F.when(state["done"], state).otherwise(F.struct(
-            F.concat(state["path"], F.array(cur)).alias("path"),
-            nxt.alias("cur"),
-            (F.array_contains(roots, cur) | ~F.coalesce(_usable(nxt), F.lit(False))).alias("done"),
-        ))
-
-    start = F.struct(
-        F.array().cast("array<string>").alias("path"),
-        F.col("parent_account").alias("cur"),
-        (~F.coalesce(_usable(F.col("parent_account")), F.lit(False))).alias("done"),
-    )
-    walked = accounts.select("name", "parent_account", links.alias("_up")).select(
-        F.col("name").alias("account"),
-        F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), start, step).alias("_w"))
-    return walked.select("account", F.when(~F.col("_w.done"), _too_deep(max_depth))
-                         .otherwise(F.col("_w.path")).alias("_path"))
-
-
-def _walk_by_joins(accounts: DataFrame, roots: Column, max_depth: int) -> DataFrame:
-    """Walk a chart of any size by pointer jumping.
+def _walk_up(accounts: DataFrame, roots: Column) -> DataFrame:
+    """The path of every account, nearest ancestor first, by pointer jumping.
 
     Each account starts with the one-step path ``[parent]`` and the name to continue
     from (null when the parent is unusable or a root). A pass joins every account
     with the state of the name it continues from and appends that state's path, so
-    the covered path doubles: ``ceil(log2(max_depth))`` passes cover ``max_depth``
-    levels. A continuation name missing from the chart ends the walk there. Every
-    pass is written to the shared folder, which keeps the plan from doubling too.
+    the covered path doubles, until no account continues. A continuation name missing
+    from the chart ends the walk there. In a cycle, some account meets itself after
+    as many passes as its length has binary digits. Every pass is written to the
+    shared folder, which keeps the plan from doubling too.
     """
     parent = F.col("parent_account")
-    state = accounts.select(
+    goes_on = _usable(parent) & ~F.array_contains(roots, parent)
+    state = materialize(accounts.select(
         F.col("name").alias("account"),
         F.when(_usable(parent), F.array(parent)).otherwise(F.array().cast("array<string>")).alias("path"),
-        F.when(_usable(parent) & ~F.array_contains(roots, parent), parent).alias("next"),
-    )
-    state = materialize(state, "tree-walk")
-    passes = max(1, (max_depth - 1).bit_length())
-    for _ in range(passes):
+        F.when(goes_on, parent).alias("next"),
+    ), "tree-walk")
+    while True:
+        going = state.filter(F.col("next").isNotNull()).agg(
+            F.count(F.lit(1)), F.first(F.when(F.array_contains("path", F.col("account")), F.col("account")), True)).first()
+        if going[1] is not None:
+            raise ValueError(f"account tree is cyclic at {going[1]}")
+        if not going[0]:
+            return state.select("account", "path")
         ahead = state.select(F.col("account").alias("_at"), F.col("path").alias("_more"),
                              F.col("next").alias("_next"))
         joined = state.join(ahead, state["next"] == ahead["_at"], "left")
@@ -113,8 +73,6 @@ def _walk_by_joins(accounts: DataFrame, roots: Column, max_depth: int) -> DataFr
             "account",
             F.when(F.col("_at").isNotNull(), F.concat("path", "_more")).otherwise(F.col("path")).alias("path"),
             F.col("_next").alias("next")), "tree-walk")
-    return state.select("account", F.when(F.col("next").isNotNull(), _too_deep(max_depth))
-                        .otherwise(F.col("path")).alias("_path"))
 
 
 def account_classes(accounts: DataFrame, income_root: str, expense_root: str) -> DataFrame:

@@ -55,6 +55,6 @@ def stored_position(df: DataFrame, name: str = "position") -> DataFrame:
         "_off",
         F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select(F.col("_file").alias("_f"), "_off")
-    # One row per input file: bounded by the listing, safe to broadcast.
-    out = tagged.join(F.broadcast(files), tagged["_file"] == files["_f"])
+    # One row per input file; Spark broadcasts them when they are few.
+    out = tagged.join(files, tagged["_file"] == files["_f"])
     return out.withColumn(name, (F.col("_off") + F.col("_row") + 1).cast("long")).drop("_file", "_row", "_f", "_off")

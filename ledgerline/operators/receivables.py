@@ -236,3 +236,31 @@ def overdue_alert_changes(invoices: DataFrame, as_of) -> DataFrame:
     return kept.select(
         "customer", F.col("creation").cast("timestamp").alias("notice_time"), F.col("name").alias("invoice"),
         F.concat(F.col("customer"), F.lit("|"), F.array_join(F.array_sort("_names"), ",")).alias("fingerprint"))
+
+
+def overdue_notice_items(invoices: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """One row per overdue invoice of a named customer, numbered within the customer by
+    due date and name, with its own grace, deadline and whether ``as_of`` is past it."""
+    named = overdue_invoices(invoices, as_of).filter(F.col("customer") != "")
+    grace = positive_or("custom_grace_days", 0).cast("int")
+    place = Window.partitionBy("customer").orderBy("due_date", "invoice")
+    rows = named.select("customer", F.col("name").alias("invoice"), "outstanding_amount", "due_date", grace.alias("grace_days"))
+    rows = rows.withColumn("deadline", F.date_add("due_date", F.col("grace_days"))).withColumn(
+        "beyond_grace", as_date(as_of) > F.col("deadline")).withColumn("line_no", F.row_number().over(place))
+    names = customers.select(F.col("name").alias("customer"), "customer_name")
+    return rows.join(names, "customer", "left").select(
+        "customer", "line_no", "customer_name", "invoice", "outstanding_amount", "due_date", "grace_days",
+        "deadline", "beyond_grace")
+
+
+def receivables_aging(invoices: DataFrame, as_of) -> DataFrame:
+    """Outstanding amounts of submitted invoices per company and customer, each in one
+    column by days past due, their total and the part beyond the invoice's own grace."""
+    late = F.coalesce(F.datediff(as_date(as_of), F.col("due_date")), F.lit(0))
+    beyond = F.coalesce(late > positive_or("custom_grace_days", 0), F.lit(False)) & F.col("due_date").isNotNull()
+    spans = {"not_due": late <= 0, "days_1_30": late.between(1, 30), "days_31_60": late.between(31, 60),
+             "days_61_90": late.between(61, 90), "over_90": late > 90, "total": F.lit(True), "beyond_grace": beyond}
+    open_ones = invoices.filter((F.col("docstatus") == 1) & (F.col("outstanding_amount") > 0))
+    return open_ones.groupBy("company", "customer").agg(*[
+        F.coalesce(F.sum(F.when(part, F.col("outstanding_amount"))), F.lit(0)).cast("decimal(18,2)").alias(name)
+        for name, part in spans.items()])

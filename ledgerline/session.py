@@ -56,6 +56,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else os.path.join(base, uuid.uuid4().hex)
 
 
+def job_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared folder that is the same in every session, so that a job
+    finds what its earlier runs left there. Spark's own checkpoint folder is new in each
+    session, so the setting itself is taken where there is one."""
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark), "jobs", *parts)
+
+
 def materialize(df, label: str = "table"):
     """Write ``df`` once as Parquet under the shared folder and read it back.
 

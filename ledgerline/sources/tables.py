@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,25 +139,32 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise MissingColumnError(f"{table}: missing declared columns {missing}")
-    return df.select(
-        *[
-            (F.col(f.name) if df.schema[f.name].dataType == f.dataType
-             else F.col(f.name).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
-def read_table(spark: SparkSession, root: str, name: str, check_schema: bool = False) -> DataFrame:
+    return df.select(*[
+        _typed(F.col(f.name), df.schema[f.name].dataType, f.dataType, f"{table}.{f.name}").alias(f.name)
+        for f in schema.fields])
+
+
+def _typed(value: Column, stored: T.DataType, declared: T.DataType, where: str) -> Column:
+    """``value`` as the declared type; fields of nested structs are taken by name, not by place."""
+    if stored == declared:
+        return value
+    if isinstance(declared, T.ArrayType) and isinstance(stored, T.ArrayType):
+        return F.transform(value, lambda x: _typed(x, stored.elementType, declared.elementType, where))
+    if isinstance(declared, T.StructType) and isinstance(stored, T.StructType):
+        missing = [f.name for f in declared.fields if f.name not in stored.names]
+        if missing:
+            raise MissingColumnError(f"{where}: missing declared fields {missing}")
+        fields = [_typed(value[f.name], stored[f.name].dataType, f.dataType, where).alias(f.name) for f in declared.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value.cast(declared)
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Typed, lazy scan of one accounting table stored as Parquet under ``root``.
 
-    The declared schema is handed to the reader, so no job runs to infer it from file
-    footers. With ``check_schema`` the stored schema is read first and a missing
-    declared column raises ``MissingColumnError``; other types are cast."""
-    path = table_path(root, name)
-    if check_schema:
-        return conform(spark.read.parquet(path), SCHEMAS[name], name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    The stored schema is checked: a missing declared column raises
+    ``MissingColumnError``, other types are cast."""
+    return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name], name)
 
 
 

@@ -31,7 +31,9 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
     minimum (combined map-side) joined back on that unique id, so a name with a large
     share of the rows is never gathered into one task."""
     cols = df.columns
-    row = F.struct(*cols)
+    # As text with its nulls: hashes of columns skip nulls, so rows that differ only in
+    # which of two columns is null would pass as copies.
+    row = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     h1, h2 = F.xxhash64(row), F.hash(row)
     stats = df.filter(F.col("name").isNotNull()).groupBy(F.col("name").alias("_k")).agg(
         F.count(F.lit(1)).alias("_n"), F.min(h1).alias("_a1"), F.max(h1).alias("_b1"),

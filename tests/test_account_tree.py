@@ -1,66 +1,41 @@
-"""The account tree walk: the map walk for small charts and the distributed
-pointer-jumping walk for large ones give the same ancestors."""
+"""The account tree walk on hand-built charts and on the tables."""
 
 import pytest
 
-from ledgerline import job_sql, jobs
 from ledgerline.operators import accounts as acc
-from ledgerline.sources.tables import Books, frame
-from tests.conftest import assert_same_rows, data_dir, rows_of_spark, sort_key
+from ledgerline.sources.tables import frame
+from tests.conftest import rows_of_spark
 
 
-def _both(accounts, income="Income", expense="Expenses", max_depth=acc.MAX_TREE_DEPTH):
-    by_map = acc.account_ancestors(accounts, income, expense, max_depth=max_depth)
-    by_joins = acc.account_ancestors(accounts, income, expense, max_depth=max_depth, map_limit=-1)
-    return sorted(rows_of_spark(by_map), key=sort_key), sorted(rows_of_spark(by_joins), key=sort_key)
+def _walk(spark, chart):
+    return rows_of_spark(acc.account_ancestors(frame(spark, "ledger_account", chart), "Income", "Expenses"))
 
 
-def test_walks_agree_on_hand_built_chart(spark):
-    chart = [
+def test_walk_on_hand_built_chart(spark):
+    found = _walk(spark, [
         {"name": "Income"}, {"name": "Direct", "parent_account": "Income"},
         {"name": "Sales", "parent_account": "Direct"}, {"name": "Retail", "parent_account": "Sales"},
         {"name": "Expenses", "parent_account": "Top"}, {"name": "Top"},
-        {"name": "Rent", "parent_account": "Expenses"},
-        {"name": "Nested", "parent_account": "Income"}, {"name": "Under", "parent_account": "Nested"},
-        {"name": "Blank", "parent_account": ""}, {"name": "Orphan", "parent_account": "Nowhere"},
-        {"name": "Deep", "parent_account": "Orphan"}, {"name": "Alone"},
-    ]
-    by_map, by_joins = _both(frame(spark, "ledger_account", chart))
-    assert by_map == by_joins
-    retail = [r for r in by_joins if r[0] == "Retail"]
-    assert sorted(retail, key=lambda r: r[2]) == [
+        {"name": "Rent", "parent_account": "Expenses"}, {"name": "Blank", "parent_account": ""},
+        {"name": "Orphan", "parent_account": "Nowhere"}, {"name": "Deep", "parent_account": "Orphan"}, {"name": "Alone"},
+    ])
+    assert sorted((r for r in found if r[0] == "Retail"), key=lambda r: r[2]) == [
         ("Retail", "Income", "1.000000", "income"), ("Retail", "Direct", "2.000000", "income"),
         ("Retail", "Sales", "3.000000", "income")]
-    assert [r for r in by_joins if r[0] == "Deep"] == [
+    assert sorted((r for r in found if r[0] == "Deep"), key=lambda r: r[2]) == [
         ("Deep", "Nowhere", "1.000000", None), ("Deep", "Orphan", "2.000000", None)]
-    assert not [r for r in by_joins if r[0] in ("Blank", "Alone", "Top")]
+    assert [r for r in found if r[0] == "Rent"] == [("Rent", "Expenses", "1.000000", "expense")]
+    assert not [r for r in found if r[0] in ("Blank", "Alone", "Top")]
 
 
-def test_walks_agree_on_tables(spark):
-    accounts = Books(spark, data_dir()).ledger_account
-    by_map, by_joins = _both(accounts, "Income - HLT", "Expenses - HLT")
-    assert by_map and by_map == by_joins
+def test_long_chain_gives_all_ancestors(spark):
+    chart = [{"name": f"N{i}", "parent_account": f"N{i + 1}" if i < 200 else None} for i in range(201)]
+    found = _walk(spark, chart)
+    assert len(found) == sum(range(201)) and sum(r[0] == "N0" for r in found) == 200
 
 
-@pytest.mark.parametrize("map_limit", [acc.MAP_WALK_LIMIT, -1])
-def test_cycle_stops_the_walk(spark, map_limit):
-    chart = [{"name": "A", "parent_account": "B"}, {"name": "B", "parent_account": "A"}]
-    df = acc.account_ancestors(frame(spark, "ledger_account", chart), "Income", "Expenses", map_limit=map_limit)
-    with pytest.raises(Exception, match="cyclic"):
-        df.collect()
-
-
-def test_chain_deeper_than_limit_stops_the_walk(spark):
-    chart = [{"name": f"N{i}", "parent_account": f"N{i + 1}" if i < 12 else None} for i in range(13)]
-    accounts = frame(spark, "ledger_account", chart)
-    by_map, by_joins = _both(accounts, max_depth=16)
-    assert by_map == by_joins and len(by_joins) == sum(range(13))
-    for limit in (acc.MAP_WALK_LIMIT, -1):
-        with pytest.raises(Exception, match="deeper"):
-            acc.account_ancestors(accounts, "I", "E", max_depth=8, map_limit=limit).collect()
-
-
-def test_statement_on_the_distributed_walk_matches_reference_sql(spark, duck, monkeypatch):
-    monkeypatch.setattr(acc, "MAP_WALK_LIMIT", -1)
-    df = jobs.periodic_pnl_statement(spark, data_dir())
-    assert_same_rows(df, duck, job_sql.by_job()["periodic_pnl_statement"])
+@pytest.mark.parametrize("length", [1, 2, 5])
+def test_cycle_is_an_error(spark, length):
+    chart = [{"name": f"C{i}", "parent_account": f"C{(i + 1) % length}"} for i in range(length)]
+    with pytest.raises(ValueError, match="cyclic"):
+        _walk(spark, [*chart, {"name": "Below", "parent_account": "C0"}])
