@@ -8,8 +8,9 @@ places, or the profile's length if the profile lacks it. The least total distanc
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -40,16 +41,22 @@ class Grams:
         self.restart()
 
     def restart(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__  # a new n-gram gets the next number
         self.hashes = np.empty(0, np.int64)
         self.known: dict[str, np.ndarray] = {}
 
     def of_word(self, word: str) -> np.ndarray:
         if not word.isalpha():
             word = "".join(filter(str.isalpha, word))
-        marked, numbers = f"_{word}_" if word else "", self.numbers
-        grams = (marked[i : i + n] for n in range(1, LONGEST_GRAM + 1) for i in range(len(marked) - n + 1))
-        return np.array([numbers.setdefault(g, len(numbers)) for g in grams if g != "_"], np.int32)
+        if not word:
+            return np.empty(0, np.int32)
+        marked = f"_{word}_"
+        grams, longer = list(word), marked
+        for n in range(1, LONGEST_GRAM):
+            longer = list(map(add, longer, marked[n:]))
+            grams += longer
+        return np.fromiter(map(self.numbers.__getitem__, grams), np.int32, len(grams))
 
     def counted(self, words: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the n-grams of counted words, each once, and how often they occur."""
