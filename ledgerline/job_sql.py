@@ -823,6 +823,88 @@ SELECT item_code, CAST(SUM(COALESCE(actual_qty, 0)) AS DECIMAL(18,6)) AS qty,
 FROM stock_ledger_entry WHERE NOT is_cancelled GROUP BY item_code
 """
 
+TRIAL_BALANCE_SQL = f"""
+WITH RECURSIVE chart AS (
+  SELECT a.name, a.parent_account, p.name AS up FROM ledger_account a LEFT JOIN ledger_account p ON p.name = a.parent_account),
+above AS (SELECT name AS account, name AS at, 0 AS steps FROM chart
+          UNION ALL SELECT a.account, c.up, a.steps + 1 FROM above a JOIN chart c ON c.name = a.at WHERE c.up IS NOT NULL),
+p AS (SELECT * FROM gl_entry WHERE NOT is_cancelled AND posting_date <= {T}),
+every AS (SELECT name, parent_account, (SELECT max(steps) FROM above WHERE account = name) AS depth FROM chart
+          UNION ALL SELECT DISTINCT account, NULL, 0 FROM p WHERE account NOT IN (SELECT name FROM chart)),
+f AS (SELECT COALESCE(a.at, p.account) AS account,
+             SUM(CASE WHEN posting_date < {F} THEN COALESCE(debit, 0) - COALESCE(credit, 0) ELSE 0 END) AS o,
+             SUM(CASE WHEN posting_date >= {F} THEN COALESCE(debit, 0) ELSE 0 END) AS d,
+             SUM(CASE WHEN posting_date >= {F} THEN COALESCE(credit, 0) ELSE 0 END) AS c
+      FROM p LEFT JOIN above a USING (account) GROUP BY 1)
+SELECT e.name AS account, e.parent_account, CAST(e.depth AS INTEGER) AS depth,
+       CAST(COALESCE(o, 0) AS DECIMAL(18,2)) AS opening, CAST(COALESCE(d, 0) AS DECIMAL(18,2)) AS debit,
+       CAST(COALESCE(c, 0) AS DECIMAL(18,2)) AS credit, CAST(COALESCE(o + d - c, 0) AS DECIMAL(18,2)) AS closing
+FROM every e LEFT JOIN f ON f.account = e.name
+"""
+
+CUSTOMER_STATEMENT_SQL = f"""
+WITH e AS (SELECT *, COALESCE(debit, 0) - COALESCE(credit, 0) AS owed FROM gl_entry
+           WHERE NOT is_cancelled AND party_type = 'Customer' AND party <> '' AND posting_date <= {T}),
+o AS (SELECT company, party, COALESCE(SUM(owed) FILTER (posting_date < {F}), 0) AS opening FROM e GROUP BY ALL)
+SELECT company, party AS customer, 1 AS line_no, 'opening' AS row_kind, CAST(NULL AS DATE) AS posting_date,
+       CAST(NULL AS VARCHAR) AS voucher_type, CAST(NULL AS VARCHAR) AS voucher_no, CAST(NULL AS DECIMAL(18,2)) AS debit,
+       CAST(NULL AS DECIMAL(18,2)) AS credit, CAST(opening AS DECIMAL(18,2)) AS balance
+FROM o
+UNION ALL
+SELECT company, party, 1 + row_number() OVER w, 'entry', posting_date, voucher_type, voucher_no, COALESCE(debit, 0),
+       COALESCE(credit, 0), opening + SUM(owed) OVER w
+FROM e JOIN o USING (company, party) WHERE posting_date >= {F}
+WINDOW w AS (PARTITION BY company, party ORDER BY posting_date, creation, name)
+"""
+
+LEDGER_DOCUMENT_AUDIT_SQL = """
+WITH d AS (
+  SELECT 'Sales Invoice' AS voucher_type, name AS voucher_no, docstatus FROM sales_invoice
+  UNION ALL SELECT 'Purchase Invoice', name, docstatus FROM purchase_invoice
+  UNION ALL SELECT 'Delivery Note', name, docstatus FROM delivery_note
+  UNION ALL SELECT 'Purchase Receipt', name, docstatus FROM purchase_receipt
+  UNION ALL SELECT 'Journal Entry', name, docstatus FROM journal_entry),
+p AS (SELECT voucher_type, voucher_no, CAST(SUM(COALESCE(debit, 0)) AS DECIMAL(18,2)) AS debit,
+             CAST(SUM(COALESCE(credit, 0)) AS DECIMAL(18,2)) AS credit
+      FROM gl_entry WHERE NOT is_cancelled GROUP BY ALL)
+SELECT 'unbalanced' AS problem, * FROM p WHERE debit <> credit
+UNION ALL
+SELECT 'no_document', * FROM p WHERE voucher_type IN (SELECT voucher_type FROM d)
+  AND (voucher_type, voucher_no) NOT IN (SELECT (voucher_type, voucher_no) FROM d)
+UNION ALL
+SELECT 'not_submitted', p.* FROM p JOIN d USING (voucher_type, voucher_no) WHERE docstatus <> 1
+UNION ALL
+SELECT 'no_postings', voucher_type, voucher_no, 0, 0 FROM d ANTI JOIN p USING (voucher_type, voucher_no) WHERE docstatus = 1
+"""
+
+SALES_ORDER_PROGRESS_SQL = """
+WITH dl AS (SELECT name AS note, posting_date, unnest(items) AS l FROM delivery_note WHERE docstatus = 1),
+il AS (SELECT unnest(items) AS l FROM sales_invoice WHERE docstatus = 1)
+SELECT name, customer, grand_total AS ordered,
+       CAST(COALESCE((SELECT SUM(l.amount) FROM dl WHERE l.against_sales_order = o.name), 0) AS DECIMAL(18,2)) AS delivered,
+       CAST(COALESCE((SELECT SUM(il.l.amount) FROM il JOIN (SELECT DISTINCT l.name AS line, l.against_sales_order AS so FROM dl) x
+                        ON x.line = il.l.dn_detail WHERE x.so = o.name), 0) AS DECIMAL(18,2)) AS billed,
+       (SELECT count(DISTINCT note) FROM dl WHERE l.against_sales_order = o.name) AS deliveries,
+       (SELECT max(posting_date) FROM dl WHERE l.against_sales_order = o.name) AS last_delivery
+FROM sales_order o WHERE docstatus = 1
+"""
+
+BROKER_YEAR_SUMMARY_SQL = """
+WITH d AS (
+  SELECT 'o' AS kind, custom_purchase_partner AS partner, transaction_date AS day, COALESCE(net_total, 0) AS worth
+  FROM purchase_order WHERE docstatus = 1
+  UNION ALL SELECT 'r', custom_purchase_partner, posting_date, COALESCE(list_sum([x.amount FOR x IN items]), 0)
+  FROM purchase_receipt WHERE docstatus = 1
+  UNION ALL SELECT 'i', custom_purchase_partner, posting_date, COALESCE(list_sum([x.amount FOR x IN items]), 0)
+  FROM purchase_invoice WHERE docstatus = 1)
+SELECT partner, y.name AS fiscal_year,
+       CASE WHEN partner IS NOT NULL THEN partner IN (SELECT name FROM purchase_partner) END AS known,
+       count(*) FILTER (kind = 'o') AS orders, CAST(COALESCE(SUM(worth) FILTER (kind = 'o'), 0) AS DECIMAL(18,2)) AS ordered,
+       count(*) FILTER (kind = 'r') AS receipts, CAST(COALESCE(SUM(worth) FILTER (kind = 'r'), 0) AS DECIMAL(18,2)) AS received,
+       count(*) FILTER (kind = 'i') AS invoices, CAST(COALESCE(SUM(worth) FILTER (kind = 'i'), 0) AS DECIMAL(18,2)) AS invoiced
+FROM d LEFT JOIN fiscal_year y ON day BETWEEN y.year_start_date AND y.year_end_date GROUP BY partner, y.name
+"""
+
 WRITE_REPORT_TABLES_SQL = f"""
 SELECT 'periodic_pnl_statement' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({PERIODIC_PNL_STATEMENT_SQL})
 UNION ALL SELECT 'journal_day_book', count(*) FROM ({JOURNAL_DAY_BOOK_SQL})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .functions.rules import non_opening
 from .operators import accounts as acc
-from .operators import credit, ledger, purchasing, receivables, stock, terms, unbilled
+from .operators import audit, credit, ledger, purchasing, receivables, selling, stock, terms, unbilled
 from .operators.daybooks import journal_remarks as _journal_remarks
 from .operators.daybooks import journal_remark_rows as _journal_remark_rows
 from .operators.numbering import stored_position
@@ -40,6 +40,9 @@ COST_CENTERS = ("CC-0 - HLT", "CC-1 - HLT")
 # Files of a table that one micro-batch of a stream job takes.
 FILES_PER_TRIGGER = 1000
 KNOWN_BROKERS = tuple(f"BRK-{i:03d}" for i in range(1, 41))
+# Tables that the load job checks.
+LOADED_TABLES = ("gl_entry", "journal_entry", "ledger_account", "sales_invoice", "purchase_invoice", "delivery_note",
+                 "purchase_receipt", "sales_order", "stock_ledger_entry", "item_master", "item_group", "customer_master")
 
 
 def _t(spark: SparkSession, root: str) -> Books:
@@ -133,6 +136,20 @@ def monthly_pnl_series(spark, root):
     return pnl.monthly_pnl_series(_t(spark, root), INCOME_ROOT, EXPENSE_ROOT)
 
 
+def trial_balance(spark, root):
+    """Opening, movements and closing of every account over the whole tree."""
+    t = _t(spark, root)
+    return acc.trial_balance(t.gl_entry, t.ledger_account, FROM_DATE, TO_DATE)
+
+
+def ledger_document_audit(spark, root):
+    """Vouchers that are unbalanced or don't agree with their documents."""
+    t = _t(spark, root)
+    return audit.ledger_document_audit(t.gl_entry, {
+        "Sales Invoice": t.sales_invoice, "Purchase Invoice": t.purchase_invoice, "Delivery Note": t.delivery_note,
+        "Purchase Receipt": t.purchase_receipt, "Journal Entry": t.journal_entry})
+
+
 # Day books ------------------------------------------------------------------------
 
 def journal_remarks(spark, root):
@@ -202,6 +219,13 @@ def render_book_pages(spark, root):
     return render.render_pages(books.journal_day_book(_t(spark, root), FROM_DATE, TO_DATE), "Journal Day Book", "₹")
 
 
+def print_invoice_books(spark, root):
+    """The sales and purchase day books as one HTML table per page."""
+    t = _t(spark, root)
+    return render.print_invoice_books({"sales": books.sales_day_book(t, FROM_DATE, TO_DATE),
+                                       "purchase": books.purchase_day_book(t, FROM_DATE, TO_DATE)})
+
+
 def report_default_period(spark, root):
     """Default bounds of every report as of the last posting day in the ledger."""
     days = _t(spark, root).gl_entry.agg(F.max("posting_date").alias("as_of"))
@@ -228,6 +252,16 @@ def constraint_violations(spark, root):
                                             t.item_group, t.sales_invoice)
 
 
+def broker_year_summary(spark, root):
+    """Purchases per broker and fiscal year. Documents with a broker that the master lacks are
+    written to a new folder ``unlisted-brokers-*`` under the shared one, to be corrected."""
+    t = _t(spark, root)
+    found = purchasing.broker_documents(t.purchase_order, t.purchase_receipt, t.purchase_invoice)
+    purchasing.unlisted_broker_documents(found, t.purchase_partner).write.parquet(
+        work_path(spark, f"unlisted-brokers-{uuid.uuid4().hex}"))
+    return purchasing.broker_year_summary(found, t.purchase_partner, t.fiscal_year)
+
+
 # Receivables ----------------------------------------------------------------------
 
 def overdue_invoices(spark, root):
@@ -327,10 +361,21 @@ def receivables_aging(spark, root):
     return receivables.receivables_aging(_t(spark, root).sales_invoice, AS_OF)
 
 
+def customer_statement(spark, root):
+    """Every customer's balance brought forward, entries of the year and running balance."""
+    return receivables.customer_statement(_t(spark, root).gl_entry, FROM_DATE, TO_DATE)
+
+
+def sales_order_progress(spark, root):
+    """Value delivered and billed so far for every submitted sales order."""
+    t = _t(spark, root)
+    return selling.sales_order_progress(t.sales_order, t.delivery_note, t.sales_invoice)
+
+
 # Loading and writing ----------------------------------------------------------------
 
 def load_and_validate_tables(spark, root):
-    return load_and_validate(spark, root, work_path(spark, f"load-{uuid.uuid4().hex}"))
+    return load_and_validate(spark, root, work_path(spark, f"load-{uuid.uuid4().hex}"), LOADED_TABLES)
 
 
 def write_report_tables(spark, root, run_folder=None):

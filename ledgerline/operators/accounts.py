@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.rules import money
+from ..functions.rules import as_date, money, zero_if_null
 from ..session import materialize
 from .ledger import account_totals
 
@@ -121,3 +121,30 @@ def account_order(balances: DataFrame) -> DataFrame:
     keyed = balances.withColumn("_cluster", F.min("account").over(by_parent))
     order = Window.partitionBy("class").orderBy("_cluster", "parent_depth", "account")
     return keyed.select("account", "class", F.row_number().over(order).cast("int").alias("position"))
+
+
+def trial_balance(gl: DataFrame, accounts: DataFrame, from_date, to_date) -> DataFrame:
+    """Opening, debit, credit and closing of every account, with groups holding the sums of
+    the accounts below them; ``depth`` is 0 at the top.
+
+    Postings are summed per account first; only those sums are passed up the tree. A parent
+    that is not in the chart counts as none. Posted accounts missing from the chart stand at
+    the top, without a parent. Accounts that are their own ancestors raise an error.
+    """
+    start = as_date(from_date)
+    before, debit, credit = F.col("posting_date") < start, zero_if_null("debit"), zero_if_null("credit")
+    own = gl.filter((F.col("is_cancelled") == F.lit(False)) & (F.col("posting_date") <= as_date(to_date))).groupBy(
+        "account").agg(F.sum(F.when(before, debit - credit)).alias("opening"),
+                       F.sum(F.when(~before, debit)).alias("debit"), F.sum(F.when(~before, credit)).alias("credit"))
+    there = accounts.select(F.col("name").alias("_there"))
+    chart = accounts.join(there, F.col("parent_account") == F.col("_there"), "left")
+    above = _walk_up(chart.select("name", F.col("_there").alias("parent_account")), F.array().cast("array<string>"))
+    counted_in = F.concat(F.array("account"), F.coalesce("path", F.array().cast("array<string>")))
+    sums = own.join(above, "account", "left").select(F.explode(counted_in).alias("account"), "opening", "debit", "credit")
+    sums = sums.groupBy("account").agg(*[money(F.sum(c)).alias(c) for c in ("opening", "debit", "credit")])
+    tree = accounts.select(F.col("name").alias("account"), "parent_account").join(
+        above.select("account", F.size("path").alias("depth")), "account")
+    figures = [zero_if_null(c).alias(c) for c in ("opening", "debit", "credit")]
+    return tree.join(sums, "account", "full").select(
+        "account", "parent_account", F.coalesce("depth", F.lit(0)).alias("depth"), *figures).withColumn(
+        "closing", money(F.col("opening") + F.col("debit") - F.col("credit")))

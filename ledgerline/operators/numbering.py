@@ -41,6 +41,33 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", parti
     return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_rowid", "_part", "_off")
 
 
+def running_totals(df: DataFrame, group: list[str], order: list[Column], amount: str, number: str = "line_no",
+                   total: str = "balance") -> DataFrame:
+    """Add each row's 1-based place in its group and the sum of ``amount`` up to it.
+
+    ``order`` must be a total order within a group. Rows are range-partitioned on group and
+    order, so a group with a large share of the rows is split. Sums run within a partition;
+    what a group had in earlier partitions is added from a table with at most one row per
+    partition, as only the first group of a partition can have begun before it.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
+    tagged = materialize(ranged.withColumn("_part", F.spark_partition_id()), "running")
+    so_far = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s"))
+    begun = parts.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in group],
+                         F.sum("_n").over(earlier).alias("_before_n"), F.sum("_s").over(earlier).alias("_before_s")
+                         ).filter(F.col("_before_n").isNotNull())
+    same = F.col("_part") == F.col("_p")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    rows = tagged.select("*", F.count(F.lit(1)).over(so_far).alias("_n"), F.sum(amount).over(so_far).alias("_s"))
+    return rows.join(F.broadcast(begun), same, "left").select(
+        *df.columns, (F.col("_n") + F.coalesce("_before_n", F.lit(0))).alias(number),
+        (F.col("_s") + F.coalesce("_before_s", F.lit(0))).alias(total))
+
+
 def stored_position(df: DataFrame, name: str = "position") -> DataFrame:
     """Place of each row in stored order (file, then row within file), from 1.
 

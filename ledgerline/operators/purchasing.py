@@ -1,13 +1,13 @@
-"""Purchase lines, the broker register, fiscal-year bounds and the constraint audit."""
+"""Purchase lines, the broker register and summary, fiscal-year bounds and the constraint audit."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.rules import fiscal_year_end, fiscal_year_start, in_period
+from ..functions.rules import fiscal_year_end, fiscal_year_start, in_period, zero_if_null
 from ..plans.periods import report_period
 from ..sources.lines import document_lines
 from .numbering import number_rows
@@ -64,33 +64,77 @@ def fiscal_year_bounds(invoices: DataFrame, start_month: int = 4) -> DataFrame:
 
 def constraint_violations(known_brokers: Sequence[str], purchase_invoices: DataFrame,
                           purchase_receipts: DataFrame, item_groups: DataFrame,
-                          sales_invoices: DataFrame) -> DataFrame:
+                          sales_invoices: DataFrame, purchase_orders: DataFrame | None = None) -> DataFrame:
     """Audit of declared constraints, one row per violation: broker names listed
     twice in the broker master, broker links that name no broker, negative grace days.
 
-    ``known_brokers`` is the broker master's list of names, held as a local table;
-    Spark broadcasts it when it is under the broadcast threshold."""
+    ``known_brokers`` is the broker master's list of names. It is part of the filter on the
+    documents, so they are neither joined nor shuffled."""
     spark = purchase_invoices.sparkSession
     brokers = spark.createDataFrame([(b,) for b in known_brokers], "broker string")
     dup = brokers.groupBy("broker").count().filter(F.col("count") > 1).select(
         F.lit("duplicate_broker").alias("kind"), F.lit("broker").alias("table_name"),
         F.col("broker").alias("name"), F.col("count").cast("string").alias("value"))
-    # A local table has exact size statistics: Spark broadcasts it when it is under the
-    # broadcast threshold, else it shuffles both sides.
-    known = brokers.distinct()
+    broker = F.col("custom_purchase_partner")
 
     def unknown(df: DataFrame, table: str) -> DataFrame:
-        links = df.filter(F.col("custom_purchase_partner").isNotNull()).select("name", "custom_purchase_partner")
-        bad = links.join(known, links["custom_purchase_partner"] == known["broker"], "left_anti")
-        return bad.select(F.lit("unknown_broker").alias("kind"), F.lit(table).alias("table_name"), "name",
-                          F.col("custom_purchase_partner").alias("value"))
+        return df.filter(broker.isNotNull() & ~broker.isin(*known_brokers)).select(
+            F.lit("unknown_broker").alias("kind"), F.lit(table).alias("table_name"), "name", broker.alias("value"))
 
     def negative(df: DataFrame, table: str) -> DataFrame:
         return df.filter(F.col("custom_grace_days") < 0).select(
             F.lit("negative_grace").alias("kind"), F.lit(table).alias("table_name"), "name",
             F.col("custom_grace_days").cast("string").alias("value"))
 
-    return (dup.unionByName(unknown(purchase_invoices, "purchase_invoice"))
-            .unionByName(unknown(purchase_receipts, "purchase_receipt"))
-            .unionByName(negative(item_groups, "item_group"))
-            .unionByName(negative(sales_invoices, "sales_invoice")))
+    found = (dup.unionByName(unknown(purchase_invoices, "purchase_invoice"))
+             .unionByName(unknown(purchase_receipts, "purchase_receipt"))
+             .unionByName(negative(item_groups, "item_group"))
+             .unionByName(negative(sales_invoices, "sales_invoice")))
+    return found if purchase_orders is None else found.unionByName(unknown(purchase_orders, "purchase_order"))
+
+
+def broker_documents(orders: DataFrame, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Submitted purchase orders, receipts and invoices with broker, date and worth: an order's
+    net total, else the sum of the lines' amounts."""
+    zero = F.lit(0).cast("decimal(28,2)")
+    lines = F.aggregate(F.coalesce("items", F.array()), zero,
+                        lambda sum_, line: (sum_ + zero_if_null(line["amount"])).cast("decimal(28,2)"))
+
+    def documents(table: DataFrame, kind: str, date: str, worth: Column) -> DataFrame:
+        return table.filter(F.col("docstatus") == 1).select(
+            F.lit(kind).alias("kind"), "name", F.col("custom_purchase_partner").alias("partner"),
+            F.col(date).alias("date"), worth.cast("decimal(28,2)").alias("worth"))
+
+    return (documents(orders, "order", "transaction_date", zero_if_null("net_total"))
+            .unionByName(documents(receipts, "receipt", "posting_date", lines))
+            .unionByName(documents(invoices, "invoice", "posting_date", lines)))
+
+
+def unlisted_broker_documents(documents: DataFrame, partners: DataFrame) -> DataFrame:
+    """The documents whose broker code is not a name in the broker master."""
+    listed = partners.select(F.col("name").alias("partner"))
+    return documents.filter(F.col("partner").isNotNull()).join(listed, "partner", "left_anti").select(
+        "kind", "name", "partner", "date", "worth")
+
+
+def broker_year_summary(documents: DataFrame, partners: DataFrame, years: DataFrame) -> DataFrame:
+    """Number and worth of ``broker_documents`` per broker and fiscal year.
+
+    Fiscal years come from a table and may have any length. A document in several of them
+    counts in each; one in none has a null year. ``known`` tells whether the master lists the
+    broker. Documents are summed per broker and day before they meet the years' days.
+    """
+    kinds = {"order": ("orders", "ordered"), "receipt": ("receipts", "received"), "invoice": ("invoices", "invoiced")}
+    sums = []
+    for kind, (count, worth) in kinds.items():
+        sums += [F.count_if(F.col("kind") == kind).alias(count),
+                 F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("worth"))), F.lit(0)).alias(worth)]
+    daily = documents.groupBy("partner", "date").agg(*sums)
+    days = years.filter(F.col("year_start_date") <= F.col("year_end_date")).select(
+        F.col("name").alias("fiscal_year"), F.explode(F.sequence("year_start_date", "year_end_date")).alias("date")).distinct()
+    yearly = daily.join(days, "date", "left").groupBy("partner", "fiscal_year").agg(
+        *[F.sum(name).cast(dtype).alias(name) for pair in kinds.values() for name, dtype in zip(pair, ("long", "decimal(18,2)"))])
+    listed = partners.select(F.col("name").alias("partner"), F.lit(True).alias("_listed")).distinct()
+    known = F.when(F.col("partner").isNotNull(), F.col("_listed").isNotNull())
+    return yearly.join(listed, "partner", "left").select(
+        "partner", "fiscal_year", known.alias("known"), *[c for pair in kinds.values() for c in pair])

@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.rules import as_date, flag, positive_or
+from ..functions.rules import as_date, flag, money, positive_or, zero_if_null
+from .numbering import running_totals
 
 
 def overdue_invoices(invoices: DataFrame, as_of) -> DataFrame:
@@ -264,3 +265,27 @@ def receivables_aging(invoices: DataFrame, as_of) -> DataFrame:
     return open_ones.groupBy("company", "customer").agg(*[
         F.coalesce(F.sum(F.when(part, F.col("outstanding_amount"))), F.lit(0)).cast("decimal(18,2)").alias(name)
         for name, part in spans.items()])
+
+
+def customer_statement(gl: DataFrame, from_date, to_date) -> DataFrame:
+    """Statement of account of every company and customer with an entry up to ``to_date``.
+
+    Line 1 is the balance brought forward; each entry of the period follows by date, creation
+    and name, with the balance after it. Earlier entries are summed, not listed.
+    """
+    start, owed = as_date(from_date), zero_if_null("debit") - zero_if_null("credit")
+    entries = gl.filter((F.col("is_cancelled") == F.lit(False)) & (F.col("party_type") == "Customer")
+                        & (F.col("party") != "") & (F.col("posting_date") <= as_date(to_date)))
+    entries = entries.withColumnRenamed("party", "customer")
+    opening = entries.groupBy("company", "customer").agg(
+        money(F.coalesce(F.sum(F.when(F.col("posting_date") < start, owed)), F.lit(0))).alias("_owed")).withColumn(
+        "row_kind", F.lit("opening"))
+    lines = entries.filter(F.col("posting_date") >= start).select(
+        "company", "customer", "posting_date", "creation", "name", "voucher_type", "voucher_no",
+        zero_if_null("debit").alias("debit"), zero_if_null("credit").alias("credit"), money(owed).alias("_owed"), F.lit("entry").alias("row_kind"))
+    # The opening line has no date, so it comes first.
+    order = [F.col(c).asc_nulls_first() for c in ("posting_date", "creation", "name")]
+    numbered = running_totals(lines.unionByName(opening, allowMissingColumns=True), ["company", "customer"], order, "_owed")
+    return numbered.select("company", "customer", F.col("line_no").cast("int").alias("line_no"), "row_kind",
+                           "posting_date", "voucher_type", "voucher_no", "debit", "credit",
+                           money("balance").alias("balance"))

@@ -45,11 +45,13 @@ def _times(match_count: Column, draft_count: Column) -> Column:
 
 
 def unbilled_delivery_lines(deliveries: DataFrame, invoices: DataFrame, items: DataFrame,
-                            from_date, to_date, cost_centers: Sequence[str] | None = None) -> DataFrame:
+                            from_date, to_date, cost_centers: Sequence[str] | None = None,
+                            header: Sequence[str] = ()) -> DataFrame:
     """Submitted delivery lines of the period with ``qty > 0`` not billed, with the
-    number of times they count (``weight``) and their ``value``."""
+    number of times they count (``weight``) and their ``value``. ``header`` names columns
+    of the delivery note to keep."""
     cand = document_lines(
-        deliveries.filter((F.col("docstatus") == 1) & in_period("posting_date", from_date, to_date)),
+        deliveries.filter((F.col("docstatus") == 1) & in_period("posting_date", from_date, to_date)), *header,
     ).filter(F.col("qty") > 0)
     inv_lines = document_lines(invoices, "docstatus").filter(F.col("dn_detail").isNotNull())
     matches = inv_lines.groupBy("dn_detail").agg(
@@ -62,17 +64,18 @@ def unbilled_delivery_lines(deliveries: DataFrame, invoices: DataFrame, items: D
     weight = (_times(F.col("_matches"), F.col("_drafts")) * F.col("entries")).cast("long")
     return out.select(
         F.col("line").alias("delivery_line"), F.col("parent").alias("delivery_note"), "item_code",
-        "amount", weight.alias("weight"),
+        "amount", weight.alias("weight"), *header,
     ).filter(F.col("weight") > 0).withColumn("value", money(F.col("amount") * F.col("weight")))
 
 
 def unbilled_receipt_lines(receipts: DataFrame, invoices: DataFrame, items: DataFrame,
-                           from_date, to_date, cost_centers: Sequence[str] | None = None) -> DataFrame:
+                           from_date, to_date, cost_centers: Sequence[str] | None = None,
+                           header: Sequence[str] = ()) -> DataFrame:
     """Submitted receipt lines of the period with ``qty > 0`` not billed, matched on
     receipt and item code: one invoice line matches every line of that item on the
-    receipt."""
+    receipt. ``header`` names columns of the receipt to keep."""
     cand = document_lines(
-        receipts.filter((F.col("docstatus") == 1) & in_period("posting_date", from_date, to_date)),
+        receipts.filter((F.col("docstatus") == 1) & in_period("posting_date", from_date, to_date)), *header,
     ).filter(F.col("qty") > 0)
     inv_lines = document_lines(invoices, "docstatus").filter(
         F.col("purchase_receipt").isNotNull() & F.col("item_code").isNotNull())
@@ -86,7 +89,7 @@ def unbilled_receipt_lines(receipts: DataFrame, invoices: DataFrame, items: Data
     weight = (_times(F.col("_matches"), F.col("_drafts")) * F.col("entries")).cast("long")
     return out.select(
         F.col("line").alias("receipt_line"), F.col("parent").alias("purchase_receipt"), "item_code",
-        "amount", weight.alias("weight"),
+        "amount", weight.alias("weight"), *header,
     ).filter(F.col("weight") > 0).withColumn("value", money(F.col("amount") * F.col("weight")))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.rules import as_date, money
+from ..functions.rules import as_date, in_period, money
 from ..operators.accounts import account_balances, account_classes
 from ..operators.stock import item_stock_balances, stock_closing_total, stock_opening_total
 from ..operators.unbilled import (
@@ -198,57 +198,46 @@ def monthly_pnl_series(t: Books, income_root: str, expense_root: str,
     (first days of months; by default the span of the ledger's posting dates), in one
     pass instead of one statement per month.
 
-    Ledger and unbilled figures group by the month of their date. Opening and
-    closing stock are a constant (opening vouchers) plus a running sum of monthly
-    movements over the month spine, which is one row per month."""
-    spark = t.spark
+    Ledger and unbilled figures are summed by the month of their date before they are
+    put together. Opening and closing stock are a constant (opening vouchers) plus a
+    running sum of monthly movements over the month spine, which is one row per month.
+    Without given months, one small job reads the span, so that the scans can skip all
+    other dates; an empty ledger gives no months."""
     gl = t.gl_entry
     if first_month is None or last_month is None:
-        bounds = gl.agg(F.trunc(F.min("posting_date"), "month").alias("a"),
-                        F.trunc(F.max("posting_date"), "month").alias("b"))
-        if first_month is not None:
-            bounds = bounds.withColumn("a", F.trunc(as_date(first_month), "month"))
-        if last_month is not None:
-            bounds = bounds.withColumn("b", F.trunc(as_date(last_month), "month"))
-    else:
-        bounds = spark.range(1).select(F.trunc(as_date(first_month), "month").alias("a"),
-                                       F.trunc(as_date(last_month), "month").alias("b"))
-    spine = bounds.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    spine = spine.withColumn("month_end", F.last_day("month"))
+        low, high = gl.agg(F.min("posting_date"), F.max("posting_date")).first()
+        no_date = F.lit(None).cast("date")
+        first_month = first_month or low or no_date
+        last_month = last_month or high or no_date
+    start, end = F.trunc(as_date(first_month), "month"), F.last_day(as_date(last_month))
+    spine = t.spark.range(1).select(F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
 
     month = F.trunc("posting_date", "month")
-    # Ledger: totals per (month, account), classed through the chart (broadcast by
-    # Spark when it is measured under the broadcast threshold).
     classes = account_classes(t.ledger_account, income_root, expense_root)
-    live = gl.filter(F.col("is_cancelled") == F.lit(False))
+    live = gl.filter((F.col("is_cancelled") == F.lit(False)) & in_period("posting_date", start, end))
     per_acc = live.groupBy(month.alias("month"), "account").agg(
         F.sum(F.coalesce("debit", F.lit(0))).alias("d"), F.sum(F.coalesce("credit", F.lit(0))).alias("c"))
-    per_acc = per_acc.join(classes, "account")
-    ledger_fig = per_acc.select(
-        "month",
-        F.when(F.col("class") == "income", F.lit("total_income")).otherwise(F.lit("total_expense")).alias("figure"),
-        money(F.when(F.col("class") == "income", F.col("c") - F.col("d"))
-              .otherwise(F.col("d") - F.col("c"))).alias("v"))
-
-    # Unbilled goods: candidate lines of all dates, grouped by the month of their document.
-    dn = t.delivery_note.withColumn("_m", month)
-    dl = unbilled_delivery_lines(dn, t.sales_invoice, t.item_master, None, None)
-    dn_month = dn.select(F.col("name").alias("delivery_note"), F.col("_m").alias("month"))
-    del_fig = dl.join(dn_month, "delivery_note").select(
-        "month", F.lit("unbilled_deliveries").alias("figure"), F.col("value").alias("v"))
-    pr = t.purchase_receipt.withColumn("_m", month)
-    rl = unbilled_receipt_lines(pr, t.purchase_invoice, t.item_master, None, None)
-    pr_month = pr.select(F.col("name").alias("purchase_receipt"), F.col("_m").alias("month"))
-    rec_fig = rl.join(pr_month, "purchase_receipt").select(
-        "month", F.lit("unbilled_receipts").alias("figure"), F.col("value").alias("v"))
+    is_income = F.col("class") == "income"
+    ledger_fig = per_acc.join(classes, "account").groupBy(
+        "month", F.when(is_income, F.lit("total_income")).otherwise(F.lit("total_expense")).alias("figure")).agg(
+        F.sum(F.when(is_income, F.col("c") - F.col("d")).otherwise(F.col("d") - F.col("c"))).alias("v"))
+
+    def per_month(lines: DataFrame, figure: str) -> DataFrame:
+        return lines.groupBy(month.alias("month")).agg(F.sum("value").alias("v")).select(
+            "month", F.lit(figure).alias("figure"), "v")
+
+    del_fig = per_month(unbilled_delivery_lines(t.delivery_note, t.sales_invoice, t.item_master, start, end,
+                                                header=["posting_date"]), "unbilled_deliveries")
+    rec_fig = per_month(unbilled_receipt_lines(t.purchase_receipt, t.purchase_invoice, t.item_master, start, end,
+                                               header=["posting_date"]), "unbilled_receipts")
 
     # Stock. Opening for month M: every opening voucher (cancelled too) plus uncancelled
     # non-opening entries dated before M, times max(entries, 1).
     # Closing for month M: over items in the master, uncancelled opening vouchers plus
     # uncancelled non-opening entries dated up to the end of M, times max(entries, 1).
-    sle = t.stock_ledger_entry
     entries = default_entries(t.item_master)
     is_open = F.col("voucher_no").ilike("%opening%")
+    sle = t.stock_ledger_entry.filter(is_open | (F.col("posting_date") <= end))
     live_sle = F.col("is_cancelled") == F.lit(False)
     val = F.coalesce("stock_value_difference", F.lit(0))
     per_item = sle.groupBy("item_code", F.when(is_open, F.lit(None)).otherwise(month).alias("month")).agg(
@@ -280,8 +269,6 @@ def monthly_pnl_series(t: Books, income_root: str, expense_root: str,
         F.struct(F.lit("opening_stock").alias("figure"), F.col("opening_stock").alias("v")),
         F.struct(F.lit("closing_stock").alias("figure"), F.col("closing_stock").alias("v")))))
 
+    # Every month of the spine has its stock figures, so none is missing.
     figures = ledger_fig.unionByName(del_fig).unionByName(rec_fig).unionByName(stock_fig)
-    # The spine is one row per calendar month of the span: bounded, safe to broadcast.
-    figures = figures.join(F.broadcast(spine.select("month")), "month", "right")
-    figures = figures.withColumn("figure", F.coalesce("figure", F.lit("none")))
     return _summary_from_figures(figures, ["month"])

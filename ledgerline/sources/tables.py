@@ -112,6 +112,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("name", S), ("customer_name", S), ("customer_group", S), ("territory", S),
         ("credit_limit", MONEY), ("disabled", B), ("credit_limits", T.ArrayType(CREDIT_LIMIT)),
     ),
+    "purchase_order": _struct(
+        ("name", S), ("supplier", S), ("company", S), ("docstatus", I), ("transaction_date", D),
+        ("schedule_date", D), ("creation", TS), ("net_total", MONEY), ("grand_total", MONEY),
+        ("custom_purchase_partner", S),
+    ),
+    "purchase_partner": _struct(("name", S), ("purchase_partner_name", S), ("creation", TS)),
+    "fiscal_year": _struct(("name", S), ("year_start_date", D), ("year_end_date", D)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
