@@ -3,21 +3,21 @@
 Rows are numbered over the whole book with ``number_rows`` (range partitions on the
 book's unique sort key plus offsets per partition), so no step needs a window over
 the whole book in one task, whatever share of the rows one day or voucher holds.
-The journal book finds each posting's successor with a join on ``position + 1``,
-which spreads evenly because positions are unique. Inputs that are read more than
-once are written once to the shared folder (``materialize``).
+The journal book looks at each posting's successor within its range partition, and
+from a partition's last row at where the next one begins. Inputs that are read more
+than once are written once to the shared folder (``materialize``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import item_particular, ledger_particular, non_opening, time_of_day_text, usable_remark
 from ..session import materialize
 from ..sources.lines import document_lines
 from .ledger import live_ledger
-from .numbering import number_rows
+from .numbering import number_rows, with_next, written_in_order
 
 JOURNAL_TYPES = ("Journal Entry", "Payment Entry")
 INVOICE_BOOK_COLUMNS = ("row_kind", "voucher_date", "voucher_no", "particular", "qty", "uom", "rate",
@@ -74,7 +74,7 @@ def invoice_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vo
         "*", F.col("posting_date").alias("_hdate"), time_of_day_text().alias("_htime"))
     items = lines.select(*_item_cells(), "_hdate", "_htime", F.lit(2).alias("_section"),
                          F.col("idx").alias("_idx"), F.col("line").alias("_sub"))
-    rows = materialize(ledger.unionByName(items), "invoice-book-rows")
+    rows = ledger.unionByName(items)
     order = [F.col("_hdate").asc_nulls_first(), F.col("_htime").asc_nulls_first(),
              F.col("voucher_no").asc_nulls_first(), F.col("_section"), F.col("_idx").asc_nulls_first(),
              F.col("_sub").asc_nulls_first()]
@@ -120,7 +120,7 @@ def inline_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vou
     lines = lines.join(keys, lines["parent"] == keys["_v"])
     items = lines.select(*_item_cells(), "_udate", "_utime", F.lit(1).alias("_section"),
                          F.col("idx").alias("_idx"), F.col("line").alias("_sub"))
-    rows = materialize(ledger.unionByName(items), "inline-book-rows")
+    rows = ledger.unionByName(items)
     order = [F.col("_udate").asc_nulls_first(), F.col("_utime").asc_nulls_first(),
              F.col("voucher_no").asc_nulls_first(), F.col("_section"), F.col("_idx").asc_nulls_first(),
              F.col("_sub").asc_nulls_first()]
@@ -195,18 +195,15 @@ def journal_remarks(gl: DataFrame, journals: DataFrame, from_date, to_date) -> D
 
 
 def journal_lines(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
-    """Journal postings in book order (date ascending, voucher number descending,
-    posting name ascending) with their ``position`` and whether a remark row follows
-    them (``remark_follows``): this and the next posting have usable remarks that
-    differ, case-sensitively. The last posting never has one."""
-    rows = materialize(journal_remarks(gl, journals, from_date, to_date), "journal-rows")
-    pos = number_rows(rows, [F.col("posting_date"), F.col("voucher_no").desc(), F.col("name")], "position")
-    nxt = pos.select((F.col("position") - 1).alias("_p"), F.col("user_remark").alias("_next"),
-                     F.col("usable").alias("_next_usable"))
-    out = pos.join(nxt, pos["position"] == nxt["_p"], "left")
-    follows = F.coalesce(F.col("usable") & F.col("_next_usable") & (F.col("user_remark") != F.col("_next")),
-                         F.lit(False))
-    return out.withColumn("remark_follows", follows).drop("_p", "_next", "_next_usable")
+    """Journal postings ``written_in_order`` of the book (date ascending, voucher number
+    descending, posting name ascending) and whether a remark row follows them
+    (``remark_follows``): this and the next posting have usable remarks that differ,
+    case-sensitively. The last posting never has one."""
+    order = [F.col("posting_date"), F.col("voucher_no").desc(), F.col("name")]
+    rows = written_in_order(journal_remarks(gl, journals, from_date, to_date), order)
+    follows = F.col("usable") & F.col("_next.usable") & (F.col("user_remark") != F.col("_next.user_remark"))
+    return with_next(rows, ["user_remark", "usable"]).withColumn(
+        "remark_follows", F.coalesce(follows, F.lit(False))).drop("_next")
 
 
 def journal_remark_rows(gl: DataFrame, journals: DataFrame, from_date, to_date) -> DataFrame:
@@ -221,44 +218,44 @@ def journal_day_book(gl: DataFrame, journals: DataFrame, from_date, to_date, row
     """Journal and payment day book: postings with remark rows, voucher cells only on
     the first row of each voucher number in the book, pages breaking before every
     30th line, and a closing total on the page of the last line."""
+    # A posting takes one line, or two with its remark. Lines are counted within each range
+    # partition, and one row per partition says how many came before.
+    taken = F.lit(1) + F.col("remark_follows").cast("int")
     lines = journal_lines(gl, journals, from_date, to_date)
+    lines = materialize(lines.withColumn(
+        "_upto", F.sum(taken).over(Window.partitionBy("_part").orderBy("_rowid"))), "journal-lines")
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy(F.col("_part").alias("_p")).agg(F.max("_upto").alias("_n")).select(
+        "_p", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    # Each voucher's first posting: a grouped minimum joined back on the unique row id (no
+    # per-voucher task, however many postings a voucher has).
+    firsts = lines.groupBy("voucher_no").agg(F.min("_rowid").alias("_first_id")).select("_first_id")
+    placed = lines.join(firsts, F.col("_rowid") == F.col("_first_id"), "left").join(
+        F.broadcast(offsets), F.col("_part") == F.col("_p"))
+    first = F.col("_first_id").isNotNull()
     null_date, null_text = F.lit(None).cast("date"), F.lit(None).cast("string")
     null_money = F.lit(None).cast("decimal(18,2)")
     ledger = F.struct(
-        F.lit(0).alias("_sub"), F.lit("ledger").alias("row_kind"), F.col("posting_date").alias("voucher_date"),
-        F.col("voucher_no").alias("voucher_no"), F.col("voucher_type").alias("voucher_type"),
-        ledger_particular().alias("particular"),
+        (F.col("_off") + F.col("_upto") - taken + 1).alias("line"), F.lit("ledger").alias("row_kind"),
+        F.when(first, F.col("posting_date")).alias("voucher_date"), F.when(first, F.col("voucher_no")).alias("voucher_no"),
+        F.when(first, F.col("voucher_type")).alias("voucher_type"), ledger_particular().alias("particular"),
         F.coalesce("debit", _money0()).alias("debit"), F.coalesce("credit", _money0()).alias("credit"),
     )
     remark = F.struct(
-        F.lit(1).alias("_sub"), F.lit("remark").alias("row_kind"), null_date.alias("voucher_date"),
+        (F.col("_off") + F.col("_upto")).alias("line"), F.lit("remark").alias("row_kind"), null_date.alias("voucher_date"),
         null_text.alias("voucher_no"), null_text.alias("voucher_type"), F.col("user_remark").alias("particular"),
         null_money.alias("debit"), null_money.alias("credit"),
     )
-    # One pass over the postings: each yields its ledger row and, when due, its remark row.
-    flat = lines.select("position", F.col("voucher_no").alias("_voucher"),
-                        F.inline(F.when(F.col("remark_follows"), F.array(ledger, remark)).otherwise(F.array(ledger))))
-    book = number_rows(flat, [F.col("position"), F.col("_sub")], "line_no")
-    is_ledger = F.col("row_kind") == "ledger"
-    # Each voucher's first ledger line: a grouped minimum joined back on the unique
-    # line number (no per-voucher task, however many lines a voucher has).
-    firsts = book.filter(is_ledger).groupBy("_voucher").agg(F.min("line_no").alias("_first_line")).select(
-        "_first_line", F.lit(True).alias("_is_first"))
-    flagged = book.join(firsts, book["line_no"] == firsts["_first_line"], "left")
-    first = F.coalesce(F.col("_is_first"), F.lit(False))
 
     def page(c):
         return (F.floor(c / rows_per_page) + 1).cast("int")
 
-    body = flagged.select(
-        F.col("line_no").cast("int").alias("line_no"), page(F.col("line_no")).alias("page_no"), "row_kind",
-        F.when(first, F.col("voucher_date")).alias("voucher_date"), F.when(first, F.col("voucher_no")).alias("voucher_no"),
-        F.when(first, F.col("voucher_type")).alias("voucher_type"), "particular", "debit", "credit",
-    )
-    total = book.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(is_ledger, F.col("debit"))).alias("_d"), F.sum(F.when(is_ledger, F.col("credit"))).alias("_c"),
-    ).filter(F.col("_n") > 0).select(
+    cells = ["row_kind", "voucher_date", "voucher_no", "voucher_type", "particular", "debit", "credit"]
+    # One pass over the postings: each yields its ledger row and, when due, its remark row.
+    body = placed.select(F.inline(F.when(F.col("remark_follows"), F.array(ledger, remark)).otherwise(F.array(ledger))))
+    body = body.select(F.col("line").cast("int").alias("line_no"), page(F.col("line")).alias("page_no"), *cells)
+    total = lines.agg(F.sum(taken).alias("_n"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c")).filter(
+        F.col("_n") > 0).select(
         (F.col("_n") + 1).cast("int").alias("line_no"), page(F.col("_n")).alias("page_no"),
         F.lit("total").alias("row_kind"), null_date.alias("voucher_date"), null_text.alias("voucher_no"),
         null_text.alias("voucher_type"), null_text.alias("particular"),

@@ -19,26 +19,43 @@ from ..session import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the lower 33 bits
 
 
+def written_in_order(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` written once in ``order``, which must be total. ``_rowid`` grows over the whole
+    table; ``_part`` is the row's range partition."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = materialize(ranged.withColumn("_rowid", F.monotonically_increasing_id()), "numbered")
+    return tagged.withColumn("_part", F.shiftright(F.col("_rowid"), _ROW_BITS))
+
+
+def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``_next``: the given columns of the following row of a table ``written_in_order``,
+    null at its end. A partition's last row looks at where the next partition begins."""
+    here = F.struct(*columns)
+    begins = rows.groupBy("_part").agg(F.min_by(here, "_rowid").alias("_begin"))
+    # One row per range partition.
+    begins = begins.select(F.col("_part").alias("_p"), F.lead("_begin").over(Window.orderBy("_part")).alias("_begin"))
+    ahead = F.lead(here).over(Window.partitionBy("_part").orderBy("_rowid"))
+    out = rows.withColumn("_next", ahead).join(F.broadcast(begins), F.col("_part") == F.col("_p"), "left")
+    return out.withColumn("_next", F.coalesce("_next", "_begin")).drop("_p", "_begin")
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order`` over the whole input.
 
     ``order`` must be a total order (end it with a unique key) for the numbers to be
     deterministic. The result is read from a written table; numbers are gap-free.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = materialize(ranged.withColumn("_rowid", F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright(F.col("_rowid"), _ROW_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = written_in_order(df, order, partitions).withColumnRenamed("_part", "_p")
+    counts = tagged.groupBy(F.col("_p").alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: a small, bounded table, safe to broadcast.
     offsets = counts.select(
         "_part",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
     within = F.col("_rowid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    out = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_rowid", "_part", "_off")
+    out = tagged.join(F.broadcast(offsets), F.col("_p") == F.col("_part"))
+    return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_rowid", "_p", "_part", "_off")
 
 
 def running_totals(df: DataFrame, group: list[str], order: list[Column], amount: str, number: str = "line_no",
