@@ -7,122 +7,98 @@ places, or the profile's length if the profile lacks it. The least total distanc
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from operator import add
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE = 400
-LONGEST_GRAM = 3
-REMEMBERED_WORDS, REMEMBERED_GRAMS = 300_000, 200_000
-#: Bounds of a worker's memory while it counts: distinct words turned into n-grams together,
-#: and distinct n-grams held before they are passed on.
-WORDS_AT_ONCE, GRAMS_HELD = 20_000, 2_000_000
 UNKNOWN = "und"
-#: Letters, and the few signs that count as numbers but not as digits.
-WORDS = re.compile(r"[^\W\d_]+")
+#: Characters counted in one go, and distinct n-grams held before a task passes them on. They
+#: bound a worker's memory; the counts don't depend on them.
+CHUNK_CHARS, GRAMS_HELD = 1 << 19, 2_000_000
+#: An n-gram is one number of three 21-bit fields. No letter has this code, which marks a pair.
+CODE_BITS, PAIR = 21, (1 << 21) - 1
 
+Counts = tuple[np.ndarray, np.ndarray]
 
-class Grams:
-    """N-grams of words, with a mark for a word's start and end; one per worker.
 
-    N-grams are numbered as they are met, so that those of a text are counted by number; to the
-    outside they are known by their hashes.
-    """
+@cache
+def letters() -> np.ndarray:
+    """By code point: the code point itself if it is a letter, else 0."""
+    return np.array([c if chr(c).isalpha() else 0 for c in range(0x110000)], np.int64)
+
 
-    def __init__(self) -> None:
-        self.restart()
-
-    def restart(self) -> None:
-        self.numbers: defaultdict[str, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__  # a new n-gram gets the next number
-        self.hashes = np.empty(0, np.int64)
-        self.known: dict[str, np.ndarray] = {}
-
-    def of_word(self, word: str) -> np.ndarray:
-        if not word.isalpha():
-            word = "".join(filter(str.isalpha, word))
-        if not word:
-            return np.empty(0, np.int32)
-        marked = f"_{word}_"
-        grams, longer = list(word), marked
-        for n in range(1, LONGEST_GRAM):
-            longer = list(map(add, longer, marked[n:]))
-            grams += longer
-        return np.fromiter(map(self.numbers.__getitem__, grams), np.int32, len(grams))
-
-    def counted(self, words: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the n-grams of counted words, each once, and how often they occur."""
-        if len(self.known) > REMEMBERED_WORDS or len(self.numbers) > REMEMBERED_GRAMS:
-            self.restart()
-        known = self.known
-        for w in words:
-            if w not in known:
-                known[w] = self.of_word(w)
-        if len(self.hashes) < len(self.numbers):
-            new = list(self.numbers)[len(self.hashes) :]
-            self.hashes = np.concatenate((self.hashes, np.array([xxhash.xxh64_intdigest(g.encode("utf-8")) >> 1 for g in new], np.int64)))
-        parts = list(map(known.__getitem__, words))
-        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.fromiter(map(len, parts), np.int64, len(parts)))
-        counts = np.bincount(np.concatenate(parts), times, len(self.numbers)) if parts else np.empty(0)
-        there = np.flatnonzero(counts)
-        return self.hashes[there], counts[there].astype(np.int64)
-
-
-def summed(grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def summed(grams: np.ndarray, times: np.ndarray) -> Counts:
     """Each n-gram once, in order, with the sum of its times."""
     order = np.argsort(grams)
     grams, times = grams[order], times[order]
-    starts = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-    return grams[starts], np.add.reduceat(times, starts)
+    starts = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[starts], np.add.reduceat(times, starts) if len(starts) else times
 
 
-def added(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return summed(np.concatenate((a[0], b[0])), np.concatenate((a[1], b[1])))
+def added(parts: list[Counts]) -> Counts:
+    return parts[0] if len(parts) == 1 else summed(*map(np.concatenate, zip(*parts, strict=True)))
 
 
-def words_of(text: str) -> Counter[str]:
-    return Counter(WORDS.findall(text.lower()))
+def counted(text: str) -> Counts:
+    """The n-grams of one to three letters in a text, each once and in order, and their counts.
+
+    Whatever is no letter ends a word; a word's start and end count as a letter 0 in n-grams of
+    two and three.
+    """
+    text, parts = f" {text.lower()} ", []
+    for at in range(0, len(text) - 1, CHUNK_CHARS):
+        # One more character on either side: each letter is the middle of an n-gram of three.
+        here = letters()[np.frombuffer(text[max(0, at - 1) : at + CHUNK_CHARS + 1].encode("utf-32-le"), np.uint32)]
+        pairs = here[:-1] << CODE_BITS | here[1:]
+        middle = np.flatnonzero(here[1:-1])
+        triples = here[middle] << 2 * CODE_BITS | pairs[middle + 1]
+        own = pairs[1 if at else 0 :]
+        grams = np.concatenate((here[1:-1][middle], own[own > 0] | PAIR << 2 * CODE_BITS, triples))
+        grams.sort()
+        starts = np.flatnonzero(np.diff(grams, prepend=-1))
+        parts.append((grams[starts], np.diff(starts, append=len(grams))))
+    return added(parts)
 
 
 def profiles(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", size: int = PROFILE) -> dict[str, list[int]]:
     """The n-grams of each language's texts, most frequent first, over all rows with text and language.
 
     Counts are added up per task before they are shuffled. The result is bounded by the number
-    of languages times ``size``. Ties are put in the order of the n-grams' hashes.
+    of languages times ``size``. Ties are put in the order of the n-grams' numbers.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = Grams()
-        words: dict[str, Counter[str]] = {}
-        found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        texts: defaultdict[str, list[str]] = defaultdict(list)
+        waiting: defaultdict[str, int] = defaultdict(int)
+        found: dict[str, Counts] = {}
 
         def take(lang: str) -> None:
-            if counted := words.pop(lang):
-                new = grams.counted(counted)
-                found[lang] = added(found[lang], new) if lang in found else new
+            new = counted(" ".join(texts.pop(lang)))
+            found[lang] = added([found[lang], new]) if lang in found else new
+            waiting[lang] = 0
 
         def given() -> Iterator[pa.RecordBatch]:
-            for lang, (ids, times) in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(ids)), pa.array(ids), pa.array(times)], names=["lang", "gram", "n"])
+            for lang, (grams, times) in found.items():
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(times)], names=["lang", "gram", "n"])
             found.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words.setdefault(lang, Counter()).update(WORDS.findall(text.as_py().lower()))
-                if len(words[lang]) > WORDS_AT_ONCE:
+                texts[lang].append(text.as_py())
+                waiting[lang] += len(texts[lang][-1])
+                if waiting[lang] >= CHUNK_CHARS:
                     take(lang)
-            if sum(len(ids) for ids, _ in found.values()) > GRAMS_HELD:
+            if sum(len(grams) for grams, _ in found.values()) > GRAMS_HELD:
                 yield from given()
-        for lang in list(words):
+        for lang in list(texts):
             take(lang)
         yield from given()
 
@@ -139,7 +115,7 @@ class Languages:
     """Out-of-place distances of a text to every profile."""
 
     def __init__(self, profiles: dict[str, list[int]], size: int = PROFILE):
-        self.names, self.size, self.grams = sorted(profiles), size, Grams()
+        self.names, self.size = sorted(profiles), size
         self.ids = np.unique(np.concatenate([np.array(profiles[n], np.int64) for n in self.names])) if self.names else np.empty(0, np.int64)
         #: place of each n-gram in each profile; the last column stands for n-grams that no profile has
         self.places = np.full((len(self.names), len(self.ids) + 1), -1, np.int64)
@@ -147,12 +123,12 @@ class Languages:
             row[np.searchsorted(self.ids, profiles[name])] = np.arange(len(profiles[name]))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        grams, times = self.grams.counted(words_of(text or ""))
-        if not len(grams) or not self.names:
+        grams, times = counted(text or "")
+        if not len(grams) or not len(self.ids):
             return UNKNOWN, 0.0
-        best = np.lexsort((grams, -times))[: self.size]
-        at = np.searchsorted(self.ids, grams[best])
-        at[self.ids[np.minimum(at, len(self.ids) - 1)] != grams[best]] = len(self.ids)
+        best = grams[np.argsort(-times, kind="stable")[: self.size]]
+        at = np.searchsorted(self.ids, best)
+        at[self.ids[np.minimum(at, len(self.ids) - 1)] != best] = len(self.ids)
         places = self.places[:, at]
         apart = np.where(places < 0, self.size, np.abs(places - np.arange(len(best)))).sum(1)
         winner = int(np.argmin(apart))

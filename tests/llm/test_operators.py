@@ -8,6 +8,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -109,6 +110,21 @@ def test_every_close_pair_shares_a_chain_key():
             assert any(apart & m == 0 for m in keys)
 
 
+def test_letter_ngrams_are_all_counted(monkeypatch):
+    text = "Ein Haus, a2b ß 12\n\nL'été — дом x " * 3
+    expected = Counter()
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        marked = f"_{word}_"
+        expected.update(word)
+        for n in (2, 3):
+            expected.update(marked[i : i + n] for i in range(len(marked) - n + 1))
+    for chunk in (1, 2, 7, 1 << 19):
+        monkeypatch.setattr(language_id, "CHUNK_CHARS", chunk)
+        grams, times = language_id.counted(text)
+        assert len(set(grams.tolist())) == len(grams) and sorted(times.tolist()) == sorted(expected.values())
+    assert len(language_id.counted("")[0]) == len(language_id.counted("1 _ ²")[0]) == 0
+
+
 def test_languages_are_told_apart(spark, odd, empty):
     english, german = "the cat and the dog were in the house with that thing", "der hund und die katze waren nicht in dem haus mit einem"
     rows = [(i, f"{(english, german)[i % 2]} {i}", ("en", "de")[i % 2]) for i in range(20)]
