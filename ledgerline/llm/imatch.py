@@ -6,7 +6,7 @@ to some of 120 random subsets of the lexicon. They come in twelve sizes, from ev
 term to one in thousands, so that short and long texts both have subsets that see only a few
 of their terms and survive an edit.
 A text's fingerprint lists, for each subset, a hash of its distinct terms there. The hash adds
-up the terms' own 64-bit hashes, which gives the same as hashing them in sorted order would:
+up the terms' own hashes, which gives the same as hashing them in sorted order would:
 one number for one set of terms.
 """
 
@@ -30,6 +30,7 @@ LEAST_SHARE, MOST_SHARE = 1 / 2000, 1 / 5
 COUNTED_TERMS = 500_000
 TERMS = re.compile(r"[^\W_]+")
 EMPTY = b"----"
+HASH_BITS = 28
 
 
 def terms_of(text: str) -> set[str]:
@@ -71,17 +72,24 @@ class Fingerprints:
     def __init__(self, lexicon: np.ndarray):
         self.lexicon = lexicon
         draws = np.random.default_rng(20240229).integers(1, 1 << 63, SUBSETS, np.uint64) | np.uint64(1)
-        self.member = np.zeros((len(lexicon), SUBSETS), bool)
-        for k, factor in enumerate(draws):
-            mixed = (lexicon ^ (lexicon >> np.uint64(29))) * factor
-            self.member[:, k] = (mixed >> np.uint64(40)) < (1 << 24) >> (1 + k // ALIKE)
+        mixed = lexicon ^ (lexicon >> np.uint64(29))
+        members = [np.flatnonzero(((mixed * factor) >> np.uint64(40)) < (1 << 24) >> (1 + k // ALIKE)) for k, factor in enumerate(draws)]
+        terms = np.concatenate(members)
+        #: the subsets of each term, term after term, with the end of each term's share and its length
+        self.subsets = np.repeat(np.arange(SUBSETS), [len(m) for m in members])[np.argsort(terms, kind="stable")]
+        self.shares = np.bincount(terms, minlength=len(lexicon))
+        self.ends = np.cumsum(self.shares)
+        #: parts of the terms' hashes, small enough for sums of millions to be exact
+        self.hashes = (lexicon >> np.uint64(64 - HASH_BITS)).astype(float)
         self.known: dict[str, int] = {}
 
-    def place(self, term: str) -> int:
-        """The term's place in the lexicon, or -1."""
-        i = np.uint64(term_id(term))
-        at = int(np.searchsorted(self.lexicon, i))
-        return at if at < len(self.lexicon) and self.lexicon[at] == i else -1
+    def places(self, terms: list[str]) -> list[int]:
+        """The terms' places in the lexicon, or -1."""
+        if not len(self.lexicon):
+            return [-1] * len(terms)
+        ids = np.fromiter(map(term_id, terms), np.uint64, len(terms))
+        at = np.minimum(np.searchsorted(self.lexicon, ids), len(self.lexicon) - 1)
+        return np.where(self.lexicon[at] == ids, at, -1).tolist()
 
     def of(self, text: str) -> str:
         """120 hashes of four hex digits; four dashes for a subset with none of the text's terms.
@@ -94,16 +102,18 @@ class Fingerprints:
         if len(known) + len(new) > COUNTED_TERMS:
             known.clear()
             new = list(terms)
-        for t in new:
-            known[t] = self.place(t)
+        if new:
+            known.update(zip(new, self.places(new), strict=True))
         places = np.fromiter(map(known.__getitem__, terms), np.int64, len(terms))
         places = places[places >= 0]
         if not len(places):
             return f"{xxhash.xxh64_intdigest(' '.join(sorted(terms)) or text) & 0xFFFF:04x}" * SUBSETS
-        member = self.member[places]
-        sums = (self.lexicon[places, None] * member).sum(0)
-        hashes = np.frombuffer((sums >> np.uint64(48)).astype(">u2").tobytes().hex().encode(), "S4")
-        return np.where(member.any(0), hashes, EMPTY).tobytes().decode()
+        shares = self.shares[places]
+        upto = np.cumsum(shares)
+        subsets = self.subsets[np.repeat(self.ends[places] - upto, shares) + np.arange(upto[-1])]
+        sums = np.bincount(subsets, np.repeat(self.hashes[places], shares), SUBSETS).astype(np.int64)
+        hashes = np.frombuffer((sums >> HASH_BITS - 16).astype(">u2").tobytes().hex().encode(), "S4")
+        return np.where(np.bincount(subsets, minlength=SUBSETS) > 0, hashes, EMPTY).tobytes().decode()
 
 
 def likeness(a: str, b: str) -> float:
