@@ -152,6 +152,20 @@ def test_leaks_are_found_verbatim_and_reworded(spark, odd, empty):
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_a_fifth_of_their_rarer_words_changed(spark):
+    draw = random.Random(4)
+    common, rare = [f"c{i}" for i in range(40)], [f"r{i}" for i in range(2000)]
+    some = lambda n: [draw.choice(common if draw.random() < 0.6 else rare) for _ in range(n)]
+    items = [some(40) for _ in range(40)]
+    texts = []
+    for item in items:
+        changed = set([i for i, w in enumerate(item[:-6]) if w in rare][:8])
+        texts.append(" ".join([*some(60), *("new" if i in changed else w for i, w in enumerate(item)), *some(60)]))
+    benchmark = spark.createDataFrame([(i, f"{' '.join(t[:-6])}. {' '.join(t[-6:])}.") for i, t in enumerate(items)], "item_id int, text string")
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(i, i) for i in range(40)}
+
+
 def test_fingerprints_withstand_edits(spark, odd, empty):
     texts = [" ".join(f"w{(7 * i * j + j) % 400}" for j in range(1, 80)) for i in range(1, 60)]
     lexicon = imatch.lexicon(spark.createDataFrame([(t,) for t in texts], "text string"), 0.02, 0.9)
