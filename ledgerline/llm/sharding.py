@@ -79,7 +79,19 @@ def best_fit_decreasing(sizes: list[int], capacity: int, most: int | None = None
 
 
 def even_bins(sizes: list[int], shards: int) -> list[int]:
-    """Bins for ``shards`` shards of the least capacity with which best fit needs no more shards."""
+    """Bins for ``shards`` shards: sizes (sorted, largest first) above an even share get one each.
+
+    The others share the remaining shards, at the least capacity with which best fit needs no more.
+    """
+    alone, rest = 0, sum(sizes)
+    while alone < min(len(sizes), shards - 1) and sizes[alone] * (shards - alone) > rest:
+        rest -= sizes[alone]
+        alone += 1
+    return [*range(alone), *(alone + b for b in fitted_bins(sizes[alone:], shards - alone))]
+
+
+def fitted_bins(sizes: list[int], shards: int) -> list[int]:
+    """Bins of the least capacity with which best fit needs no more than ``shards``."""
     low = max(-(-sum(sizes) // shards), max(sizes, default=0))
     high = low + max(sizes, default=0)
     best = best_fit_decreasing(sizes, high, shards)

@@ -251,6 +251,17 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd, empty):
     assert sharding.shard_documents(odd, shards=8).count() == odd.count() and sharding.shard_documents(empty, shards=8).count() == 0
 
 
+@pytest.mark.parametrize("large", [[], [200_000], [200_000, 90_000], [10**6, 10**5, 80_000]])
+def test_shards_beside_large_groups_are_even(large):
+    sizes = [*large, *sorted((i % 97 + 1 for i in range(8000)), reverse=True)]
+    bytes_in = Counter()
+    for size, place in zip(sizes, sharding.even_bins(sizes, 8), strict=True):
+        bytes_in[place] += size
+    assert set(bytes_in) == set(range(8)) and set(large) <= set(bytes_in.values())
+    others = sorted(bytes_in.values())[: 8 - len(large)]
+    assert others[-1] - others[0] <= 0.01 * others[-1]
+
+
 def test_best_fit_takes_the_tightest_bin():
     draw = random.Random(1)
     sizes = sorted((draw.randint(1, 60) for _ in range(300)), reverse=True)
