@@ -16,6 +16,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose contents are no text of the page; the raw ones end only at their own closing tag.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 UNSEEN = RAW | frozenset("head noscript template svg math object select datalist".split())
+#: Elements that can stand in a head. Pages may leave out </head>: any other element, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
 
 class Block(NamedTuple):
@@ -50,6 +52,8 @@ def blocks(html: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if stack[-1].tag == "head" and text.strip():
+            stack.pop()
         if text and not stack[-1].unseen:
             parts.append(text)
             if any(e.tag == "a" for e in stack[-3:]):
@@ -65,6 +69,8 @@ def blocks(html: str) -> list[Block]:
         if found[2] is None:
             continue
         tag = found[2].lower()
+        if stack[-1].tag == "head" and not found[1] and tag not in IN_HEAD:
+            stack.pop()
         if tag not in INLINE:
             close_block()
         elif tag == "br":

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import decontamination, html_text, imatch, language_id, lattice_lm, packing, sharding, simhash, token_counts, warc
+from ledgerline.llm import decontamination, html_blocks, html_text, imatch, language_id, lattice_lm, packing, sharding, simhash, token_counts, warc
 from ledgerline.llm.neighbours import dealt_by_range
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -288,6 +288,12 @@ def test_main_text_of_pages_with_different_marks(spark):
     assert right > 0.95 * sum(map(len, held))
 
 
+@pytest.mark.parametrize("body", ["<body><p>One.</p>", "<p>One.", "One.", "<a href='/'>One.</a>", "<head><body>One.", "</head><body>One."])
+def test_pages_may_leave_out_the_end_of_their_head(body):
+    head = "<html><head>\n<meta charset=utf-8><title>t</title> <style>p {}</style><noscript><img src=x>unseen</noscript>\n"
+    assert [b.text for b in html_blocks.blocks(head + body)] == ["One."]
+
+
 def test_hash_of_payloads_is_sha1_in_base_32(spark):
     import base64
 
