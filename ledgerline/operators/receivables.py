@@ -244,13 +244,13 @@ def overdue_notice_items(invoices: DataFrame, customers: DataFrame, as_of) -> Da
     due date and name, with its own grace, deadline and whether ``as_of`` is past it."""
     named = overdue_invoices(invoices, as_of).filter(F.col("customer") != "")
     grace = positive_or("custom_grace_days", 0).cast("int")
-    place = Window.partitionBy("customer").orderBy("due_date", "invoice")
     rows = named.select("customer", F.col("name").alias("invoice"), "outstanding_amount", "due_date", grace.alias("grace_days"))
     rows = rows.withColumn("deadline", F.date_add("due_date", F.col("grace_days"))).withColumn(
-        "beyond_grace", as_date(as_of) > F.col("deadline")).withColumn("line_no", F.row_number().over(place))
+        "beyond_grace", as_date(as_of) > F.col("deadline"))
+    rows = running_totals(rows, ["customer"], [F.col("due_date"), F.col("invoice")], "outstanding_amount")
     names = customers.select(F.col("name").alias("customer"), "customer_name")
     return rows.join(names, "customer", "left").select(
-        "customer", "line_no", "customer_name", "invoice", "outstanding_amount", "due_date", "grace_days",
+        "customer", F.col("line_no").cast("int").alias("line_no"), "customer_name", "invoice", "outstanding_amount", "due_date", "grace_days",
         "deadline", "beyond_grace")
 
 

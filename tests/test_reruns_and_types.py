@@ -4,6 +4,7 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import receivables
@@ -89,6 +90,20 @@ def test_notice_items_and_aging_by_hand(spark):
     assert aged == {"C1": [6, 10, 0, 20, 0, 36, 20], "": [0, 0, 0, 0, 7, 7, 7]}
 
 
+def test_notice_items_of_one_customer_are_numbered_in_several_tasks(spark):
+    rows = [{"name": f"I{i:04}", "customer": "C1", "docstatus": 1, "due_date": f"2024-{i % 12 + 1:02}-01", "outstanding_amount": 1} for i in range(600)]
+    customers = F.broadcast(frame(spark, "customer_master", [{"name": "C1", "customer_name": "One"}]))
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        items = receivables.overdue_notice_items(frame(spark, "sales_invoice", rows), customers, "2025-01-01")
+        found = items.select("line_no", "due_date", "invoice", F.spark_partition_id().alias("task")).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    assert [r.line_no for r in found] == list(range(1, 601)) and len({r.task for r in found}) > 1
+    assert [r.invoice for r in found] == [r.invoice for r in sorted(found, key=lambda r: (r.due_date, r.invoice))]
+
+
 def test_notices_add_up_to_the_digest(spark):
     root = data_dir()
     items = jobs.overdue_notice_items(spark, root).groupBy("customer").count().withColumnRenamed("count", "n")
