@@ -24,7 +24,8 @@ from ledgerline.llm.byte_bpe import PIECES, UNITS, ByteBpe
 from ledgerline.llm.ranks import with_rank
 from ledgerline.session import materialize
 
-REMEMBERED_UNITS = 400_000
+#: Units that a worker remembers, and the longest of them: together they bound its memory.
+REMEMBERED_UNITS, REMEMBERED_CHARS = 400_000, 48
 #: Patterns with a repeat count after the first and second fit; more would get counts near 1.
 KEPT_PATTERNS = (4096, 1024)
 PLACES = "length int, first long, repeats long, sequence long, place long"
@@ -47,9 +48,12 @@ class TokenIds:
         if len(known) + len(new) > REMEMBERED_UNITS:
             known.clear()
             new = units
+        long = {}
         for u in new:
             if u not in known:
-                known[u] = np.array(self.encoding.encode_ordinary(u), "<u4").tobytes()
+                (known if len(u) <= REMEMBERED_CHARS else long)[u] = np.array(self.encoding.encode_ordinary(u), "<u4").tobytes()
+        if long:
+            return b"".join([long.get(u) or known[u] for u in units])
         return b"".join(map(known.__getitem__, units))
 
     @staticmethod

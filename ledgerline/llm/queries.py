@@ -6,17 +6,13 @@ production, and adds the columns that let its result be checked without the text
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, html_text, imatch, language_id, lattice_lm, packing, sharding, simhash, token_counts, warc
-from ledgerline.llm.neighbours import dealt_by_range
+from ledgerline.llm import decontamination, html_text, language_id, lattice_lm, packing, sharding, simhash, token_counts, tree_bpe, warc
 from ledgerline.session import work_path
 
 END_OF_TEXT = 2
@@ -57,36 +53,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(documents(spark, folder), vocabulary(), END_OF_TEXT, 1024)
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """I-Match fingerprints of every document and of an edited form of it.
-
-    The edited form has the second half replaced by the start of the next document, by falling
-    id. Its fingerprint's likeness to the original's shows how well fingerprints withstand
-    edits; the likeness to the next document's shows what unrelated texts have in common.
-    """
-    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sent = spark.sparkContext.broadcast(imatch.lexicon(docs))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints, before = imatch.Fingerprints(sent.value), None
-        names = [c.split(" ")[0] for c in columns.split(", ")]
-        for batch in batches:
-            out = []
-            for doc, text, at, guest in zip(*(batch.column(c) for c in ("doc_id", "text", "_range", "_guest")), strict=True):
-                here = (doc.as_py(), text.as_py(), at.as_py(), guest.as_py())
-                mark = prints.of(here[1])
-                if before is not None and before[0][2] == here[2] and not before[0][3]:
-                    (was, old, _, _), old_mark = before
-                    half = len(old) // 2
-                    edited = old[: len(old) - half] + here[1][:half]
-                    edited_mark = prints.of(edited)
-                    out.append((was, len(old), hashlib.sha256(edited.encode("utf-8")).hexdigest(), old_mark, edited_mark, imatch.likeness(old_mark, edited_mark), imatch.likeness(old_mark, mark)))
-                before = here, mark
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in out], schema=pa.schema([(names[0], batch.column(0).type), ("n_chars", pa.int64()), *((n, pa.string()) for n in names[2:5]), *((n, pa.float64()) for n in names[5:])]))
-
-    return dealt_by_range(docs, "doc_id").select("doc_id", "text", "_range", "_guest").mapInArrow(compare, columns)
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    found = tree_bpe.encode_texts(documents(spark, folder), vocabulary())
+    text = tree_bpe.decoded("ids", vocabulary())
+    return found.select("doc_id", F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

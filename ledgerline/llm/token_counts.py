@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.byte_bpe import PIECES, SPACE, UNITS, ByteBpe
 
 CHUNK_CHARS = 1 << 16
-#: Units and states that a worker remembers. Beyond it the memory is emptied and fills anew;
-#: counts don't depend on it.
-REMEMBERED_UNITS, REMEMBERED_STATES = 400_000, 150_000
+#: Units (of so many characters at most) and states that a worker remembers. Beyond it the
+#: memory is emptied and fills anew; counts don't depend on it.
+REMEMBERED_UNITS, REMEMBERED_CHARS, REMEMBERED_STATES = 400_000, 48, 150_000
 BOUNDARY = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 
@@ -52,10 +52,10 @@ class TokenTransducer:
                     self.token_at.append(None)
                 at = self.children[at][b]
             self.token_at[at] = i
-        self.fits: dict[tuple[int, int], bool] = {}
         self.restart()
 
     def restart(self) -> None:
+        self.fits: dict[tuple[int, int], bool] = {}
         start = ((0, -1, 0),)
         self.ids, self.states, self.steps = {start: 0}, [start], {}
 
@@ -153,10 +153,15 @@ class TokenCounter:
             known.clear()
         if len(self.transducer.states) > REMEMBERED_STATES:
             self.transducer.restart()
+        total = 0
         for u in units:
-            if u not in known:
-                known[u] = self.unit(u)
-        return sum(map(known.__getitem__, units))
+            count = known.get(u)
+            if count is None:
+                count = self.unit(u)
+                if len(u) <= REMEMBERED_CHARS:
+                    known[u] = count
+            total += count
+        return total
 
     def map_of(self, chunk: str) -> ChunkMap:
         cuts = [m.start() for m in BOUNDARY.finditer(chunk)]
