@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.byte_bpe import ByteBpe
 from ledgerline.llm.packing import TokenIds
 
 PART_CHARS = 1 << 14
@@ -25,21 +26,26 @@ PART_CHARS = 1 << 14
 WINDOW = 8
 
 
+def parts(bpe: ByteBpe, text: str, size: int) -> list[tuple[bool, str]]:
+    """Parts of a text, and whether each continues the one before it. Added tokens are parts of their own."""
+    out = []
+    for k, segment in enumerate(bpe.segments(text)):
+        step = len(segment) if k % 2 else size
+        out += [(i > 0, segment[i : i + step]) for i in range(0, len(segment), step or 1)]
+    return out
+
+
+def token_texts(bpe: ByteBpe) -> dict[int, bytes]:
+    """The bytes that each token stands for."""
+    return {i: t for t, i in bpe.ranks.items()} | {i: t.encode("utf-8") for t, i in bpe.special.items()}
+
+
 class PartEncoder:
     """Encodes parts of a text and joins what was encoded; one per worker."""
 
     def __init__(self, path: str):
         self.tokens = TokenIds(path)
-        bpe = self.tokens.bpe
-        self.text = {i: t for t, i in bpe.ranks.items()} | {i: t.encode("utf-8") for t, i in bpe.special.items()}
-
-    def parts(self, text: str, size: int) -> list[tuple[bool, str]]:
-        """Parts of a text, and whether each continues the one before it. Added tokens are parts of their own."""
-        out = []
-        for k, segment in enumerate(self.tokens.bpe.segments(text)):
-            step = len(segment) if k % 2 else size
-            out += [(i > 0, segment[i : i + step]) for i in range(0, len(segment), step or 1)]
-        return out
+        self.text = token_texts(self.tokens.bpe)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.tokens.of(text), "<u4")
@@ -101,14 +107,14 @@ def _encode_short(docs: DataFrame, vocabulary: str, kind: str) -> DataFrame:
 
 def _encode_long(docs: DataFrame, vocabulary: str, kind: str, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(vocabulary)
+        bpe = ByteBpe(vocabulary)
         for batch in batches:
             for row in range(batch.num_rows):
                 doc, key, text = (batch.column(c)[row] for c in range(3))
-                parts = encoder.parts(text.as_py(), size)
-                same = lambda value: pa.array([value.as_py()] * len(parts), value.type)
-                continues, texts = zip(*parts, strict=True)
-                yield pa.RecordBatch.from_arrays([same(doc), same(key), pa.array(range(len(parts)), pa.int64()), pa.array(continues), pa.array(texts)], names=["id", "key", "part", "continues", "text"])
+                found = parts(bpe, text.as_py(), size)
+                same = lambda value: pa.array([value.as_py()] * len(found), value.type)
+                continues, texts = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([same(doc), same(key), pa.array(range(len(found)), pa.int64()), pa.array(continues), pa.array(texts)], names=["id", "key", "part", "continues", "text"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PartEncoder(vocabulary)
@@ -117,11 +123,11 @@ def _encode_long(docs: DataFrame, vocabulary: str, kind: str, size: int) -> Data
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "key", "part", "continues")), ids], names=["id", "key", "part", "continues", "ids"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc, parts, copies = PartEncoder(vocabulary), None, [], 0
+        encoder, doc, done, copies = PartEncoder(vocabulary), None, [], 0
 
         def whole() -> Iterator[pa.RecordBatch]:
-            if parts:
-                ids = encoder.join_all(parts).tobytes()
+            if done:
+                ids = encoder.join_all(done).tobytes()
                 for _ in range(copies):
                     yield pa.RecordBatch.from_arrays([pa.array([doc[0].as_py()], doc[0].type), pa.array([ids], pa.binary())], names=["id", "ids"])
 
@@ -130,10 +136,10 @@ def _encode_long(docs: DataFrame, vocabulary: str, kind: str, size: int) -> Data
                 here, part = (batch.column(0)[row], batch.column(1)[row]), batch.column(2)[row].as_py()
                 if here != doc:
                     yield from whole()
-                    doc, parts, copies = here, [], 0
+                    doc, done, copies = here, [], 0
                 copies += part == 0
-                if part == len(parts):  # repeated rows have each part several times
-                    parts.append((batch.column(3)[row].as_py(), np.frombuffer(batch.column(4)[row].as_py(), "<u4")))
+                if part == len(done):  # repeated rows have each part several times
+                    done.append((batch.column(3)[row].as_py(), np.frombuffer(batch.column(4)[row].as_py(), "<u4")))
         yield from whole()
 
     cuts = docs.withColumn("key", F.unhex(F.md5("text"))).select("id", "key", "text").mapInArrow(cut, f"id {kind}, key binary, part long, continues boolean, text string")
@@ -159,8 +165,8 @@ def decoded(ids: str | Column, vocabulary: str) -> Column:
     """The text of ``encode_texts``'s ids, added tokens written out. Bytes that are no UTF-8 become U+FFFD."""
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PartEncoder(vocabulary)
+        text = token_texts(ByteBpe(vocabulary))
         for batch in batches:
-            yield batch.map(lambda found: None if found is None else encoder.decode(np.frombuffer(found, "<u4")).decode("utf-8", "replace"))
+            yield batch.map(lambda found: None if found is None else b"".join(map(text.__getitem__, np.frombuffer(found, "<u4").tolist())).decode("utf-8", "replace"))
 
     return texts(ids)

@@ -24,7 +24,7 @@ def test_parts_of_any_size_join_to_the_whole_encoding(library):
     for _ in range(3000):
         text = "".join(pick.choices(pick.sample(BITS, pick.randint(1, 12)), k=pick.randint(1, 60)))
         size = pick.choice([1, 2, 3, 5, 8, 13, 30])
-        ids = encoder.join_all([(continues, encoder.encode(part)) for continues, part in encoder.parts(text, size)])
+        ids = encoder.join_all([(continues, encoder.encode(part)) for continues, part in tree_bpe.parts(encoder.tokens.bpe, text, size)])
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, (text, size)
 
 
