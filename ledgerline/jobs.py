@@ -27,6 +27,7 @@ from .sources.sinks import write_reports
 from .sources.tables import Books, table_path
 from .sources.validate import load_and_validate
 from .streaming import aggregates, alerts, documents
+from .streaming.runs import StreamRun
 from .streaming.sources import read_table_stream
 
 # The standard run: one fiscal year, the first company's account roots, a day for
@@ -392,53 +393,53 @@ def write_report_tables(spark, root, run_folder=None):
 
 
 # Streams ---------------------------------------------------------------------------
-# A stream job called again for the same tables goes on where its last run stopped, and
-# returns the state of all rows seen so far. ``run_folder`` starts or resumes another run.
+# A stream job called again for the same tables goes on where its last run stopped, and returns
+# what the whole tables give now. ``run_folder`` starts or resumes another run.
 
 def _run_folder(spark: SparkSession, root: str, job: str) -> str:
     return job_path(spark, f"{job}-{hashlib.sha256(root.encode()).hexdigest()[:16]}")
 
 
-def _stream_dirs(spark: SparkSession, root: str, job: str, run_folder: str | None) -> tuple[str, str]:
-    base = run_folder or _run_folder(spark, root, job)
-    return f"{base}/out", f"{base}/checkpoint"
-
-
-def _run_documents(spark, root, table, decider, run_folder):
-    out, ck = _stream_dirs(spark, root, f"{table}-stream", run_folder)
-    q = documents.run_document_stream(read_table_stream(spark, root, table, FILES_PER_TRIGGER), decider, out, ck)
-    q.awaitTermination()
-    return documents.latest_decisions(spark, out)
+def _run_documents(spark, root, table, control, run_folder):
+    folder = run_folder or _run_folder(spark, root, f"{table}-stream")
+    return documents.check_table(_t(spark, root), table, control, folder, FILES_PER_TRIGGER)
 
 
 def invoice_stream_gate(spark, root, run_folder=None):
-    return _run_documents(spark, root, "sales_invoice", documents.invoice_decider(_t(spark, root), AS_OF), run_folder)
+    """Payment terms and overdue gate for every invoice, as it comes and when its customer's debts change."""
+    return _run_documents(spark, root, "sales_invoice", documents.invoice_control(_t(spark, root), AS_OF), run_folder)
 
 
 def delivery_stream_checks(spark, root, run_folder=None):
-    return _run_documents(spark, root, "delivery_note", documents.delivery_decider(_t(spark, root), AS_OF), run_folder)
+    """Overdue gate and credit check for every delivery note."""
+    return _run_documents(spark, root, "delivery_note", documents.delivery_control(_t(spark, root), AS_OF), run_folder)
 
 
 def order_stream_warning(spark, root, run_folder=None):
-    return _run_documents(spark, root, "sales_order", documents.order_decider(_t(spark, root), AS_OF), run_folder)
+    """Overdue warning for every sales order."""
+    return _run_documents(spark, root, "sales_order", documents.order_control(_t(spark, root), AS_OF), run_folder)
+
+
+def _run_totals(spark, root, table, totals, keys, run_folder):
+    run = StreamRun(spark, run_folder or _run_folder(spark, root, f"{table}-stream"), root, table, keep_if_vanished=True)
+    stream = read_table_stream(spark, root, table, FILES_PER_TRIGGER, with_files=True)
+    aggregates.run_totals(stream, totals, run.out, run.checkpoint).awaitTermination()
+    return aggregates.read_totals(spark, run.out, keys, run.finish())
 
 
 def ledger_stream_account_totals(spark, root, run_folder=None):
-    out, ck = _stream_dirs(spark, root, "ledger-stream", run_folder)
-    totals = aggregates.account_day_totals(read_table_stream(spark, root, "gl_entry", FILES_PER_TRIGGER))
-    aggregates.run_update_totals(totals, out, ck).awaitTermination()
-    return aggregates.read_totals(spark, out, ["account", "posting_date"])
+    """Daily debit and credit per account."""
+    return _run_totals(spark, root, "gl_entry", aggregates.account_day_totals, ["account", "posting_date"], run_folder)
 
 
 def stock_movement_stream(spark, root, run_folder=None):
-    out, ck = _stream_dirs(spark, root, "stock-stream", run_folder)
-    totals = aggregates.item_stock_totals(read_table_stream(spark, root, "stock_ledger_entry", FILES_PER_TRIGGER))
-    aggregates.run_update_totals(totals, out, ck).awaitTermination()
-    return aggregates.read_totals(spark, out, ["item_code"])
+    """Stock quantity and value per item."""
+    return _run_totals(spark, root, "stock_ledger_entry", aggregates.item_stock_totals, ["item_code"], run_folder)
 
 
 def overdue_alert_changes(spark, root, run_folder=None):
-    out, ck = _stream_dirs(spark, root, "alerts-stream", run_folder)
-    notices = alerts.alert_changes(read_table_stream(spark, root, "sales_invoice", FILES_PER_TRIGGER), AS_OF)
-    alerts.run_alerts(notices, out, ck).awaitTermination()
-    return alerts.read_alerts(spark, out)
+    """A notice whenever a customer's list of overdue invoices has changed."""
+    run = StreamRun(spark, run_folder or _run_folder(spark, root, "alerts-stream"), root, "sales_invoice")
+    alerts.run_alerts(read_table_stream(spark, root, "sales_invoice", FILES_PER_TRIGGER), AS_OF, run.out, run.checkpoint).awaitTermination()
+    run.finish()
+    return alerts.read_alerts(spark, run.out)

@@ -115,13 +115,14 @@ def _customer_counts(invoices: DataFrame, docs_grace: DataFrame, as_of, policy:
 
 
 def overdue_gate(docs: DataFrame, invoices: DataFrame, as_of, policy: GatePolicy,
-                 doc_grace_col: str | Column = "custom_grace_days") -> DataFrame:
+                 doc_grace_col: str | Column = "custom_grace_days", keep: tuple[str, ...] = ()) -> DataFrame:
     """One decision per document: its customer's overdue invoices split by grace, a
     status and whether the document is blocked.
 
     ``docs`` needs name, customer and custom_disable_overdue_check, plus is_return
     when returns are exempt and the grace column when the policy uses it. A document
-    without a customer gets zero counts, a null status and is not blocked."""
+    without a customer gets zero counts, a null status and is not blocked. ``keep`` names
+    more columns of the documents to return."""
     g = positive_or(doc_grace_col) if policy.doc_grace else F.lit(0)
     d = docs.withColumn("_g", g.cast("int"))
     asks = d.filter(F.col("customer").isNotNull()).select("customer", "_g").distinct()
@@ -147,25 +148,25 @@ def overdue_gate(docs: DataFrame, invoices: DataFrame, as_of, policy: GatePolicy
             exempt = exempt | flag("is_return")
         blocked = has_cust & trigger & ~exempt
     return joined.select("name", "customer", "overdue_count", "beyond_count", "within_count",
-                         status.alias("status"), blocked.alias("blocked"))
+                         status.alias("status"), blocked.alias("blocked"), *keep)
 
 
-def invoice_overdue_gate(docs: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
+def invoice_overdue_gate(docs: DataFrame, invoices: DataFrame, as_of, keep: tuple[str, ...] = ()) -> DataFrame:
     """Invoice gate: own grace, else the checked invoice's grace; red, orange or
     green; blocks beyond grace unless overridden or a return."""
-    return overdue_gate(docs, invoices, as_of, INVOICE_GATE)
+    return overdue_gate(docs, invoices, as_of, INVOICE_GATE, keep=keep)
 
 
-def delivery_overdue_gate(docs: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
+def delivery_overdue_gate(docs: DataFrame, invoices: DataFrame, as_of, keep: tuple[str, ...] = ()) -> DataFrame:
     """Delivery gate: own grace only; red when anything is overdue; blocks beyond
     grace unless overridden (returns are not exempt)."""
-    return overdue_gate(docs, invoices, as_of, DELIVERY_GATE)
+    return overdue_gate(docs, invoices, as_of, DELIVERY_GATE, keep=keep)
 
 
-def order_overdue_warning(docs: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
+def order_overdue_warning(docs: DataFrame, invoices: DataFrame, as_of, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order warning: red when the customer has overdue invoices; never blocks."""
-    out = overdue_gate(docs, invoices, as_of, ORDER_WARNING)
-    return out.select("name", "customer", "overdue_count", "status", "blocked")
+    out = overdue_gate(docs, invoices, as_of, ORDER_WARNING, keep=keep)
+    return out.select("name", "customer", "overdue_count", "status", "blocked", *keep)
 
 
 def uniform_grace_gate(docs: DataFrame, invoices: DataFrame, as_of) -> DataFrame:

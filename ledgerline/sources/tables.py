@@ -170,8 +170,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Typed, lazy scan of one accounting table stored as Parquet under ``root``.
 
     The stored schema is checked: a missing declared column raises
-    ``MissingColumnError``, other types are cast."""
-    return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name], name)
+    ``MissingColumnError``, other types are cast. Finding it takes Spark a job, so it is
+    kept for the next read of the same path in the session."""
+    path = table_path(root, name)
+    known = _stored_schemas.setdefault(spark.sparkContext.applicationId, {})
+    if path not in known:
+        known[path] = spark.read.parquet(path).schema
+    return conform(spark.read.schema(known[path]).parquet(path), SCHEMAS[name], name)
+
+
+#: Schemas that tables were stored with, by application and path.
+_stored_schemas: dict[str, dict[str, T.StructType]] = {}
 
 
 

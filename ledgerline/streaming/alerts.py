@@ -1,78 +1,59 @@
 """Overdue alerts that fire only when a customer's overdue list changes.
 
-State per customer holds the names of its overdue invoices seen so far and the
-fingerprint of its last notice. Each micro-batch's arrivals for a customer are
-taken in creation order (ties by name); an arrival adds itself to the list when it
-is overdue, and a notice is kept when the fingerprint differs from the last one.
-The state survives restarts through the query checkpoint.
+An arrival changes its customer's list when it is overdue and not on it yet, and every customer's
+first arrival gives a notice. The notices already given therefore hold all that later batches need
+to know: which customers had one, and which invoices are on their lists. A batch reads them, adds
+its own, and writes no more than what is new.
 """
 
 from __future__ import annotations
 
-import bisect
-import json
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.rules import as_date
+from .runs import read_if_written
 
 NOTICE_SCHEMA = "customer string, notice_time timestamp, invoice string, fingerprint string"
-STATE_SCHEMA = "names string, last string"
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Notices of one customer's arrivals in this batch.
+def new_notices(arrivals: DataFrame, earlier: DataFrame | None, as_of) -> DataFrame:
+    """Notices for a batch of invoices, taken by creation and name, after the ``earlier`` ones.
+
+    ``overdue`` tells whether the notice's invoice is on its customer's list.
+    """
+    overdue = (F.col("docstatus") == 1) & (F.col("outstanding_amount") > 0) & (F.col("due_date") < as_date(as_of))
+    came = arrivals.filter(F.col("customer").isNotNull()).groupBy("customer", "name").agg(
+        F.min("creation").cast("timestamp").alias("creation"), F.bool_or(F.coalesce(overdue, F.lit(False))).alias("overdue"))
+    firsts = came.groupBy("customer").agg(F.min_by("name", F.struct("creation", "name")).alias("_first"))
+    if earlier is not None:
+        listed = earlier.where("overdue").select("customer", F.col("invoice").alias("name"))
+        came = came.join(listed.withColumn("_listed", F.lit(True)), ["customer", "name"], "left")
+        came = came.withColumn("overdue", F.col("overdue") & F.col("_listed").isNull()).drop("_listed")
+        firsts = firsts.join(earlier.select("customer").distinct(), "customer", "left_anti")
+    came = came.join(firsts, "customer", "left").where("overdue OR name = _first")
+    came = came.withColumn("_batch", F.lit(1)).drop("_first")
+    if earlier is not None:
+        before = listed.join(came.select("customer").distinct(), "customer", "left_semi")
+        came = came.unionByName(before.select("*", F.lit(None).cast("timestamp").alias("creation"), F.lit(True).alias("overdue"), F.lit(0).alias("_batch")))
+    so_far = Window.partitionBy("customer").orderBy("_batch", "creation", "name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = F.array_join(F.array_sort(F.collect_list(F.when(F.col("overdue"), F.col("name"))).over(so_far)), ",")
+    return came.withColumn("fingerprint", F.concat("customer", F.lit("|"), names)).where("_batch = 1").select(
+        "customer", F.col("creation").alias("notice_time"), F.col("name").alias("invoice"), "fingerprint", "overdue")
+
+
+def run_alerts(invoices: DataFrame, as_of, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start a query that writes each batch's notices to ``out_dir/batch_id=N``. Returns the query."""
 
-    After every arrival ``last`` is the fingerprint of the current names, so the
-    fingerprint can only change when a new overdue name arrives (or on the first
-    notice). Names are kept sorted (code-point order, which is UTF-8 byte order) and
-    the fingerprint text is built only then."""
-    (customer,) = key
-    if state.exists:
-        names_json, last = state.get
-        names = sorted(json.loads(names_json))
-    else:
-        names, last = [], None
-    present = set(names)
-    frame = pd.concat(list(batches), ignore_index=True).sort_values(["creation", "name"], kind="mergesort")
-    out = []
-    for row in frame.itertuples(index=False):
-        grew = bool(row.overdue) and row.name not in present
-        if grew:
-            present.add(row.name)
-            bisect.insort(names, row.name)
-        if grew or last is None:
-            last = f"{customer}|" + ",".join(names)
-            out.append((customer, row.creation, row.name, last))
-    state.update((json.dumps(names), last))
-    yield pd.DataFrame(out, columns=["customer", "notice_time", "invoice", "fingerprint"])
-
-
-def alert_changes(invoices: DataFrame, as_of) -> DataFrame:
-    """Streaming notices kept when a customer's overdue list changed."""
-    # Ship the state function by value so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    arrivals = invoices.filter(F.col("customer").isNotNull()).select(
-        "customer", "name", F.col("creation").cast("timestamp").alias("creation"),
-        F.coalesce((F.col("docstatus") == 1) & (F.col("outstanding_amount") > 0)
-                   & (F.col("due_date") < as_date(as_of)), F.lit(False)).alias("overdue"))
-    return arrivals.groupBy("customer").applyInPandasWithState(
-        _advance, NOTICE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_alerts(notices: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        earlier = read_if_written(batch.sparkSession, out_dir)
+        if earlier is not None:
+            earlier = earlier.where(F.col("batch_id") < batch_id)
+        new_notices(batch, earlier, as_of).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
-    writer = notices.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        write_batch)
+    writer = invoices.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
