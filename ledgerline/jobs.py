@@ -26,7 +26,7 @@ from .session import job_path, work_path
 from .sources.sinks import write_reports
 from .sources.tables import Books, table_path
 from .sources.validate import load_and_validate
-from .streaming import aggregates, alerts, documents
+from .streaming import aggregates, alerts, documents, history
 from .streaming.runs import StreamRun
 from .streaming.sources import read_table_stream
 
@@ -38,6 +38,8 @@ INCOME_ROOT = "Income - HLT"
 EXPENSE_ROOT = "Expenses - HLT"
 AS_OF = "2025-01-01"
 COST_CENTERS = ("CC-0 - HLT", "CC-1 - HLT")
+# Days after which a posting's invoice should have come.
+WAIT_DAYS = 1
 # Files of a table that one micro-batch of a stream job takes.
 FILES_PER_TRIGGER = 1000
 KNOWN_BROKERS = tuple(f"BRK-{i:03d}" for i in range(1, 41))
@@ -239,6 +241,12 @@ def purchase_broker_register(spark, root):
     return purchasing.broker_register(_t(spark, root).purchase_invoice, FROM_DATE, TO_DATE)
 
 
+def purchase_register_years(spark, root):
+    """The register of every fiscal year in the table of years."""
+    t = _t(spark, root)
+    return purchasing.register_by_year(t.purchase_invoice, t.fiscal_year)
+
+
 def purchase_lines_filtered(spark, root):
     return purchasing.purchase_lines(_t(spark, root).purchase_invoice, from_date=FROM_DATE, to_date=TO_DATE)
 
@@ -389,19 +397,20 @@ def write_report_tables(spark, root, run_folder=None):
         "purchase_day_book": books.purchase_day_book(t, FROM_DATE, TO_DATE),
         "purchase_broker_register": purchasing.broker_register(t.purchase_invoice, FROM_DATE, TO_DATE),
     }
-    return write_reports(spark, reports, run_folder or _run_folder(spark, root, "reports"), FROM_DATE, TO_DATE)
+    return write_reports(spark, reports, run_folder or standing_folder(spark, root, "reports"), FROM_DATE, TO_DATE)
 
 
 # Streams ---------------------------------------------------------------------------
 # A stream job called again for the same tables goes on where its last run stopped, and returns
 # what the whole tables give now. ``run_folder`` starts or resumes another run.
 
-def _run_folder(spark: SparkSession, root: str, job: str) -> str:
+def standing_folder(spark: SparkSession, root: str, job: str) -> str:
+    """Where a job keeps what its next run over the same tables needs."""
     return job_path(spark, f"{job}-{hashlib.sha256(root.encode()).hexdigest()[:16]}")
 
 
 def _run_documents(spark, root, table, control, run_folder):
-    folder = run_folder or _run_folder(spark, root, f"{table}-stream")
+    folder = run_folder or standing_folder(spark, root, f"{table}-stream")
     return documents.check_table(_t(spark, root), table, control, folder, FILES_PER_TRIGGER)
 
 
@@ -421,7 +430,7 @@ def order_stream_warning(spark, root, run_folder=None):
 
 
 def _run_totals(spark, root, table, totals, keys, run_folder):
-    run = StreamRun(spark, run_folder or _run_folder(spark, root, f"{table}-stream"), root, table, keep_if_vanished=True)
+    run = StreamRun(spark, run_folder or standing_folder(spark, root, f"{table}-stream"), root, table, keep_if_vanished=True)
     stream = read_table_stream(spark, root, table, FILES_PER_TRIGGER, with_files=True)
     aggregates.run_totals(stream, totals, run.out, run.checkpoint).awaitTermination()
     return aggregates.read_totals(spark, run.out, keys, run.finish())
@@ -439,7 +448,16 @@ def stock_movement_stream(spark, root, run_folder=None):
 
 def overdue_alert_changes(spark, root, run_folder=None):
     """A notice whenever a customer's list of overdue invoices has changed."""
-    run = StreamRun(spark, run_folder or _run_folder(spark, root, "alerts-stream"), root, "sales_invoice")
+    run = StreamRun(spark, run_folder or standing_folder(spark, root, "alerts-stream"), root, "sales_invoice")
     alerts.run_alerts(read_table_stream(spark, root, "sales_invoice", FILES_PER_TRIGGER), AS_OF, run.out, run.checkpoint).awaitTermination()
     run.finish()
     return alerts.read_alerts(spark, run.out)
+
+
+def late_invoice_postings(spark, root, run_folder=None):
+    """Ledger postings whose invoice hadn't come a day later, so that the day books lack them."""
+    run = StreamRun(spark, run_folder or standing_folder(spark, root, "late-postings"), root, "gl_entry", "sales_invoice", "purchase_invoice")
+    read = lambda table: read_table_stream(spark, root, table, FILES_PER_TRIGGER)
+    papers = {"Sales Invoice": "sales_invoice", "Purchase Invoice": "purchase_invoice"}
+    sales, purchases = (read(table).select("name", F.lit(kind).alias("kind"), "creation") for kind, table in papers.items())
+    return history.late_postings(run, read("gl_entry"), sales.union(purchases), WAIT_DAYS)

@@ -60,7 +60,12 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", parti
 
 def running_totals(df: DataFrame, group: list[str], order: list[Column], amount: str, number: str = "line_no",
                    total: str = "balance") -> DataFrame:
-    """Add each row's 1-based place in its group and the sum of ``amount`` up to it.
+    """Add each row's 1-based place in its group and the sum of ``amount`` up to it; see ``running_sums``."""
+    return running_sums(df, group, order, {total: amount}, number)
+
+
+def running_sums(df: DataFrame, group: list[str], order: list[Column], sums: dict[str, str], number: str = "line_no") -> DataFrame:
+    """Add each row's 1-based place in its group and running sums, given as new name -> amount.
 
     ``order`` must be a total order within a group. Rows are range-partitioned on group and
     order, so a group with a large share of the rows is split. Sums run within a partition;
@@ -72,17 +77,18 @@ def running_totals(df: DataFrame, group: list[str], order: list[Column], amount:
     tagged = materialize(ranged.withColumn("_part", F.spark_partition_id()), "running")
     so_far = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s"))
+    # A row counts 1 towards its place.
+    added = {number: F.lit(1), **{name: F.col(amount) for name, amount in sums.items()}}
+    parts = tagged.groupBy("_part", *group).agg(*[F.sum(value).alias(f"_s_{name}") for name, value in added.items()])
     begun = parts.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in group],
-                         F.sum("_n").over(earlier).alias("_before_n"), F.sum("_s").over(earlier).alias("_before_s")
-                         ).filter(F.col("_before_n").isNotNull())
+                         *[F.sum(f"_s_{name}").over(earlier).alias(f"_b_{name}") for name in added]
+                         ).filter(F.col(f"_b_{number}").isNotNull())
     same = F.col("_part") == F.col("_p")
     for g in group:
         same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    rows = tagged.select("*", F.count(F.lit(1)).over(so_far).alias("_n"), F.sum(amount).over(so_far).alias("_s"))
+    rows = tagged.select("*", *[F.sum(value).over(so_far).alias(f"_s_{name}") for name, value in added.items()])
     return rows.join(F.broadcast(begun), same, "left").select(
-        *df.columns, (F.col("_n") + F.coalesce("_before_n", F.lit(0))).alias(number),
-        (F.col("_s") + F.coalesce("_before_s", F.lit(0))).alias(total))
+        *df.columns, *[(F.col(f"_s_{name}") + F.coalesce(f"_b_{name}", F.lit(0))).alias(name) for name in added])
 
 
 def stored_position(df: DataFrame, name: str = "position") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import fiscal_year_end, fiscal_year_start, in_period, zero_if_null
 from ..plans.periods import report_period
 from ..sources.lines import document_lines
-from .numbering import number_rows
+from .numbering import number_rows, running_sums
 
 
 def filter_purchases(invoices: DataFrame, from_date=None, to_date=None, supplier: str | None = None,
@@ -39,11 +39,18 @@ def purchase_lines(invoices: DataFrame, **filters) -> DataFrame:
 
 
 def broker_register(invoices: DataFrame, from_date=None, to_date=None, partner: str | None = None,
-                    supplier: str | None = None, item_code: str | None = None, as_of=None) -> DataFrame:
+                    supplier: str | None = None, item_code: str | None = None, as_of=None,
+                    fiscal_years: DataFrame | None = None) -> DataFrame:
     """Register of submitted purchase invoice lines with broker, supplier and item,
     newest first (date and invoice descending, line ``idx`` ascending), numbered
     ``line_no``. Invoices without a broker are kept; no totals. Missing bounds
-    default to the fiscal year holding ``as_of``, or stay open."""
+    default to the fiscal year holding ``as_of``, which is looked up in ``fiscal_years``
+    where given, or stay open."""
+    if fiscal_years is not None and as_of is not None:
+        held = F.lit(as_of).cast("date").between(F.col("year_start_date"), F.col("year_end_date"))
+        year = fiscal_years.where(held).orderBy(F.col("year_start_date").desc(), "name").first()
+        if year is not None:
+            from_date, to_date = from_date or year.year_start_date, to_date or year.year_end_date
     from_date, to_date = report_period("purchase_broker_register", from_date, to_date, as_of)
     lines = filter_purchases(invoices, from_date, to_date, supplier, item_code, partner)
     order = [F.col("posting_date").desc(), F.col("parent").desc(), F.col("idx").asc_nulls_first(),
@@ -54,6 +61,23 @@ def broker_register(invoices: DataFrame, from_date=None, to_date=None, partner:
         F.col("parent").alias("purchase_invoice"), "item_code", "item_name", "qty", "rate", "amount")
 
 
+def register_by_year(invoices: DataFrame, fiscal_years: DataFrame) -> DataFrame:
+    """The register of every fiscal year, each numbered from 1.
+
+    Years may overlap, and an invoice stands in every year that holds its date. Lines dated in
+    none make one more register with a null ``fiscal_year``.
+    """
+    years = fiscal_years.select(F.col("name").alias("fiscal_year"), "year_start_date", "year_end_date")
+    lines = filter_purchases(invoices)
+    # One row per fiscal year.
+    dated = lines.join(F.broadcast(years), F.col("posting_date").between(F.col("year_start_date"), F.col("year_end_date")), "left")
+    order = [F.col("posting_date").desc(), F.col("parent").desc(), F.col("idx").asc_nulls_first(), F.col("line").asc_nulls_first()]
+    numbered = running_sums(dated.drop("year_start_date", "year_end_date"), ["fiscal_year"], order, {})
+    return numbered.select(
+        "fiscal_year", F.col("line_no").cast("int").alias("line_no"), "posting_date", "custom_purchase_partner", "supplier",
+        F.col("parent").alias("purchase_invoice"), "item_code", "item_name", "qty", "rate", "amount")
+
+
 def fiscal_year_bounds(invoices: DataFrame, start_month: int = 4) -> DataFrame:
     """Each purchase invoice with the bounds of the April-to-March fiscal year that
     holds its date; the register uses them when the caller gives no dates."""
