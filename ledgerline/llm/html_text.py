@@ -17,41 +17,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.html_blocks import Block, blocks
+from ledgerline.llm.html_blocks import MAIN_PARTS, OTHER_PARTS, Block, blocks
 
 MAIN, OTHER = "main", "other"
-#: Words that name a part of a page in its element names, classes, ids or roles: first of the
-#: main text, then of parts that surround or interrupt it.
-MAIN_PARTS = ("article", "main", "content", "post", "entry", "story", "text", "body")
-OTHER_PARTS = (
-    "nav", "menu", "header", "banner", "footer", "aside", "sidebar", "widget", "ad", "ads", "advert", "advertisement",
-    "sponsored", "promo", "cookie", "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "form",
-    "search", "login", "comment", "comments", "reply", "discussion", "related", "recommended", "share", "social",
-    "breadcrumb", "breadcrumbs", "pagination", "copyright", "legal", "disclaimer",
-    "navigation", "complementary", "contentinfo",
-)
-
-
 def features(block: Block, place: float) -> list[str]:
     """Names of a block's features. place: 0 for the page's first block, 1 for its last."""
     text = block.text
-    words = text.count(" ") + 1
-    parts = [a for a in block.around if a in PARTS]
-    return [
-        "any",
-        f"nearest={next((a for a in reversed(parts) if a in NAMED), None)}",
-        f"tag={block.tag}",
-        *(f"in={a}" for a in dict.fromkeys(parts)),
-        f"words={min(6, words.bit_length())}",
+    nearest = next((a for a in reversed(block.around) if a in NAMED), None)
+    seen = [
+        f"words={min(6, (text.count(' ') + 1).bit_length())}",
         f"linked={round(3 * block.linked)}",
         f"stop={text[-1] in '.!?…:;'}",
         f"place={round(4 * place)}",
         f"sign={text[0] in '©|»›•'}",
+        f"inside={block.inside}",
     ]
+    # Where no name tells what a part is, its looks count by themselves.
+    unnamed = [f"unnamed {f}" for f in seen] if nearest is None else []
+    return ["any", f"nearest={nearest}", f"tag={block.tag}", *(f"in={a}" for a in block.around), *seen, *unnamed]
 
 
 NAMED = frozenset((*MAIN_PARTS, *OTHER_PARTS)) - {"body"}
-PARTS = NAMED | frozenset(("p", "li", "ul", "table", "button", "label", "figure", "h1", "h2", "blockquote", "pre"))
 
 
 class Model(NamedTuple):
@@ -121,7 +107,8 @@ def labelled_pages(count: int = 600, seed: int = 7) -> Iterator[list[tuple[Block
     """Pages drawn from a layout grammar that labels each part it writes.
 
     The grammar varies how parts are marked (element names, classes, ids, roles), which parts
-    there are, their order and their texts, so that no single mark decides.
+    there are, their order and their texts, so that no single mark decides. Some names mean
+    nothing, and some articles bear the name of another part beside their own.
     """
     draw = random.Random(seed)
 
@@ -129,7 +116,9 @@ def labelled_pages(count: int = 600, seed: int = 7) -> Iterator[list[tuple[Block
         words = ("".join(draw.choice("abcdefghilmnoprstuv") for _ in range(draw.randint(2, 9))) for _ in range(draw.randint(least, most)))
         return " ".join(words).capitalize() + draw.choice(("", ".", ".", ".", "!", "?"))
 
-    def part(names: tuple[str, ...], inner: str, label: str) -> str:
+    def part(names: tuple[str, ...], inner: str, label: str, unknown: float = 0.3) -> str:
+        if draw.random() < unknown:
+            return f'<div class="{"".join(draw.choices("bcdfgkqrtvxz", k=draw.randint(1, 4)))}" data-label="{label}">{inner}</div>'
         name = draw.choice(names)
         if name in ("article", "main", "nav", "header", "footer", "aside", "form") and draw.random() < 0.6:
             return f'<{name} data-label="{label}">{inner}</{name}>'
@@ -139,16 +128,16 @@ def labelled_pages(count: int = 600, seed: int = 7) -> Iterator[list[tuple[Block
     def links() -> str:
         return "<ul>" + "".join(f'<li><a href="/">{text(1, 3)}</a></li>' for _ in range(draw.randint(2, 7))) + "</ul>"
 
-    def aside() -> str:
+    def aside(unknown: float = 0.3) -> str:
         inner = draw.choice((links, lambda: f"<p>{text(2, 60)}</p>", lambda: text(1, 25), lambda: f"<h2>{text(1, 4)}</h2>" + "".join(f"<p>{text(2, 40)}</p>" for _ in range(draw.randint(1, 3)))))
-        return part(OTHER_PARTS, inner(), OTHER)
+        return part(OTHER_PARTS, inner(), OTHER, unknown)
 
     for _ in range(count):
-        paragraphs = [f"<{t}>{text(1, 90)}</{t}>" for t in draw.choices(("p", "p", "p", "p", "li", "blockquote", "h2", "div"), k=draw.randint(0, 9))]
+        paragraphs = [f'<{t} data-label="{MAIN}">{text(1, 90)}</{t}>' for t in draw.choices(("p", "p", "p", "p", "li", "blockquote", "h2", "div"), k=draw.randint(0, 9))]
         for _ in range(draw.choice((0, 0, 1, 2))):
-            paragraphs.insert(draw.randint(0, len(paragraphs)), aside())
-        inner = f"<h1>{text(1, 12)}</h1>" * (draw.random() < 0.9) + "".join(paragraphs)
-        story = part(MAIN_PARTS, inner, MAIN) if draw.random() < 0.8 else f'<div data-label="{MAIN}">{inner}</div>'
+            paragraphs.insert(draw.randint(0, len(paragraphs)), aside(unknown=0))
+        inner = f'<h1 data-label="{MAIN}">{text(1, 12)}</h1>' * (draw.random() < 0.9) + "".join(paragraphs)
+        story = draw.choice((part(MAIN_PARTS, inner, MAIN), part(MAIN_PARTS, inner, MAIN), part(MAIN_PARTS, inner, MAIN), f"<div>{inner}</div>", inner))
         page = [aside() for _ in range(draw.randint(0, 3))] + [story] + [aside() for _ in range(draw.randint(0, 3))]
         if draw.random() < 0.5:
             page = [f'<div class="{draw.choice(("page", "wrapper", "content", "main"))}" data-label="{OTHER}">', *page, "</div>"]

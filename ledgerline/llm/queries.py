@@ -67,15 +67,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages as WARC files in the shared folder, read them back and report each record."""
+    """Write all pages as WARC files in the shared folder, read them back and report each record.
+
+    Length and digest of a response are those of the payload read back; a revisit has none, and
+    states those of the page that it refers to."""
     path = work_path(spark, f"warc-{uuid.uuid4().hex}")
     warc.write_warc(spark.read.parquet(f"{folder}/pages.parquet"), path)
     found = warc.read_warc(spark, path).where("kind = 'record'")
+    read = F.col("type") == "response"
     page = lambda header: F.regexp_extract(F.col("headers")[header], r"<urn:page:(-?\d+)>", 1).try_cast("long")
     return found.select(
         page("warc-record-id").alias("page_id"),
-        F.col("headers")["payload-length"].cast("long").alias("payload_bytes"),
-        F.regexp_replace(F.col("headers")["warc-payload-digest"], "^sha1:", "").alias("payload_digest"),
+        F.when(read, F.octet_length("payload")).otherwise(F.col("headers")["payload-length"]).cast("long").alias("payload_bytes"),
+        F.when(read, warc.sha1_base32(F.col("payload"))).otherwise(F.regexp_replace(F.col("headers")["warc-payload-digest"], "^sha1:", "")).alias("payload_digest"),
         F.col("type").alias("record_type"),
         page("warc-refers-to").alias("refers_to"),
     )

@@ -4,18 +4,22 @@ The writer makes uncompressed WARC 1.1 files with Spark's text writer: a record
 and the line separator is the blank lines that end a record. Payloads that occur again become
 revisit records, which point to the record that holds the payload.
 
-The reader checks each record's length and end, or each gzip member's checksum. Where a check
-fails it looks for the next version line or gzip member from which records can be read again,
-goes on from there, and reports the bytes between as a gap.
+The reader checks each record's length, end and digests, and each gzip member's checksum. Where a
+check fails it looks for the next version line or gzip member from which records can be read
+again, goes on from there, and reports the bytes between as a gap.
 """
 
 from __future__ import annotations
 
+import base64
+import datetime
+import hashlib
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ from ledgerline.session import materialize
 CRLF = "\r\n"
 VERSION = b"WARC/1."
 GZIP = b"\x1f\x8b\x08"
+#: Bytes that are unpacked at a time, and after which a written file is full.
+STEP, FILE_BYTES = 1 << 18, 1 << 27
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Characters of base 32 as Spark's ``conv`` writes them, and as RFC 4648 does.
 CONV_DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: What the reader returns. kind is ``record`` or ``gap``; a gap has only its place and length.
@@ -43,8 +50,10 @@ def records(pages: DataFrame, least_bytes: int = 0, id_col: str = "page_id", url
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest id
     is the response and the others are revisits of it. Smaller payloads are always responses.
     A null payload is an empty one; null ids and urls are written as empty header values. Of
-    rows that repeat an id and its payload, all are responses if that id is the largest.
+    rows that repeat an id and its payload, all are responses if that id is the largest. All
+    records bear the time of the call.
     """
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]+", " ").alias("url"), html.alias("html"), sha1_base32(html.cast("binary")).alias("digest"))
     # Few payloads recur. Written first, their list has a known size, and Spark sends it to the
@@ -59,19 +68,37 @@ def records(pages: DataFrame, least_bytes: int = 0, id_col: str = "page_id", url
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), urn(F.col("id"))),
+        F.lit(f"WARC-Date: {now}"),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), urn(F.col("first")))),
+        F.when(revisit, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
+        F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Payload-Length: "), F.octet_length("html").cast("string")),
         F.concat(F.lit("Content-Length: "), F.octet_length(payload).cast("string")),
     ]
     return found.select(F.concat(F.concat_ws(CRLF, *lines), F.lit(CRLF * 2), payload).alias("value"))
 
 
-def write_warc(pages: DataFrame, path: str, records_per_file: int = 5_000, **columns: str) -> None:
-    """Write pages as WARC files into the new folder ``path``; see ``records``."""
-    made = records(pages, **columns)
-    made.write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", records_per_file).text(path)
+def write_warc(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES, **columns: str) -> None:
+    """Write pages as WARC files into the new folder ``path``; see ``records``.
+
+    A task begins a new file when a record would take the present one over ``file_bytes``, so only
+    a record that is larger by itself makes a larger file.
+    """
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file = held = 0
+        for batch in batches:
+            files = []
+            for size in pa.compute.binary_length(batch.column(0)).to_pylist():
+                if held and held + size > file_bytes:
+                    file, held = file + 1, 0
+                held += size + 4
+                files.append(file)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(files, pa.int32())], names=["value", "file"])
+
+    made = records(pages, **columns).mapInArrow(numbered, "value string, file int")
+    made.write.option("lineSep", CRLF * 2).partitionBy("file").text(path)
 
 
 class Found(NamedTuple):
@@ -82,6 +109,17 @@ class Found(NamedTuple):
     payload: bytes | None = None
 
 
+def as_stated(headers: dict[str, str], block: bytes) -> bool:
+    """Whether a record's SHA-1 digests are those of its block. A revisit's payload is elsewhere, and
+    that of an HTTP message is only part of its block."""
+    stated = [headers.get("warc-block-digest", "")]
+    if headers.get("warc-type") != "revisit" and not headers.get("content-type", "").startswith("application/http"):
+        stated.append(headers.get("warc-payload-digest", ""))
+    stated = {d.partition(":")[2].upper() for d in stated if d.lower().startswith("sha1:")}
+    digest = hashlib.sha1(block).digest() if stated else b""
+    return stated <= {base64.b32encode(digest).decode(), digest.hex().upper()}
+
+
 def one_record(data: bytes, at: int) -> Found | None:
     """The record at a place, or None if it is no whole record."""
     if not data.startswith(VERSION, at):
@@ -97,7 +135,8 @@ def one_record(data: bytes, at: int) -> Found | None:
     end = head + 4 + int(size) if size.isascii() and size.isdigit() else len(data) + 1
     if data[end : end + 4] != b"\r\n\r\n":
         return None
-    return Found("record", at, end + 4 - at, headers, data[head + 4 : end])
+    block = data[head + 4 : end]
+    return Found("record", at, end + 4 - at, headers, block) if as_stated(headers, block) else None
 
 
 def plain_records(data: bytes) -> Iterator[Found]:
@@ -120,12 +159,15 @@ def plain_records(data: bytes) -> Iterator[Found]:
 
 def member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The contents and end of the gzip member at a place, or None if its check fails."""
-    unzip = zlib.decompressobj(31)
-    try:
-        out = unzip.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (out, len(data) - len(unzip.unused_data)) if unzip.eof else None
+    unzip, out = zlib.decompressobj(31), []
+    while at < len(data) and not unzip.eof:
+        step = data[at : at + STEP]
+        at += len(step)
+        try:
+            out.append(unzip.decompress(step))
+        except zlib.error:
+            return None
+    return (b"".join(out), at - len(unzip.unused_data)) if unzip.eof else None
 
 
 def gzip_records(data: bytes) -> Iterator[Found]:

@@ -3,8 +3,10 @@
 All texts here are made up for the tests.
 """
 
+import base64
 import gzip
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -211,6 +213,27 @@ def test_damaged_archives_lose_only_the_damaged_record(packed):
     assert found[2].payload == b"third" * 9
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_changed_payload_is_a_gap(packed):
+    """One byte of the middle record's payload is changed on purpose."""
+    def record(body: bytes, changed: bytes) -> bytes:
+        made = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (base64.b32encode(hashlib.sha1(body).digest()), len(body), changed)
+        return gzip.compress(made) if packed else made
+
+    parts = [record(b"first", b"first"), record(b"second", b"sEcond"), record(b"third", b"third")]
+    found = list((warc.gzip_records if packed else warc.plain_records)(b"".join(parts)))
+    assert [(r.kind, r.payload) for r in found] == [("record", b"first"), ("gap", None), ("record", b"third")]
+
+
+def test_archive_files_are_limited_by_bytes(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://{i}", "x" * (i % 7) * 1000 + str(i)) for i in range(60)], "page_id long, url string, html string")
+    warc.write_warc(pages.coalesce(1), str(tmp_path / "w"), file_bytes=20_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "w").rglob("part-*")]
+    assert len(sizes) > 8 and max(sizes) <= 20_000
+    rows = warc.read_warc(spark, str(tmp_path / "w")).collect()
+    assert len(rows) == 60 and all({"warc-date", "warc-record-id", "warc-type", "content-length"} <= r.headers.keys() for r in rows)
+
+
 def test_lattice_sums_over_all_segmentations():
     class Pieces:
         ranks = {b"a": 0, b"b": 1, b"ab": 2, b"ba": 3}
@@ -294,9 +317,47 @@ def test_pages_may_leave_out_the_end_of_their_head(body):
     assert [b.text for b in html_blocks.blocks(head + body)] == ["One."]
 
 
-def test_hash_of_payloads_is_sha1_in_base_32(spark):
-    import base64
+ARTICLE = "<h1>The harbour opens again</h1><p>" + "The ships came back after a long winter and people stood waiting. " * 3 + "</p><p>" + "Nobody had expected so many. " * 4 + "</p>"
+MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/s">Sport</a></li></ul>'
+FOOT = "<p>&copy; The Paper. All rights reserved.</p>"
+
+
+@pytest.fixture(scope="module")
+def page_model():
+    return html_text.train(html_text.labelled_pages())
 
+
+@pytest.mark.parametrize("page", [
+    f'<body class="no-sidebar"><div>{ARTICLE}</div></body>',
+    f'<body><div class="post comments-open">{ARTICLE}</div></body>',
+    f'<body><article class="share-enabled">{ARTICLE}</article></body>',
+    f'<body><main><div class="has-ads">{ARTICLE}</div></main></body>',
+    f'<body><form id="aspnetForm"><nav>{MENU}</nav><div>{ARTICLE}</div><footer>{FOOT}</footer></form></body>',
+    f'<body><div class="nv">{MENU}</div><div class="tx">{ARTICLE}</div><div class="rc"><p>I liked this very much, thank you.</p><p>Me too!</p></div><div class="ft">{FOOT}</div></body>',
+    f"<body><nav>{MENU}</nav>{ARTICLE.replace('</p>', '')}<footer>{FOOT}</footer>",
+])
+def test_names_of_elements_do_not_hide_the_article(page_model, page):
+    """Misleading, unknown and missing names, and paragraphs that are never closed."""
+    text = re.sub("<[^>]+>", "\n", ARTICLE)
+    assert html_text.main_text(page, page_model) == "\n".join(" ".join(line.split()) for line in text.split("\n") if line.strip())
+
+
+def test_unclosed_elements_do_not_nest():
+    cells = html_blocks.blocks("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<ul><li>e</ul><li>f</ul><p>g<p>h" + "<p>i" * 20_000)
+    assert [b.text for b in cells][:8] == list("abcdefgh") and cells[-1].around == ("p",)
+
+
+def test_decoding_takes_the_likeliest_labels(page_model):
+    """Against the score of every labelling of short pages."""
+    for page in [p for p in html_text.labelled_pages(60, seed=5) if 0 < len(p) < 9]:
+        found = [b for b, _ in page]
+        weigh = lambda i, b: sum(page_model.weights.get(f, 0) for f in html_text.features(b, i / max(1, len(found) - 1)))
+        scores = [weigh(i, b) for i, b in enumerate(found)]
+        total = lambda labels: sum(s for s, main in zip(scores, labels) if main) + page_model.turn * sum(a != b for a, b in zip(labels, labels[1:]))
+        assert math.isclose(total(page_model.decode(found)), max(map(total, itertools.product((False, True), repeat=len(found)))), abs_tol=1e-9)
+
+
+def test_hash_of_payloads_is_sha1_in_base_32(spark):
     texts = ["", "a", "é" * 99]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", warc.sha1_base32(F.col("t").cast("binary")).alias("d")).collect()
     assert {r.t: r.d for r in rows} == {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in texts}
