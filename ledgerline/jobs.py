@@ -21,7 +21,7 @@ from .operators import audit, credit, ledger, purchasing, receivables, selling,
 from .operators.daybooks import journal_remarks as _journal_remarks
 from .operators.daybooks import journal_remark_rows as _journal_remark_rows
 from .operators.numbering import stored_position
-from .plans import books, pnl, render
+from .plans import books, months, pnl, render
 from .session import job_path, work_path
 from .sources.sinks import write_reports
 from .sources.tables import Books, table_path
@@ -34,6 +34,7 @@ from .streaming.sources import read_table_stream
 # overdue checks, two cost centres for the filtered statement, and the broker master.
 FROM_DATE = "2024-04-01"
 TO_DATE = "2025-03-31"
+LONG_PERIOD = ("2023-04-15", "2025-03-20")
 INCOME_ROOT = "Income - HLT"
 EXPENSE_ROOT = "Expenses - HLT"
 AS_OF = "2025-01-01"
@@ -135,6 +136,13 @@ def pnl_by_cost_center(spark, root):
     return pnl.periodic_pnl(_t(spark, root), FROM_DATE, TO_DATE, INCOME_ROOT, EXPENSE_ROOT, list(COST_CENTERS))
 
 
+def long_period_pnl(spark, root, run_folder=None):
+    """The statement from 15 April 2023 to 20 March 2025, from stored monthly sums and two part-months of rows."""
+    t = _t(spark, root)
+    sums = months.stored_months(t, run_folder or standing_folder(spark, root, "months"), FILES_PER_TRIGGER)
+    return pnl.periodic_pnl(months.with_months(t, sums, *LONG_PERIOD), *LONG_PERIOD, INCOME_ROOT, EXPENSE_ROOT)
+
+
 def monthly_pnl_series(spark, root):
     return pnl.monthly_pnl_series(_t(spark, root), INCOME_ROOT, EXPENSE_ROOT)
 

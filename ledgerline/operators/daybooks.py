@@ -78,7 +78,8 @@ def invoice_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vo
     order = [F.col("_hdate").asc_nulls_first(), F.col("_htime").asc_nulls_first(),
              F.col("voucher_no").asc_nulls_first(), F.col("_section"), F.col("_idx").asc_nulls_first(),
              F.col("_sub").asc_nulls_first()]
-    return _flag_first(number_rows(rows, order, "position"), first_flag)
+    # A voucher's rows stand together, so its first row is one whose predecessor has another voucher.
+    return number_rows(rows, order, "position", firsts={first_flag: "voucher_no"} if first_flag else None)
 
 
 def inline_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, voucher_type: str,
@@ -124,22 +125,8 @@ def inline_book_lines(gl: DataFrame, headers: DataFrame, from_date, to_date, vou
     order = [F.col("_udate").asc_nulls_first(), F.col("_utime").asc_nulls_first(),
              F.col("voucher_no").asc_nulls_first(), F.col("_section"), F.col("_idx").asc_nulls_first(),
              F.col("_sub").asc_nulls_first()]
-    return _flag_first(number_rows(rows, order, "position"), first_flag)
-
-
-def _flag_first(lines: DataFrame, first_flag: str | None) -> DataFrame:
-    """Mark each voucher's first row in the book.
-
-    The first position per voucher is a grouped minimum (combined map-side, so a
-    voucher holding a large share of the rows never lands in one task) and is joined
-    back on the position, which is unique."""
-    if not first_flag:
-        return lines
-    firsts = lines.groupBy("voucher_no").agg(F.min("position").alias("_first_pos")).select(
-        "_first_pos", F.lit(True).alias("_is_first"))
-    flagged = lines.join(firsts, lines["position"] == firsts["_first_pos"], "left")
-    return flagged.withColumn(first_flag, F.coalesce(F.col("_is_first"), F.lit(False))).drop(
-        "_first_pos", "_is_first")
+    # A voucher's rows stand together, so its first row is one whose predecessor has another voucher.
+    return number_rows(rows, order, "position", firsts={first_flag: "voucher_no"} if first_flag else None)
 
 
 def paged_invoice_book(lines: DataFrame, rows_per_page: int = 40) -> DataFrame:

@@ -40,21 +40,31 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     return out.withColumn("_next", F.coalesce("_next", "_begin")).drop("_p", "_begin")
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", partitions: int | None = None,
+                firsts: dict[str, str] | None = None) -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order`` over the whole input.
 
     ``order`` must be a total order (end it with a unique key) for the numbers to be
     deterministic. The result is read from a written table; numbers are gap-free.
+    ``firsts`` (new column -> column) marks rows whose value differs from the row before.
     """
+    firsts = firsts or {}
     tagged = written_in_order(df, order, partitions).withColumnRenamed("_part", "_p")
-    counts = tagged.groupBy(F.col("_p").alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = [F.max_by(F.struct(F.col(value).alias("v")), "_rowid").alias(f"_end_{new}") for new, value in firsts.items()]
+    counts = tagged.groupBy(F.col("_p").alias("_part")).agg(F.count(F.lit(1)).alias("_n"), *ends)
     # One row per range partition: a small, bounded table, safe to broadcast.
     offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        *[F.lag(f"_end_{new}").over(Window.orderBy("_part")).alias(f"_end_{new}") for new in firsts])
     within = F.col("_rowid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    for new, value in firsts.items():
+        above = F.lag(F.struct(F.col(value).alias("v"))).over(Window.partitionBy("_p").orderBy("_rowid"))
+        tagged = tagged.withColumn(f"_above_{new}", above)
     out = tagged.join(F.broadcast(offsets), F.col("_p") == F.col("_part"))
+    for new, value in firsts.items():
+        above = F.coalesce(f"_above_{new}", f"_end_{new}")
+        out = out.withColumn(new, above.isNull() | ~above["v"].eqNullSafe(F.col(value))).drop(f"_above_{new}", f"_end_{new}")
     return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_rowid", "_p", "_part", "_off")
 
 
