@@ -5,8 +5,7 @@ them form a TF-IDF matrix whose leading singular vectors come from a randomised
 summed over all documents by Spark. Windows of every document are compared to every benchmark
 item by the cosine of their latent vectors. What is close is then checked word by word: most
 of the item must be there in its order, and so must its answer, the item's last sentence.
-Rewording moves a passage in latent space, so windows with enough of an item's rarest words are
-checked as well: as many as must be left in any passage that the check accepts.
+Rewording moves a passage far in latent space, so a candidate need only point the same way.
 
 The benchmark is a query set: its size bounds what is sent to tasks and to the driver.
 """
@@ -33,13 +32,10 @@ RANK, EXTRA = 64, 8
 PASSAGE, SMALLEST_WINDOW = 64, 16
 #: Words in more than this share of the documents stay out of the matrix, but for an item's rarest.
 MOST_SHARE, RAREST = 0.05, 8
-#: A latent candidate's least cosine, the least part of the item's vector that the window holds, and
-#: the least number of weighted words in the window, as a share of those in the item.
-LEAST_COSINE, LEAST_PART, LEAST_WEIGHTED = 0.3, 0.5, 0.7
+#: A latent candidate's least cosine, and the least part of the item's vector that the window holds.
+LEAST_COSINE, LEAST_PART = 0.05, 0.05
 #: Shares of an item's and its answer's words that must be found in order.
 LEAST_OVERLAP, LEAST_ANSWER = 0.8, 0.5
-#: The least part of an item that its rarest words make up; above what may be missing of an item.
-RARE_PART = 0.5
 ENTRIES = 1 << 15
 
 
@@ -192,7 +188,7 @@ def in_order(item: dict[int, int], length: int, words: list[int]) -> int:
 class Matcher:
     """Finds a benchmark's items in coded documents."""
 
-    def __init__(self, items: Items, latent: np.ndarray, shares: np.ndarray):
+    def __init__(self, items: Items, latent: np.ndarray):
         self.items, self.latent = items, latent
         self.places = [self.bits(w) for w in items.words]
         self.answers = [self.bits(w[-n:]) for w, n in zip(items.words, items.answers, strict=True)]
@@ -204,24 +200,10 @@ class Matcher:
         for size in np.unique(sizes):
             here = np.flatnonzero(sizes == size)
             vectors = np.stack([latent[items.words[i]].sum(0) for i in here])
-            needed = np.array([max(1, LEAST_WEIGHTED * self.weighted[items.words[i]].sum()) for i in here])
+            # The check lets a fifth of an item's words be missing, all of them weighted ones at worst.
+            needed = np.array([max(1, self.weighted[items.words[i]].sum() - int((1 - LEAST_OVERLAP) * len(items.words[i]) + 1e-9)) for i in here])
             self.windows[int(size)] = needed, here, np.ascontiguousarray(vectors.T), np.linalg.norm(vectors, axis=1)
         self.steps = sizes // 4
-        #: for each item, how many of its rarest words are in any passage that the check accepts
-        self.left = np.zeros(len(sizes), np.int64)
-        pairs = []
-        for i, words in enumerate(items.words):
-            kinds, times = np.unique(words, return_counts=True)
-            order = np.argsort(shares[kinds], kind="stable")
-            held = np.cumsum(times[order])
-            last = np.searchsorted(held, RARE_PART * len(words))
-            self.left[i] = held[last] - len(words) + np.ceil(LEAST_OVERLAP * len(words))
-            pairs.append(np.stack((kinds[order[: last + 1]], np.full(last + 1, i))))
-        codes, self.holders = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-        self.holders = self.holders[np.argsort(codes, kind="stable")]
-        #: where each code's items begin in ``holders``, and how many they are
-        self.times = np.bincount(codes, minlength=len(latent))
-        self.begins = np.cumsum(self.times) - self.times
 
     @staticmethod
     def bits(words: np.ndarray) -> dict[int, int]:
@@ -233,32 +215,13 @@ class Matcher:
     def find(self, codes: np.ndarray) -> dict[int, float]:
         """Items in a document, by their place in the list, with the share of their words found."""
         found: dict[int, float] = {}
-        for item, begin in self.close(codes) | self.sharing(codes):
+        for item, begin in self.close(codes):
             step = int(self.steps[item])
             share = self.check(item, codes[max(0, begin - step) : begin + 5 * step])
             if share > found.get(item, 0.0):
                 found[item] = share
         return found
 
-    def sharing(self, codes: np.ndarray) -> set[tuple[int, int]]:
-        """Items and the begins of windows that, with a step around them, hold enough of their rarest words."""
-        at = np.flatnonzero(self.times[codes])
-        times = self.times[codes[at]]
-        items = self.holders[np.repeat(self.begins[codes[at]] - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        order = np.argsort(items, kind="stable")
-        items, places = items[order], np.repeat(at, times)[order]
-        # Places are in order for each item: enough words are near each other where the last one needed is.
-        first = np.arange(len(items))
-        last = first + self.left[items] - 1
-        first, last = first[last < len(items)], last[last < len(items)]
-        steps = self.steps[items[first]]
-        low, high = np.maximum(places[last] // steps - 4, 0), np.minimum(places[first] // steps + 1, (len(codes) - 1) // steps)
-        out = set()
-        for i in np.flatnonzero((items[first] == items[last]) & (low <= high)).tolist():
-            item, step = int(items[first[i]]), int(steps[i])
-            out.update((item, n * step) for n in range(int(low[i]), int(high[i]) + 1))
-        return out
-
     def close(self, codes: np.ndarray) -> set[tuple[int, int]]:
         """Items and the begins of windows that are close to them in latent space."""
         out: set[tuple[int, int]] = set()
@@ -303,7 +266,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     documents = materialize(coded(docs, items, id_col, text_col), "coded")
     shares = document_shares(documents, items)
     latent = latent_words(documents, items, word_weights(items, shares))
-    sent, number = spark.sparkContext.broadcast((items, latent, shares)), code_type(items)
+    sent, number = spark.sparkContext.broadcast((items, latent)), code_type(items)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(*sent.value)
