@@ -33,7 +33,7 @@ PASSAGE, SMALLEST_WINDOW = 64, 16
 #: Words in more than this share of the documents stay out of the matrix, but for an item's rarest.
 MOST_SHARE, RAREST = 0.05, 8
 #: A latent candidate's least cosine, and the least part of the item's vector that the window holds.
-LEAST_COSINE, LEAST_PART = 0.05, 0.05
+LEAST_COSINE, LEAST_PART = 0.15, 0.15
 #: Shares of an item's and its answer's words that must be found in order.
 LEAST_OVERLAP, LEAST_ANSWER = 0.8, 0.5
 ENTRIES = 1 << 15
@@ -195,7 +195,7 @@ class Matcher:
         #: items by the size of window that holds them (a window moves by a quarter of its size):
         #: the weighted words a window needs to hold each, their places in the list, vectors, norms
         self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
-        self.weighted = latent.any(1)
+        self.weighted, self.own = latent.any(1), np.zeros(len(latent), bool)
         sizes = np.array([max(SMALLEST_WINDOW, 1 << int(np.ceil(np.log2(len(w) * 4 / 3)))) for w in items.words])
         for size in np.unique(sizes):
             here = np.flatnonzero(sizes == size)
@@ -215,16 +215,28 @@ class Matcher:
     def find(self, codes: np.ndarray) -> dict[int, float]:
         """Items in a document, by their place in the list, with the share of their words found."""
         found: dict[int, float] = {}
-        for item, begin in self.close(codes):
-            step = int(self.steps[item])
-            share = self.check(item, codes[max(0, begin - step) : begin + 5 * step])
-            if share > found.get(item, 0.0):
-                found[item] = share
+        items, begins = self.close(codes)
+        low, high = np.maximum(begins - self.steps[items], 0), np.minimum(begins + 5 * self.steps[items], len(codes))
+        starts = np.flatnonzero(np.diff(items, prepend=-1)).tolist()
+        held, own = np.zeros(len(codes) + 1, np.int32), self.own
+        for start, stop in zip(starts, [*starts[1:], len(items)]):
+            item = int(items[start])
+            words = self.items.words[item]
+            # How many of the item's words stand before each place; too few around a window rule it out.
+            own[words] = True
+            np.cumsum(own[codes], out=held[1:])
+            own[words] = False
+            enough = held[high[start:stop]] - held[low[start:stop]] >= LEAST_OVERLAP * len(words)
+            if enough.any():
+                for k in (np.flatnonzero(enough) + start).tolist():
+                    share = self.check(item, codes[low[k] : high[k]])
+                    if share > found.get(item, 0.0):
+                        found[item] = share
         return found
 
-    def close(self, codes: np.ndarray) -> set[tuple[int, int]]:
-        """Items and the begins of windows that are close to them in latent space."""
-        out: set[tuple[int, int]] = set()
+    def close(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and the begins of windows that are close to them in latent space, in order of items."""
+        out = [np.zeros((2, 0), np.int64)]
         at = np.flatnonzero(self.weighted[codes])
         vectors = np.concatenate((self.latent[codes[at]], self.latent[:1]))
         for size, (needed, items, targets, lengths) in self.windows.items():
@@ -239,8 +251,10 @@ class Matcher:
                 near = sums @ targets >= np.maximum(LEAST_COSINE * norms[:, None], LEAST_PART * lengths) * lengths
                 near &= (last - first)[here, None] >= needed
                 window, item = np.nonzero(near)
-                out.update(zip(items[item].tolist(), begins[here[window]].tolist(), strict=True))
-        return out
+                out.append(np.stack((items[item], begins[here[window]])))
+        found = np.concatenate(out, axis=1)
+        items, begins = found[:, np.argsort(found[0], kind="stable")]
+        return items, begins
 
     def check(self, item: int, words: np.ndarray) -> float:
         """The share of an item's words found in order, or 0 if too few or without the answer."""
