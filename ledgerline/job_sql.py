@@ -905,6 +905,77 @@ SELECT partner, y.name AS fiscal_year,
 FROM d LEFT JOIN fiscal_year y ON day BETWEEN y.year_start_date AND y.year_end_date GROUP BY partner, y.name
 """
 
+BALANCE_SHEET_YEARS_SQL = """
+WITH p AS (
+  SELECT y.name AS fiscal_year, g.company, g.account, COALESCE(debit, 0) - COALESCE(credit, 0) AS v,
+         CASE WHEN root_type IN ('Asset', 'Liability', 'Equity') THEN root_type
+              WHEN root_type IN ('Income', 'Expense') THEN 'Result' ELSE 'Unclassified' END AS section
+  FROM gl_entry g JOIN fiscal_year y ON g.posting_date <= y.year_end_date LEFT JOIN ledger_account a ON a.name = g.account
+  WHERE NOT is_cancelled)
+SELECT fiscal_year, company, section, account, CAST(SUM(v) AS DECIMAL(18,2)) AS balance FROM p WHERE section <> 'Result' GROUP BY ALL
+UNION ALL
+SELECT fiscal_year, company, 'Result', NULL, CAST(COALESCE(SUM(v) FILTER (section = 'Result'), 0) AS DECIMAL(18,2)) FROM p GROUP BY ALL
+"""
+
+STOCK_AGING_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (name) * FROM stock_ledger_entry WHERE NOT is_cancelled AND posting_date <= {AS_OF}),
+s AS (SELECT item_code, warehouse, SUM(actual_qty) AS on_hand FROM m GROUP BY ALL),
+i AS (SELECT item_code, warehouse, posting_date, actual_qty AS q,
+             SUM(actual_qty) OVER (PARTITION BY item_code, warehouse ORDER BY posting_date DESC, name DESC) AS so_far
+      FROM m WHERE actual_qty > 0),
+h AS (SELECT s.item_code, s.warehouse, on_hand, posting_date, {AS_OF} - posting_date AS days,
+             greatest(least(q, on_hand - (so_far - q)), 0) AS held
+      FROM s LEFT JOIN i ON i.item_code IS NOT DISTINCT FROM s.item_code AND i.warehouse IS NOT DISTINCT FROM s.warehouse)
+SELECT item_code, warehouse, CAST(on_hand AS DECIMAL(18,6)) AS on_hand,
+       CAST(COALESCE(SUM(held) FILTER (days <= 30), 0) AS DECIMAL(18,6)) AS days_0_30,
+       CAST(COALESCE(SUM(held) FILTER (days BETWEEN 31 AND 60), 0) AS DECIMAL(18,6)) AS days_31_60,
+       CAST(COALESCE(SUM(held) FILTER (days BETWEEN 61 AND 90), 0) AS DECIMAL(18,6)) AS days_61_90,
+       CAST(COALESCE(SUM(held) FILTER (days > 90), 0) AS DECIMAL(18,6)) AS over_90,
+       min(posting_date) FILTER (held > 0) AS oldest
+FROM h GROUP BY item_code, warehouse, on_hand
+"""
+
+SALES_BY_ITEM_GROUP_SQL = """
+WITH RECURSIVE up AS (
+  SELECT DISTINCT item_group AS own, item_group AS grp FROM item_master WHERE item_group <> ''
+  UNION SELECT own, parent_item_group FROM up JOIN item_group ON name = grp WHERE parent_item_group <> ''),
+l AS (SELECT name, company, customer, date_trunc('month', posting_date) AS month, unnest(items) AS x
+      FROM sales_invoice WHERE docstatus = 1 AND (is_opening IS NULL OR is_opening = 'No'))
+SELECT l.company, CAST(month AS DATE) AS month, up.grp AS item_group, CAST(SUM(COALESCE(x.amount, 0)) AS DECIMAL(18,2)) AS amount,
+       count(DISTINCT l.name) AS invoices, count(DISTINCT customer) AS customers
+FROM l LEFT JOIN item_master i ON i.name = x.item_code LEFT JOIN up ON up.own = i.item_group GROUP BY ALL
+"""
+
+RECEIVABLE_SETTLEMENTS_SQL = """
+WITH e AS (
+  SELECT company, party AS customer, name, posting_date, creation, COALESCE(debit, 0) - COALESCE(credit, 0) AS v FROM gl_entry
+  WHERE NOT is_cancelled AND party_type = 'Customer' AND party <> ''),
+s AS (SELECT *, SUM(abs(v)) OVER (PARTITION BY company, customer, v > 0 ORDER BY posting_date, creation, name) AS upto FROM e WHERE v <> 0),
+pairs AS (
+  SELECT c.company, c.customer, c.name AS charge, c.posting_date AS charge_date, p.name AS settlement, p.posting_date AS settlement_date,
+         least(c.upto, p.upto) - greatest(c.upto - c.v, p.upto + p.v) AS amount
+  FROM s c JOIN s p ON c.company = p.company AND c.customer = p.customer AND c.upto > p.upto + p.v AND p.upto > c.upto - c.v
+  WHERE c.v > 0 AND p.v < 0),
+used AS (SELECT charge AS name, SUM(amount) AS amount FROM pairs GROUP BY 1
+         UNION ALL SELECT settlement, SUM(amount) FROM pairs GROUP BY 1),
+rest AS (SELECT s.*, abs(v) - COALESCE(amount, 0) AS amount FROM s LEFT JOIN used USING (name))
+SELECT company, customer, charge, charge_date, settlement, settlement_date, CAST(amount AS DECIMAL(18,2)) AS amount,
+       CAST(settlement_date - charge_date AS INTEGER) AS days FROM pairs
+UNION ALL SELECT company, customer, name, posting_date, NULL, NULL, amount, NULL FROM rest WHERE v > 0 AND amount > 0
+UNION ALL SELECT company, customer, NULL, NULL, name, posting_date, amount, NULL FROM rest WHERE v < 0 AND amount > 0
+"""
+
+NAMESAKE_DEBTS_SQL = f"""
+WITH c AS (SELECT name, customer_name, lower(trim(regexp_replace(customer_name, '\\s+', ' ', 'g'))) AS k FROM customer_master),
+d AS (SELECT c.*, (SELECT count(*) FROM sales_invoice i WHERE i.customer = c.name AND docstatus = 1 AND outstanding_amount > 0
+                     AND {AS_OF} > due_date + greatest(COALESCE(custom_grace_days, 0), 0)) AS beyond,
+             COALESCE((SELECT SUM(outstanding_amount) FROM sales_invoice i WHERE i.customer = c.name AND docstatus = 1), 0) AS owed
+      FROM c WHERE k <> '')
+SELECT a.name, any_value(a.customer_name) AS customer_name, count(*) AS namesakes, any_value(a.beyond) AS own_beyond, SUM(b.beyond) AS other_beyond,
+       any_value(a.beyond) = 0 AND SUM(b.beyond) > 0 AS escapes, CAST(any_value(a.owed) + SUM(b.owed) AS DECIMAL(18,2)) AS joint_outstanding
+FROM d a JOIN d b ON a.k = b.k AND a.name <> b.name GROUP BY a.name
+"""
+
 WRITE_REPORT_TABLES_SQL = f"""
 SELECT 'periodic_pnl_statement' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({PERIODIC_PNL_STATEMENT_SQL})
 UNION ALL SELECT 'journal_day_book', count(*) FROM ({JOURNAL_DAY_BOOK_SQL})

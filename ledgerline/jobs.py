@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .functions.rules import non_opening
 from .operators import accounts as acc
-from .operators import audit, credit, ledger, purchasing, receivables, selling, stock, terms, unbilled
+from .operators import audit, credit, ledger, purchasing, receivables, selling, settlements, stock, terms, unbilled
 from .operators.daybooks import journal_remarks as _journal_remarks
 from .operators.daybooks import journal_remark_rows as _journal_remark_rows
 from .operators.numbering import stored_position
@@ -153,6 +153,17 @@ def trial_balance(spark, root):
     return acc.trial_balance(t.gl_entry, t.ledger_account, FROM_DATE, TO_DATE)
 
 
+def balance_sheet_years(spark, root):
+    """Each company's balance sheet at the end of every fiscal year."""
+    t = _t(spark, root)
+    return acc.balance_sheets(t.gl_entry, t.ledger_account, t.fiscal_year)
+
+
+def stock_aging(spark, root):
+    """Stock on hand per item and warehouse by age, to find goods that don't move."""
+    return stock.stock_aging(_t(spark, root).stock_ledger_entry, AS_OF)
+
+
 def ledger_document_audit(spark, root):
     """Vouchers that are unbalanced or don't agree with their documents."""
     t = _t(spark, root)
@@ -389,6 +400,23 @@ def sales_order_progress(spark, root):
     return selling.sales_order_progress(t.sales_order, t.delivery_note, t.sales_invoice)
 
 
+def sales_by_item_group(spark, root):
+    """Monthly sales over the whole item group tree."""
+    t = _t(spark, root)
+    return selling.sales_by_item_group(t.sales_invoice, t.item_master, t.item_group)
+
+
+def receivable_settlements(spark, root):
+    """Which payment or credit settled which customer charge, oldest first."""
+    return settlements.receivable_settlements(_t(spark, root).gl_entry)
+
+
+def namesake_debts(spark, root):
+    """Customers recorded more than once, whose overdue invoices escape the checks."""
+    t = _t(spark, root)
+    return receivables.namesake_debts(t.customer_master, t.sales_invoice, AS_OF)
+
+
 # Loading and writing ----------------------------------------------------------------
 
 def load_and_validate_tables(spark, root):

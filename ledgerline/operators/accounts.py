@@ -33,7 +33,7 @@ def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str)
     of any depth; accounts that are their own ancestors raise an error.
     """
     roots = F.array(F.lit(income_root), F.lit(expense_root))
-    walked = _walk_up(accounts, roots)
+    walked = walk_up(accounts, roots)
     top = F.try_element_at(F.col("path"), F.lit(-1))
     cls = F.when(top == F.lit(income_root), F.lit("income")).when(top == F.lit(expense_root), F.lit("expense"))
     out = walked.select("account", F.size("path").alias("_n"), cls.alias("class"),
@@ -41,7 +41,7 @@ def account_ancestors(accounts: DataFrame, income_root: str, expense_root: str)
     return out.select("account", "ancestor", (F.col("_n") - F.col("_pos")).cast("int").alias("depth"), "class")
 
 
-def _walk_up(accounts: DataFrame, roots: Column) -> DataFrame:
+def walk_up(accounts: DataFrame, roots: Column, cycles: bool = False) -> DataFrame:
     """The path of every account, nearest ancestor first, by pointer jumping.
 
     Each account starts with the one-step path ``[parent]`` and the name to continue
@@ -49,8 +49,9 @@ def _walk_up(accounts: DataFrame, roots: Column) -> DataFrame:
     with the state of the name it continues from and appends that state's path, so
     the covered path doubles, until no account continues. A continuation name missing
     from the chart ends the walk there. In a cycle, some account meets itself after
-    as many passes as its length has binary digits. Every pass is written to the
-    shared folder, which keeps the plan from doubling too.
+    as many passes as its length has binary digits; that is an error unless ``cycles``,
+    which ends the walk once it has gone round. Every pass is written to the shared
+    folder, which keeps the plan from doubling too.
     """
     parent = F.col("parent_account")
     goes_on = _usable(parent) & ~F.array_contains(roots, parent)
@@ -62,17 +63,20 @@ def _walk_up(accounts: DataFrame, roots: Column) -> DataFrame:
     while True:
         going = state.filter(F.col("next").isNotNull()).agg(
             F.count(F.lit(1)), F.first(F.when(F.array_contains("path", F.col("account")), F.col("account")), True)).first()
-        if going[1] is not None:
+        if going[1] is not None and not cycles:
             raise ValueError(f"account tree is cyclic at {going[1]}")
         if not going[0]:
             return state.select("account", "path")
         ahead = state.select(F.col("account").alias("_at"), F.col("path").alias("_more"),
                              F.col("next").alias("_next"))
         joined = state.join(ahead, state["next"] == ahead["_at"], "left")
-        state = materialize(joined.select(
-            "account",
-            F.when(F.col("_at").isNotNull(), F.concat("path", "_more")).otherwise(F.col("path")).alias("path"),
-            F.col("_next").alias("next")), "tree-walk")
+        path = F.when(F.col("_at").isNotNull(), F.concat("path", "_more")).otherwise(F.col("path"))
+        goes_on = F.col("_next")
+        if cycles:
+            # A name met twice is followed by names met before only.
+            goes_on = F.when(F.size(path) == F.size(F.array_distinct(path)), goes_on)
+            path = F.array_distinct(path)
+        state = materialize(joined.select("account", path.alias("path"), goes_on.alias("next")), "tree-walk")
 
 
 def account_classes(accounts: DataFrame, income_root: str, expense_root: str) -> DataFrame:
@@ -138,7 +142,7 @@ def trial_balance(gl: DataFrame, accounts: DataFrame, from_date, to_date) -> Dat
                        F.sum(F.when(~before, debit)).alias("debit"), F.sum(F.when(~before, credit)).alias("credit"))
     there = accounts.select(F.col("name").alias("_there"))
     chart = accounts.join(there, F.col("parent_account") == F.col("_there"), "left")
-    above = _walk_up(chart.select("name", F.col("_there").alias("parent_account")), F.array().cast("array<string>"))
+    above = walk_up(chart.select("name", F.col("_there").alias("parent_account")), F.array().cast("array<string>"))
     counted_in = F.concat(F.array("account"), F.coalesce("path", F.array().cast("array<string>")))
     sums = own.join(above, "account", "left").select(F.explode(counted_in).alias("account"), "opening", "debit", "credit")
     sums = sums.groupBy("account").agg(*[money(F.sum(c)).alias(c) for c in ("opening", "debit", "credit")])
@@ -148,3 +152,30 @@ def trial_balance(gl: DataFrame, accounts: DataFrame, from_date, to_date) -> Dat
     return tree.join(sums, "account", "full").select(
         "account", "parent_account", F.coalesce("depth", F.lit(0)).alias("depth"), *figures).withColumn(
         "closing", money(F.col("opening") + F.col("debit") - F.col("credit")))
+
+
+def balance_sheets(gl: DataFrame, accounts: DataFrame, years: DataFrame) -> DataFrame:
+    """Balance (debit minus credit) of every account at the end of each fiscal year, per company.
+
+    Income and expense accounts make up one line, the result not yet closed, in section
+    'Result'; accounts without a known type are 'Unclassified'. A sheet covers all postings up to
+    the year's last day, so its balances add up to 0 when the books balance. Postings are summed
+    per account and day before they meet the years that they count in.
+    """
+    daily = gl.filter(F.col("is_cancelled") == F.lit(False)).groupBy("company", "account", "posting_date").agg(
+        F.sum(zero_if_null("debit") - zero_if_null("credit")).alias("balance"))
+    # One row per fiscal year.
+    ends = F.broadcast(years.select(F.col("name").alias("fiscal_year"), "year_end_date"))
+    sums = daily.join(ends, F.col("posting_date") <= F.col("year_end_date")).groupBy(
+        "fiscal_year", "company", "account").agg(F.sum("balance").alias("balance"))
+    kind = F.col("root_type")
+    section = F.when(kind.isin("Asset", "Liability", "Equity"), kind).when(
+        kind.isin("Income", "Expense"), F.lit("Result")).otherwise(F.lit("Unclassified"))
+    lines = sums.join(accounts.select(F.col("name").alias("account"), "root_type"), "account", "left").withColumn("section", section)
+    # Every line adds 0 to its sheet's result, so that a sheet without income or expenses has one, too.
+    in_result = F.col("section") == "Result"
+    line = F.struct("section", "account", "balance")
+    result = F.struct(F.lit("Result").alias("section"), F.lit(None).cast("string").alias("account"),
+                      F.when(in_result, F.col("balance")).otherwise(0).alias("balance"))
+    parts = lines.select("fiscal_year", "company", F.inline(F.when(in_result, F.array(result)).otherwise(F.array(line, result))))
+    return parts.groupBy("fiscal_year", "company", "section", "account").agg(money(F.sum("balance")).alias("balance"))

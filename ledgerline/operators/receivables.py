@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import as_date, flag, money, positive_or, zero_if_null
+from ..session import materialize
 from .numbering import running_totals
 
 
@@ -290,3 +291,26 @@ def customer_statement(gl: DataFrame, from_date, to_date) -> DataFrame:
     return numbered.select("company", "customer", F.col("line_no").cast("int").alias("line_no"), "row_kind",
                            "posting_date", "voucher_type", "voucher_no", "debit", "credit",
                            money("balance").alias("balance"))
+
+
+def namesake_debts(customers: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
+    """Customers recorded more than once under one name, with the overdue invoices of each record
+    and of the others. ``escapes`` marks a record that passes the overdue checks only because the
+    late invoices stand on another one.
+
+    Names are equal without regard to case and to the amount of white space. Invoices are summed
+    per customer before the customers meet.
+    """
+    spaced = F.trim(F.regexp_replace("customer_name", r"(?U)\s+", " "))
+    late = as_date(as_of) > F.date_add("due_date", positive_or("custom_grace_days", 0))
+    debts = invoices.filter(F.col("docstatus") == 1).groupBy("customer").agg(
+        F.count_if((F.col("outstanding_amount") > 0) & late).alias("own_beyond"), F.sum("outstanding_amount").alias("owed"))
+    records = materialize(customers.select("name", "customer_name", F.lower(spaced).alias("_as")).filter(F.col("_as") != "").join(
+        debts, F.col("name") == F.col("customer"), "left").select(
+        "name", "customer_name", "_as", F.coalesce("own_beyond", F.lit(0)).alias("own_beyond"), zero_if_null("owed").alias("owed")), "namesakes")
+    shared = records.groupBy("_as").agg(F.count(F.lit(1)).alias("_n"), F.sum("own_beyond").alias("_beyond"),
+                                        money(F.sum("owed")).alias("joint_outstanding")).filter(F.col("_n") > 1)
+    other = F.col("_beyond") - F.col("own_beyond")
+    return records.join(shared, "_as").select(
+        "name", "customer_name", (F.col("_n") - 1).alias("namesakes"), "own_beyond", other.alias("other_beyond"),
+        ((F.col("own_beyond") == 0) & (other > 0)).alias("escapes"), "joint_outstanding")

@@ -1,12 +1,13 @@
-"""Progress of sales orders through deliveries and invoices."""
+"""Progress of sales orders through deliveries and invoices; sales over the item group tree."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.rules import money, zero_if_null
+from ..functions.rules import blank_to_null, money, non_opening, zero_if_null
 from ..sources.lines import document_lines
+from .accounts import walk_up
 
 
 def sales_order_progress(orders: DataFrame, deliveries: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -33,3 +34,27 @@ def sales_order_progress(orders: DataFrame, deliveries: DataFrame, invoices: Dat
         "name", "customer", F.col("grand_total").alias("ordered"), zero_if_null("delivered").alias("delivered"),
         zero_if_null("billed").alias("billed"), F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries"),
         "last_delivery")
+
+
+def sales_by_item_group(invoices: DataFrame, items: DataFrame, groups: DataFrame) -> DataFrame:
+    """Monthly sales per company and item group, each group with all that lies below it.
+
+    Submitted invoices count, opening ones don't. A line counts once in its item's group and in
+    every group above, also where parents form a cycle; lines of unknown items and of items without
+    a group have a null group. Lines are summed per invoice, then per customer, then per group, so
+    that distinct invoices and customers are plain counts and no group is counted in one task.
+    """
+    none = F.array().cast("array<string>")
+    above = walk_up(groups.select("name", F.col("parent_item_group").alias("parent_account")), none, cycles=True)
+    own = items.select(F.col("name").alias("item_code"), blank_to_null("item_group").alias("own"))
+    counted_in = own.join(above, F.col("own") == F.col("account"), "left").select(
+        "item_code", F.array_distinct(F.concat(F.array("own"), F.coalesce("path", none))).alias("groups"))
+    lines = document_lines(invoices.filter((F.col("docstatus") == 1) & non_opening()), "company", "customer", "posting_date")
+    lines = lines.join(counted_in, "item_code", "left").select(
+        "company", F.trunc("posting_date", "month").alias("month"), "parent", "customer",
+        F.explode(F.coalesce("groups", F.array(F.lit(None).cast("string")))).alias("item_group"), zero_if_null("amount").alias("amount"))
+    cell = ["company", "month", "item_group"]
+    per_invoice = lines.groupBy(*cell, "customer", "parent").agg(F.sum("amount").alias("amount"))
+    per_customer = per_invoice.groupBy(*cell, "customer").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("invoices"))
+    return per_customer.groupBy(*cell).agg(
+        money(F.sum("amount")).alias("amount"), F.sum("invoices").alias("invoices"), F.count("customer").alias("customers"))

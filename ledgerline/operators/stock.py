@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import as_date, money
@@ -101,3 +101,26 @@ def item_stock_balances(sle: DataFrame, items: DataFrame, from_date, to_date,
 def stock_closing_total(balances: DataFrame) -> DataFrame:
     """One row: the sum of closing values, 0 when there are none."""
     return balances.agg(money(F.coalesce(F.sum("closing"), F.lit(0))).alias("closing_stock"))
+
+
+def stock_aging(sle: DataFrame, as_of) -> DataFrame:
+    """Quantity on hand per item and warehouse by the days since it came in.
+
+    Goods leave oldest first, so what is on hand are the latest incoming quantities, the last of
+    them perhaps in part. Entries with one name are copies and count once. Movements are summed per
+    day first: the windows see at most one row per day of an item and warehouse.
+    """
+    place, qty = ["item_code", "warehouse"], F.col("actual_qty")
+    moves = sle.filter((F.col("is_cancelled") == F.lit(False)) & (F.col("posting_date") <= as_date(as_of)))
+    daily = moves.dropDuplicates(["name"]).groupBy(*place, "posting_date").agg(
+        F.sum(qty).alias("net"), F.coalesce(F.sum(F.when(qty > 0, qty)), F.lit(0)).alias("came"))
+    later = Window.partitionBy(*place).orderBy(F.col("posting_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.sum("net").over(Window.partitionBy(*place)) - F.coalesce(F.sum("came").over(later), F.lit(0))
+    aged = daily.withColumn("held", F.greatest(F.least("came", left), F.lit(0))).withColumn(
+        "days", F.datediff(as_date(as_of), "posting_date"))
+    days, held = F.col("days"), F.col("held")
+    spans = {"days_0_30": days <= 30, "days_31_60": days.between(31, 60), "days_61_90": days.between(61, 90), "over_90": days > 90}
+    return aged.groupBy(*place).agg(
+        F.sum("net").cast("decimal(18,6)").alias("on_hand"),
+        *[F.sum(F.when(span, held).otherwise(0)).cast("decimal(18,6)").alias(name) for name, span in spans.items()],
+        F.min(F.when(held > 0, F.col("posting_date"))).alias("oldest"))
