@@ -36,7 +36,8 @@ MOST_SHARE, RAREST = 0.05, 8
 LEAST_COSINE, LEAST_PART = 0.15, 0.15
 #: Shares of an item's and its answer's words that must be found in order.
 LEAST_OVERLAP, LEAST_ANSWER = 0.8, 0.5
-ENTRIES = 1 << 15
+#: Words of the matrix and pairs of items and windows that are worked on at once.
+ENTRIES, PAIRS = 1 << 15, 1 << 12
 
 
 def words_of(text: str) -> list[str]:
@@ -195,7 +196,7 @@ class Matcher:
         #: items by the size of window that holds them (a window moves by a quarter of its size):
         #: the weighted words a window needs to hold each, their places in the list, vectors, norms
         self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
-        self.weighted, self.own = latent.any(1), np.zeros(len(latent), bool)
+        self.weighted = latent.any(1)
         sizes = np.array([max(SMALLEST_WINDOW, 1 << int(np.ceil(np.log2(len(w) * 4 / 3)))) for w in items.words])
         for size in np.unique(sizes):
             here = np.flatnonzero(sizes == size)
@@ -204,6 +205,9 @@ class Matcher:
             needed = np.array([max(1, self.weighted[items.words[i]].sum() - int((1 - LEAST_OVERLAP) * len(items.words[i]) + 1e-9)) for i in here])
             self.windows[int(size)] = needed, here, np.ascontiguousarray(vectors.T), np.linalg.norm(vectors, axis=1)
         self.steps = sizes // 4
+        #: one bit for each item and weighted word, and how many of its own ones an item needs in a window
+        self.own = np.stack([np.packbits(np.bincount(w, minlength=len(latent)).astype(bool) & self.weighted, bitorder="little") for w in items.words])
+        self.needed = np.array([self.weighted[np.unique(w)].sum() - int((1 - LEAST_OVERLAP) * len(w) + 1e-9) for w in items.words])
 
     @staticmethod
     def bits(words: np.ndarray) -> dict[int, int]:
@@ -215,29 +219,38 @@ class Matcher:
     def find(self, codes: np.ndarray) -> dict[int, float]:
         """Items in a document, by their place in the list, with the share of their words found."""
         found: dict[int, float] = {}
-        items, begins = self.close(codes)
+        at = np.flatnonzero(self.weighted[codes])
+        items, begins = self.close(codes, at)
         low, high = np.maximum(begins - self.steps[items], 0), np.minimum(begins + 5 * self.steps[items], len(codes))
-        starts = np.flatnonzero(np.diff(items, prepend=-1)).tolist()
-        held, own = np.zeros(len(codes) + 1, np.int32), self.own
-        for start, stop in zip(starts, [*starts[1:], len(items)]):
-            item = int(items[start])
-            words = self.items.words[item]
-            # How many of the item's words stand before each place; too few around a window rule it out.
-            own[words] = True
-            np.cumsum(own[codes], out=held[1:])
-            own[words] = False
-            enough = held[high[start:stop]] - held[low[start:stop]] >= LEAST_OVERLAP * len(words)
-            if enough.any():
-                for k in (np.flatnonzero(enough) + start).tolist():
-                    share = self.check(item, codes[low[k] : high[k]])
-                    if share > found.get(item, 0.0):
-                        found[item] = share
+        for k in self.enough(codes[at], items, np.searchsorted(at, low), np.searchsorted(at, high)).tolist():
+            item = int(items[k])
+            share = self.check(item, codes[low[k] : high[k]])
+            if share > found.get(item, 0.0):
+                found[item] = share
         return found
 
-    def close(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items and the begins of windows that are close to them in latent space, in order of items."""
+    def enough(self, words: np.ndarray, items: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Which pairs of an item and a stretch of a document's weighted words have so many of the
+        item's different words that the order check can succeed."""
+        order = np.argsort(words, kind="stable")
+        again = np.flatnonzero(words[order[1:]] == words[order[:-1]])
+        before = np.full(len(words), -1)
+        before[order[again + 1]] = order[again]
+        out = []
+        for part in range(0, len(items), PAIRS):
+            item, start, size = (x[part : part + PAIRS] for x in (items, first, last - first))
+            pair = np.repeat(np.arange(len(item)), size)
+            place = np.arange(len(pair)) + np.repeat(start - np.cumsum(size) + size, size)
+            word = words[place]
+            # A word counts where the stretch has it first.
+            counts = (self.own[item[pair], word >> 3] >> (word & 7) & 1).astype(bool) & (before[place] < start[pair])
+            out.append(np.flatnonzero(np.bincount(pair[counts], minlength=len(item)) >= self.needed[item]) + part)
+        return np.concatenate(out) if out else np.zeros(0, np.int64)
+
+    def close(self, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and the begins of windows that are close to them in latent space; ``at`` are the
+        places of weighted words."""
         out = [np.zeros((2, 0), np.int64)]
-        at = np.flatnonzero(self.weighted[codes])
         vectors = np.concatenate((self.latent[codes[at]], self.latent[:1]))
         for size, (needed, items, targets, lengths) in self.windows.items():
             step = size // 4
@@ -252,8 +265,7 @@ class Matcher:
                 near &= (last - first)[here, None] >= needed
                 window, item = np.nonzero(near)
                 out.append(np.stack((items[item], begins[here[window]])))
-        found = np.concatenate(out, axis=1)
-        items, begins = found[:, np.argsort(found[0], kind="stable")]
+        items, begins = np.concatenate(out, axis=1)
         return items, begins
 
     def check(self, item: int, words: np.ndarray) -> float:
