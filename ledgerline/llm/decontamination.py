@@ -206,8 +206,11 @@ class Matcher:
             self.windows[int(size)] = needed, here, np.ascontiguousarray(vectors.T), np.linalg.norm(vectors, axis=1)
         self.steps = sizes // 4
         #: one bit for each item and weighted word, and how many of its own ones an item needs in a window
-        self.own = np.stack([np.packbits(np.bincount(w, minlength=len(latent)).astype(bool) & self.weighted, bitorder="little") for w in items.words])
-        self.needed = np.array([self.weighted[np.unique(w)].sum() - int((1 - LEAST_OVERLAP) * len(w) + 1e-9) for w in items.words])
+        self.own = np.zeros((len(items.words), len(latent) // 8 + 1), np.uint8)
+        for row, words in zip(self.own, items.words, strict=True):
+            mine = np.unique(words)
+            np.bitwise_or.at(row, mine >> 3, (self.weighted[mine] << (mine & 7)).astype(np.uint8))
+        self.needed = np.array([self.weighted[np.unique(w)].sum() - int((1 - LEAST_OVERLAP) * len(w) + 1e-9) for w in items.words], np.int64)
 
     @staticmethod
     def bits(words: np.ndarray) -> dict[int, int]:
