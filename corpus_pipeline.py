@@ -19,14 +19,17 @@ LEAST_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language of the labelled ones: without letters, or unlike them all."""
+    """Drop documents in no language of the labelled ones: without letters, or unlike them all.
+
+    Null and empty texts go, too; repeated rows stay. Without any labelled document nothing is known
+    and all documents go.
+    """
     known = language_id.profiles(docs)
-    found = docs.withColumn("_language", language_id.language_of(F.col("text"), known))
-    return found.where(F.col("_language.score") >= LEAST_SCORE).select(docs.columns)
+    return docs.where(language_id.language_of(F.col("text"), known)["score"] >= LEAST_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates, once."""
+    """Keep the document with the least id of each group of near-duplicates, once, also if its row is repeated."""
     groups = materialize(simhash.near_duplicates(docs, distance=3, shingle=3), "groups")
     dropped = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
     kept = docs.join(dropped, "doc_id", "left_anti")
@@ -38,13 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; an empty benchmark drops none."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(materialize(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences of 1024 tokens."""
+    """Place every document in training sequences of 1024 tokens; null and empty texts are an end of text."""
     return packing.pack_documents(docs, queries.vocabulary(), queries.END_OF_TEXT, 1024)
 
 
