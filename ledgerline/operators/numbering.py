@@ -51,12 +51,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", parti
     firsts = firsts or {}
     tagged = written_in_order(df, order, partitions).withColumnRenamed("_part", "_p")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    ends = [F.max_by(F.struct(F.col(value).alias("v")), "_rowid").alias(f"_end_{new}") for new, value in firsts.items()]
-    counts = tagged.groupBy(F.col("_p").alias("_part")).agg(F.count(F.lit(1)).alias("_n"), *ends)
+    counts = tagged.groupBy(F.col("_p").alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.max("_rowid").alias("_last"))
     # One row per range partition: a small, bounded table, safe to broadcast.
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        *[F.lag(f"_end_{new}").over(Window.orderBy("_part")).alias(f"_end_{new}") for new in firsts])
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+                            F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
+    if firsts:
+        # The row before a partition's first one is the last of the partition before.
+        ends = tagged.join(F.broadcast(offsets.select("_before")), F.col("_rowid") == F.col("_before")).select(
+            "_before", *[F.struct(F.col(value).alias("v")).alias(f"_end_{new}") for new, value in firsts.items()])
+        offsets = offsets.join(ends, "_before", "left")
     within = F.col("_rowid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     for new, value in firsts.items():
         above = F.lag(F.struct(F.col(value).alias("v"))).over(Window.partitionBy("_p").orderBy("_rowid"))
@@ -65,7 +68,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "line_no", parti
     for new, value in firsts.items():
         above = F.coalesce(f"_above_{new}", f"_end_{new}")
         out = out.withColumn(new, above.isNull() | ~above["v"].eqNullSafe(F.col(value))).drop(f"_above_{new}", f"_end_{new}")
-    return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_rowid", "_p", "_part", "_off")
+    return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_rowid", "_p", "_part", "_off", "_before")
 
 
 def running_totals(df: DataFrame, group: list[str], order: list[Column], amount: str, number: str = "line_no",
