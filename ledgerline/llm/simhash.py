@@ -107,7 +107,8 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("simhash", F.lit(1)), F.col("blocks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("x"), F.greatest("own", other).alias("y")))
-    groups = dealt.join(shared, "key").withColumn("blocks", blocks).withColumn("own", own).select("simhash", "start", "key", F.explode(meets).alias("m"))
+    # Spark takes the exploded keys for no larger than the fingerprints, and would broadcast them all.
+    groups = dealt.join(shared.hint("merge"), "key").withColumn("blocks", blocks).withColumn("own", own).select("simhash", "start", "key", F.explode(meets).alias("m"))
     groups = groups.select("simhash", "start", F.xxhash64("key", "m.x", "m.y").alias("meeting"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +147,9 @@ def near_duplicates(docs: DataFrame, distance: int = 3, shingle: int = 3, id_col
     prints = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     nodes = prints.groupBy("simhash").agg(F.min(id_col).alias("_first"))
     found = components(near_links(nodes.select("simhash"), distance))
-    labelled = nodes.join(found, F.col("simhash") == F.col("node"), "left").select("simhash", "_first", F.coalesce("component", "simhash").alias("component"))
+    # These tables grow with the documents, but their files look small enough for a broadcast.
+    labelled = nodes.join(found.hint("merge"), F.col("simhash") == F.col("node"), "left").select("simhash", "_first", F.coalesce("component", "simhash").alias("component"))
     labelled = materialize(labelled, "labels")
     least = labelled.groupBy("component").agg(F.min("_first").alias("component_id"))
-    groups = labelled.join(least, "component").select("simhash", "component_id")
-    return prints.join(groups, "simhash").select(id_col, F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = labelled.join(least.hint("merge"), "component").select("simhash", "component_id")
+    return prints.join(groups.hint("merge"), "simhash").select(id_col, F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")

@@ -103,6 +103,13 @@ def test_simhash_groups_equal_brute_force(spark, odd, empty):
     assert simhash.near_duplicates(odd).count() == odd.count() and simhash.near_duplicates(empty).count() == 0
 
 
+def test_simhash_keys_are_not_broadcast(spark, tmp_path):
+    """Small files of fingerprints give many keys, too many for the driver to hold."""
+    spark.range(1000).selectExpr("xxhash64(id) AS simhash").write.parquet(str(tmp_path / "prints"))
+    links = simhash.near_links(spark.read.parquet(str(tmp_path / "prints")), 3)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_close_pair_shares_a_chain_key():
     draw = random.Random(5)
     for distance in range(1, 8):
