@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .tables import SCHEMAS, conform, table_path
 
 # Tables whose verbatim repeated rows are expected and collapse to one loaded copy.
@@ -59,6 +60,20 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
     return out.drop("_k", "_n", "_conflict")
 
 
+def split_rows(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows to load, and those to quarantine with their ``reason``.
+
+    A row alone with its name is sound. Names are counted by their hash, and only rows that share
+    one, or have no name, are compared; the others are not shuffled.
+    """
+    named, key = df.filter(F.col("name").isNotNull()), F.xxhash64("name")
+    shared = materialize(named.groupBy(key.alias("_key")).count().filter("count > 1").select("_key"), "shared_names")
+    doubtful = named.join(shared, key == shared["_key"], "left_semi").unionByName(df.filter(F.col("name").isNull()))
+    classified = classify_rows(materialize(doubtful, "doubtful"), table)
+    sound = named.join(shared, key == shared["_key"], "left_anti")
+    return sound.unionByName(classified.filter(F.col("reason").isNull()).drop("reason")), classified.filter(F.col("reason").isNotNull())
+
+
 def load_and_validate(spark: SparkSession, root: str, out_dir: str,
                       tables: tuple[str, ...] | None = None) -> DataFrame:
     """Load every table with its declared schema, write loaded rows to
@@ -71,11 +86,11 @@ def load_and_validate(spark: SparkSession, root: str, out_dir: str,
 
     def load_one(name: str) -> DataFrame:
         df = frames[name]
-        classified = classify_rows(df, name)
+        to_load, to_quarantine = split_rows(df, name)
         loaded_path = os.path.join(out_dir, "loaded", name)
         bad_path = os.path.join(out_dir, "quarantine", name)
-        classified.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(loaded_path)
-        classified.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(bad_path)
+        to_load.write.mode("errorifexists").parquet(loaded_path)
+        to_quarantine.write.mode("errorifexists").parquet(bad_path)
         loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1))).scalar()
         bad = spark.read.parquet(bad_path).agg(F.count(F.lit(1))).scalar()
         read = df.agg(F.count(F.lit(1))).scalar()

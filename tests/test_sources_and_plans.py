@@ -18,7 +18,7 @@ from ledgerline.plans import render
 from ledgerline.session import materialize
 from ledgerline.sources.tables import MissingColumnError, conform, frame, SCHEMAS
 from ledgerline.sources.sinks import period_folder, read_report, write_reports
-from ledgerline.sources.validate import classify_rows, load_and_validate
+from ledgerline.sources.validate import classify_rows, load_and_validate, split_rows
 from tests.conftest import data_dir
 
 
@@ -121,6 +121,21 @@ def test_hot_name_copies_keep_exactly_one(spark):
     assert sum(c for (n, r), c in counts.items() if n and n.startswith("N") and r is None) == 50
 
 
+def test_rows_alone_with_their_name_are_loaded_without_a_shuffle(spark):
+    # Made-up entries: two copies, two that differ, one without a name, and the rest sound.
+    rows = [{"name": name, "item_code": "A", "actual_qty": qty} for name, qty in
+            [("TWIN", 1), ("TWIN", 1), ("MIXED", 1), ("MIXED", 2), (None, 1), *((f"N{i}", i) for i in range(50))]]
+    df = frame(spark, "stock_ledger_entry", rows)
+    loaded, bad = split_rows(df, "stock_ledger_entry")
+    assert sorted(r.name for r in loaded.collect()) == sorted(["TWIN", *(f"N{i}" for i in range(50))])
+    assert sorted((str(r.name), r.reason) for r in bad.collect()) == [
+        ("MIXED", "conflicting_name"), ("MIXED", "conflicting_name"), ("None", "null_name"), ("TWIN", "verbatim_repeat")]
+    alone, _ = split_rows(df.filter(F.col("name").startswith("N")), "sales_order")
+    # The plan's first branch holds the sound rows.
+    sound = _plan(alone).split("\n   +- ")[0]
+    assert "LeftAnti" in sound and "hashpartitioning" not in sound
+
+
 def test_report_rerun_replaces_what_readers_see_and_deletes_nothing(spark):
     out = tempfile.mkdtemp(prefix="reports-")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "line_no int, label string")
