@@ -2,21 +2,23 @@
 
 An arrival changes its customer's list when it is overdue and not on it yet, and every customer's
 first arrival gives a notice. The notices already given therefore hold all that later batches need
-to know: which customers had one, and which invoices are on their lists. A batch reads them, adds
-its own, and writes no more than what is new.
+to know: which customers had one, and which invoices are on their lists. A batch reads them and
+writes no more than what is new. Fingerprints, which repeat a customer's list in every notice, are
+made when the notices are read.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import as_date
+from ..operators.receivables import with_fingerprints
 from .runs import read_if_written
 
-NOTICE_SCHEMA = "customer string, notice_time timestamp, invoice string, fingerprint string"
+NOTICE_SCHEMA = "customer string, notice_time timestamp, invoice string, overdue boolean, batch_id long"
 
 
 def new_notices(arrivals: DataFrame, earlier: DataFrame | None, as_of) -> DataFrame:
@@ -34,14 +36,7 @@ def new_notices(arrivals: DataFrame, earlier: DataFrame | None, as_of) -> DataFr
         came = came.withColumn("overdue", F.col("overdue") & F.col("_listed").isNull()).drop("_listed")
         firsts = firsts.join(earlier.select("customer").distinct(), "customer", "left_anti")
     came = came.join(firsts, "customer", "left").where("overdue OR name = _first")
-    came = came.withColumn("_batch", F.lit(1)).drop("_first")
-    if earlier is not None:
-        before = listed.join(came.select("customer").distinct(), "customer", "left_semi")
-        came = came.unionByName(before.select("*", F.lit(None).cast("timestamp").alias("creation"), F.lit(True).alias("overdue"), F.lit(0).alias("_batch")))
-    so_far = Window.partitionBy("customer").orderBy("_batch", "creation", "name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    names = F.array_join(F.array_sort(F.collect_list(F.when(F.col("overdue"), F.col("name"))).over(so_far)), ",")
-    return came.withColumn("fingerprint", F.concat("customer", F.lit("|"), names)).where("_batch = 1").select(
-        "customer", F.col("creation").alias("notice_time"), F.col("name").alias("invoice"), "fingerprint", "overdue")
+    return came.select("customer", F.col("creation").alias("notice_time"), F.col("name").alias("invoice"), "overdue")
 
 
 def run_alerts(invoices: DataFrame, as_of, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -59,4 +54,5 @@ def run_alerts(invoices: DataFrame, as_of, out_dir: str, checkpoint: str, availa
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(NOTICE_SCHEMA).parquet(os.path.join(out_dir, "batch_id=*"))
+    """All notices given so far, with their fingerprints."""
+    return with_fingerprints(spark.read.schema(NOTICE_SCHEMA).parquet(out_dir), ["batch_id", "notice_time", "invoice"])

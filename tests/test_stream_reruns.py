@@ -118,3 +118,15 @@ def test_alerts_across_runs_follow_the_list(spark, tmp_path):
         add(spark, root, "sales_invoice", batch)
         found = jobs.overdue_alert_changes(spark, root, run)
     assert [(r.invoice, r.fingerprint) for r in found.orderBy("notice_time").collect()] == [("B", "C|"), ("D", "C|D"), ("A", "C|A,D"), ("F", "C|A,D,F")]
+
+
+def test_alerts_of_a_large_customer_are_stored_without_their_lists(spark, tmp_path):
+    """Lists of n invoices in n notices are long to read but must not fill the working folder."""
+    root, run, n = str(tmp_path / "books"), tmp_path / "run", 1200
+    names = [f"{i * 7919 % n:04}-{os.urandom(8).hex()}" for i in range(n)]
+    add(spark, root, "sales_invoice", [
+        {"name": name, "customer": "C", "docstatus": 1, "due_date": "2024-05-01", "outstanding_amount": 1, "creation": f"2024-04-01T{i // 60:02}:{i % 60:02}:00"}
+        for i, name in enumerate(names)])
+    found = {r.invoice: r.fingerprint for r in jobs.overdue_alert_changes(spark, root, str(run)).collect()}
+    assert found == {name: "C|" + ",".join(sorted(names[: i + 1])) for i, name in enumerate(names)}
+    assert sum(f.stat().st_size for f in run.rglob("*.parquet")) < 200_000
