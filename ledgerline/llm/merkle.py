Manifest: blocks of rows are no longer shuffled to meet the path above them

Symptom: op11_merkle_manifest shuffled 9.5 times as much for 5 times the documents, a growth power of 1.38.
Evidence: once the upper levels were too large to broadcast, two joins shuffled all rows again in wide blocks: 31 MB to find the groups' roots and 48 MB to add the paths, of 171 MB in all.
Fix: the tops of blocks are worked out from digests alone, and rows are grouped into blocks when the path above is known, so that the join finds them in place; roots come from the last level instead of from every row.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 328 -> 286 s, shuffle 0.25 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.96 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 101 MB; at 6 GB of input CPU 1061 -> 636 s, shuffle 2.48 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 9.45 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 307 -> 267 s, shuffle 0.20 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.48 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -50,14 +50,14 @@ def _substring(text: Column, start: Column, length: Column | int) -> Column:
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """Aligned blocks of ``nodes`` (tree, place, node, row) with their levels as strings.
+    """Aligned blocks of ``nodes`` (tree, place, node and any others) with their levels as strings.
 
     A tree's only block stops when one node is left; blocks of a longer tree all climb
     equally far, so that their tops are neighbours again.
     """
     size = FAN_OUT**LEVELS
     block = F.floor(F.col("place") / size)
-    found = nodes.groupBy("tree", block.alias("block")).agg(F.array_sort(F.collect_list(F.struct("place", "node", "row"))).alias("members"))
+    found = nodes.groupBy("tree", block.alias("block")).agg(F.array_sort(F.collect_list(F.struct(*nodes.columns[1:]))).alias("members"))
     found = found.withColumn("level0", F.array_join(F.col("members.node"), ""))
     only = (F.col("block") == 0) & (F.size("members") < size)
     for k in range(LEVELS):
@@ -80,17 +80,28 @@ def _path_in_block(place: Column) -> Column:
     return F.array_compact(F.array(*steps))
 
 
-def _climb(nodes: DataFrame) -> DataFrame:
-    """Every node's tree, ``row``, path to the root of its tree and that root."""
-    blocks = materialize(_blocks(nodes), "merkle-blocks")
-    tops = blocks.select("tree", F.col("block").alias("place"), F.col("top").alias("node"), F.col("block").alias("row"))
-    if (tops.agg(F.max("place")).first()[0] or 0) > 0:
-        above = _climb(tops).select("tree", F.col("row").alias("block"), F.col("path").alias("above"), "root")
-        blocks = blocks.join(above, ["tree", "block"])
-    else:
-        blocks = blocks.withColumn("above", F.array().cast("array<struct<before:string,after:string>>")).withColumn("root", F.col("top"))
-    rows = blocks.select("*", F.posexplode("members").alias("at", "member"))
-    return rows.select("tree", F.col("member.row").alias("row"), F.concat(_path_in_block(F.col("at")), "above").alias("path"), "root")
+def _levels(nodes: DataFrame) -> list[DataFrame]:
+    """``nodes``, the tops of their blocks, the tops of those and so on, down to one node for each tree."""
+    levels = [nodes]
+    while len(levels) == 1 or (levels[-1].agg(F.max("place")).first()[0] or 0) > 0:
+        tops = _blocks(levels[-1].select("tree", "place", "node"))
+        levels.append(materialize(tops.select("tree", F.col("block").alias("place"), F.col("top").alias("node")), "merkle-tops"))
+    return levels
+
+
+def _with_paths(levels: list[DataFrame], above: DataFrame) -> DataFrame:
+    """Every node of the lowest level with the path that leads through its tree and goes on in ``above``.
+
+    ``above`` has one row for each node of the last level: tree, block (its place), path, and
+    others that all nodes of the tree get. Each level is grouped into blocks once more, as they
+    then lie where the join needs them; stored blocks would be shuffled with all their rows.
+    """
+    for nodes in reversed(levels[:-1]):
+        rows = _blocks(nodes).join(above, ["tree", "block"]).select("*", F.posexplode("members").alias("at", "member"))
+        path = F.concat(_path_in_block(F.col("at")), "path").alias("path")
+        others = [c for c in above.columns if c not in ("tree", "block", "path")]
+        above = rows.select("tree", F.col("member.place").alias("block"), path, *others, *[f"member.{c}" for c in nodes.columns[3:]])
+    return above
 
 
 def manifest(rows: DataFrame, leaf: str = "leaf", group: str = "source", order: str = "doc_id") -> DataFrame:
@@ -113,11 +124,12 @@ def manifest(rows: DataFrame, leaf: str = "leaf", group: str = "source", order:
     tree = F.coalesce(F.concat(F.lit("="), F.col(group)), F.lit(""))
     leaves = materialize(rows.select(F.struct(*given).alias("row"), tree.alias("tree"), F.col(leaf).alias("node"), F.col(order).alias("order"), F.lit(1).alias("one")), "merkle-leaves")
     placed = running_totals(leaves, ["tree"], [F.col("order").asc_nulls_first(), F.col("node")], "one", number="place")
-    grown = _climb(placed.select("tree", (F.col("place") - 1).alias("place"), "node", "row"))
+    levels = _levels(materialize(placed.select("tree", (F.col("place") - 1).alias("place"), "node", "row"), "merkle-places"))
 
-    trees = grown.groupBy("tree").agg(F.first("root").alias("node")).withColumn("one", F.lit(1)).withColumn("all", F.lit(""))
+    subroot = F.struct("tree", F.col("place").alias("block"), F.col("node").alias("subroot"))
+    trees = levels[-1].select(F.lit("").alias("all"), "tree", "node", subroot.alias("row"), F.lit(1).alias("one"))
     trees = running_totals(trees, ["all"], [F.col("tree")], "one", number="place")
-    joined = _climb(trees.select(F.lit("").alias("tree"), (F.col("place") - 1).alias("place"), "node", F.col("tree").alias("row")))
-    joined = joined.select(F.col("row").alias("tree"), F.col("path").alias("last"), F.col("root").alias("_root"))
-    out = grown.join(materialize(joined, "merkle-roots"), "tree")
-    return out.select("row.*", F.col("root").alias("subroot"), F.col("_root").alias("root"), F.concat("path", "last").alias("path"))
+    upper = _levels(trees.select(F.col("all").alias("tree"), (F.col("place") - 1).alias("place"), "node", "row"))
+    end = F.array().cast("array<struct<before:string,after:string>>")
+    joined = _with_paths(upper, upper[-1].select("tree", F.col("place").alias("block"), end.alias("path"), F.col("node").alias("root")))
+    return _with_paths(levels, joined.select("row.*", "path", "root")).select("row.*", "subroot", "root", "path")

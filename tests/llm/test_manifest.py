@@ -1,6 +1,7 @@
 """The Merkle manifest against a plain tree built in Python. All rows are made up for the tests."""
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,15 @@ def test_a_changed_or_missing_row_does_not_lead_to_the_root(spark):
 def test_an_empty_table_has_no_manifest(spark):
     rows = spark.createDataFrame([], "doc_id long, source string, leaf string")
     assert merkle.manifest(rows).count() == 0
+
+
+def test_blocks_are_not_shuffled_to_meet_what_stands_above_them(spark, capsys):
+    rows = spark.range(800).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.sha2(F.col("id").cast("string"), 256).alias("leaf"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merkle.manifest(rows).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("level0#" in columns for columns in shuffled)
