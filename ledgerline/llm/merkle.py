Manifest: siblings are cut from a block's levels without walking or copying them

Symptom: op11_merkle_manifest took 101 CPU seconds a GB in the JVM, more than half of them in the last stage, which adds the paths.
Evidence: each row got a copy of all levels of its block (23 KB), as an interpreted function stood in the path's expression, and each substring of a level walked through the text before it.
Fix: levels are kept as bytes, where a part is found by its position, and the path is joined from functions with generated code only.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 328 -> 286 s, shuffle 0.25 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.96 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 101 MB; at 6 GB of input CPU 1061 -> 636 s, shuffle 2.48 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 9.45 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 307 -> 267 s, shuffle 0.20 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.48 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -4,10 +4,11 @@ Each group's leaves stand in order, and every three neighbours are hashed into t
 until one node, the group's root, remains. The groups' roots make one more tree, whose root
 stands for the whole data set.
 
-An aligned block of neighbouring leaves keeps each of its levels as one string of hex digests
-of fixed width. A parent is the hash of a substring that holds its children, and a node's
-siblings are what stands on either side of it there. What a block leaves at the top is a leaf
-of the next, shorter row of blocks, until every group is down to one.
+An aligned block of neighbouring leaves keeps each of its levels as one run of hex digests of
+fixed width. A parent is the hash of a part that holds its children, and a node's siblings are
+what stands on either side of it there. Levels are bytes, as a part of a string is found only
+by a walk from its start. What a block leaves at the top is a leaf of the next, shorter row of
+blocks, until every group is down to one.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def _substring(text: Column, start: Column, length: Column | int) -> Column:
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """Aligned blocks of ``nodes`` (tree, place, node and any others) with their levels as strings.
+    """Aligned blocks of ``nodes`` (tree, place, node and any others) with their levels as bytes.
 
     A tree's only block stops when one node is left; blocks of a longer tree all climb
     equally far, so that their tops are neighbours again.
@@ -58,26 +59,33 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     size = FAN_OUT**LEVELS
     block = F.floor(F.col("place") / size)
     found = nodes.groupBy("tree", block.alias("block")).agg(F.array_sort(F.collect_list(F.struct(*nodes.columns[1:]))).alias("members"))
-    found = found.withColumn("level0", F.array_join(F.col("members.node"), ""))
+    found = found.withColumn("level0", F.array_join(F.col("members.node"), "").cast("binary"))
     only = (F.col("block") == 0) & (F.size("members") < size)
     for k in range(LEVELS):
         below = F.col(f"level{k}")
         runs = F.sequence(F.lit(0), F.floor((F.length(below) - 1) / RUN).cast("int"))
-        parents = F.array_join(F.transform(runs, lambda i: F.sha2(_substring(below, i * RUN + 1, RUN), 256)), "")
+        parents = F.array_join(F.transform(runs, lambda i: F.sha2(_substring(below, i * RUN + 1, RUN), 256)), "").cast("binary")
         found = found.withColumn(f"level{k + 1}", F.when(~(only & (F.length(below) == WIDTH)), parents))
-    return found.withColumn("top", F.coalesce(*[F.col(f"level{k}") for k in range(LEVELS, -1, -1)]))
+    return found.withColumn("top", F.coalesce(*[F.col(f"level{k}") for k in range(LEVELS, -1, -1)]).cast("string"))
+
+
+def _no_path() -> Column:
+    return F.array().cast("array<struct<before:string,after:string>>")
 
 
 def _path_in_block(place: Column) -> Column:
-    """What stands beside a node and its ancestors in its block, as an array of (before, after)."""
+    """What stands beside a node and its ancestors in its block, as an array of (before, after).
+
+    Only functions with generated code are used, else every node would get a copy of all levels first.
+    """
     steps = []
     for k in range(LEVELS):
         at = F.floor(place / FAN_OUT**k).cast("int")
         run = _substring(F.col(f"level{k}"), F.floor(at / FAN_OUT).cast("int") * RUN + 1, RUN)
         own = (at % FAN_OUT) * WIDTH
-        beside = F.struct(_substring(run, F.lit(1), own).alias("before"), _substring(run, own + WIDTH + 1, RUN).alias("after"))
-        steps.append(F.when(F.col(f"level{k + 1}").isNotNull(), beside))
-    return F.array_compact(F.array(*steps))
+        beside = F.struct(_substring(run, F.lit(1), own).cast("string").alias("before"), _substring(run, own + WIDTH + 1, RUN).cast("string").alias("after"))
+        steps.append(F.when(F.col(f"level{k + 1}").isNotNull(), F.array(beside)).otherwise(_no_path()))
+    return F.concat(*steps)
 
 
 def _levels(nodes: DataFrame) -> list[DataFrame]:
@@ -130,6 +138,5 @@ def manifest(rows: DataFrame, leaf: str = "leaf", group: str = "source", order:
     trees = levels[-1].select(F.lit("").alias("all"), "tree", "node", subroot.alias("row"), F.lit(1).alias("one"))
     trees = running_totals(trees, ["all"], [F.col("tree")], "one", number="place")
     upper = _levels(trees.select(F.col("all").alias("tree"), (F.col("place") - 1).alias("place"), "node", "row"))
-    end = F.array().cast("array<struct<before:string,after:string>>")
-    joined = _with_paths(upper, upper[-1].select("tree", F.col("place").alias("block"), end.alias("path"), F.col("node").alias("root")))
+    joined = _with_paths(upper, upper[-1].select("tree", F.col("place").alias("block"), _no_path().alias("path"), F.col("node").alias("root")))
     return _with_paths(levels, joined.select("row.*", "path", "root")).select("row.*", "subroot", "root", "path")

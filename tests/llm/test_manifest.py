@@ -78,3 +78,12 @@ def test_blocks_are_not_shuffled_to_meet_what_stands_above_them(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert shuffled and not any("level0#" in columns for columns in shuffled)
+
+
+def test_paths_are_cut_from_levels_in_generated_code(spark, capsys):
+    """Otherwise each row of a block would get a copy of all its levels."""
+    rows = spark.range(5).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.sha2(F.col("id").cast("string"), 256).alias("leaf"))
+    proven = merkle.manifest(rows)
+    proven.collect()
+    proven.explain("formatted")
+    assert re.search(r"Project \[codegen id : \d+\]\nOutput [^\n]*substring\(substring\(level0", capsys.readouterr().out)
