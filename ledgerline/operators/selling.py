Item group sales: lines meet by invoice before they are repeated for the groups above

Symptom: sales_by_item_group shuffled 75 MB for 24 MB of invoices.
Evidence: lines were repeated for every group above them first and then sent to their invoice, 1.18 million rows and 41 MB for 512,000 lines; another 15 MB went to a join with items that carried a list of all groups for each item.
Fix: lines are joined with just their item's group and sent to their invoice once, and only there repeated for the groups above; an invoice's first line in a group counts it there.
Effect: at 1 GB of input CPU 224 -> 238 s, shuffle 0.69 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 285 -> 352 MB; at 6 GB of input CPU 858 -> 632 s, shuffle 4.62 -> 1.91 GB, spill 1.99 -> 0.98 GB, read 1.06 -> 1.06 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1347 -> 1544 MB; with hot keys, at 1 GB of input CPU 250 -> 208 s, shuffle 0.65 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 285 -> 352 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import blank_to_null, money, non_opening, zero_if_null
@@ -41,20 +41,23 @@ def sales_by_item_group(invoices: DataFrame, items: DataFrame, groups: DataFrame
 
     Submitted invoices count, opening ones don't. A line counts once in its item's group and in
     every group above, also where parents form a cycle; lines of unknown items and of items without
-    a group have a null group. Lines are summed per invoice, then per customer, then per group, so
-    that distinct invoices and customers are plain counts and no group is counted in one task.
+    a group have a null group. An invoice's lines meet in one task before they are repeated for the
+    groups above, where its first line in each group counts it. Lines are summed per customer, then
+    per group, so that distinct customers are a plain count and no group is counted in one task.
     """
     none = F.array().cast("array<string>")
     above = walk_up(groups.select("name", F.col("parent_item_group").alias("parent_account")), none, cycles=True)
+    counted_in = above.select(F.col("account").alias("own"), F.array_distinct(F.concat(F.array("account"), "path")).alias("groups"))
     own = items.select(F.col("name").alias("item_code"), blank_to_null("item_group").alias("own"))
-    counted_in = own.join(above, F.col("own") == F.col("account"), "left").select(
-        "item_code", F.array_distinct(F.concat(F.array("own"), F.coalesce("path", none))).alias("groups"))
     lines = document_lines(invoices.filter((F.col("docstatus") == 1) & non_opening()), "company", "customer", "posting_date")
-    lines = lines.join(counted_in, "item_code", "left").select(
-        "company", F.trunc("posting_date", "month").alias("month"), "parent", "customer",
-        F.explode(F.coalesce("groups", F.array(F.lit(None).cast("string")))).alias("item_group"), zero_if_null("amount").alias("amount"))
+    lines = lines.join(own, "item_code", "left").select(
+        "company", F.trunc("posting_date", "month").alias("month"), "parent", "customer", "own", zero_if_null("amount").alias("amount"))
+    lines = lines.repartition("parent").join(counted_in, "own", "left").select(
+        "company", "month", "parent", "customer", F.explode(F.coalesce("groups", F.array("own"))).alias("item_group"), "amount")
     cell = ["company", "month", "item_group"]
-    per_invoice = lines.groupBy(*cell, "customer", "parent").agg(F.sum("amount").alias("amount"))
-    per_customer = per_invoice.groupBy(*cell, "customer").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("invoices"))
+    # Numbers in a sorted window take less memory than a second hash table of all invoices and groups.
+    in_group = Window.partitionBy("month", "parent", "item_group", "company", "customer").orderBy("month")
+    per_customer = lines.withColumn("nth", F.row_number().over(in_group)).groupBy(*cell, "customer").agg(
+        F.sum("amount").alias("amount"), F.count_if(F.col("nth") == 1).alias("invoices"))
     return per_customer.groupBy(*cell).agg(
         money(F.sum("amount")).alias("amount"), F.sum("invoices").alias("invoices"), F.count("customer").alias("customers"))

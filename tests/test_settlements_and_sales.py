@@ -3,6 +3,7 @@ recorded twice. All rows are made up."""
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal as D
 
 from ledgerline.operators import accounts, receivables, selling, settlements, stock
@@ -90,6 +91,26 @@ def test_sales_count_once_in_every_group_above(spark):
                    "Lost": (D(3), 1, 1), "gone": (D(3), 1, 1), "New": (D(9), 1, 1), None: (D(9), 2, 1)}
 
 
+def test_repeated_rows_add_to_sales_but_not_to_counts(spark):
+    groups = frame(spark, "item_group", [{"name": "All"}, {"name": "Tea", "parent_item_group": "All"}])
+    items = frame(spark, "item_master", [{"name": "t", "item_group": "Tea"}, {"name": "t", "item_group": "Tea"}, {"name": "n"}])
+    sale = {"name": "1", "customer": "K", "company": "C", "docstatus": 1, "posting_date": "2025-01-15",
+            "items": [{"item_code": "t", "amount": 5}, {"item_code": "n", "amount": 1}]}
+    rows = [sale, sale, {**sale, "customer": None}, {**sale, "name": "2", "items": []}, {**sale, "name": "3", "items": None}]
+    got = {r.item_group: (r.amount, r.invoices, r.customers) for r in selling.sales_by_item_group(frame(spark, "sales_invoice", rows), items, groups).collect()}
+    # The item stands twice in its table, and invoice 1 has two customers.
+    assert got == {"All": (D(30), 2, 1), "Tea": (D(30), 2, 1), None: (D(3), 2, 1)}
+    assert selling.sales_by_item_group(frame(spark, "sales_invoice", []), items, groups).count() == 0
+
+
+def test_lines_are_not_shuffled_by_invoice_for_every_group_above(spark, capsys):
+    tables = [frame(spark, name, []) for name in ("sales_invoice", "item_master", "item_group")]
+    selling.sales_by_item_group(*tables).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("parent#" in columns for columns in shuffled)
+    assert not any("parent#" in columns and "item_group#" in columns for columns in shuffled)
+
+
 def test_late_invoices_on_another_record_of_the_customer(spark):
     customers = frame(spark, "customer_master", [{"name": n, "customer_name": c} for n, c in (
         ("1", "Oak  Mill"), ("2", " oak mill\t"), ("3", "OAK MILL"), ("4", "Oak-Mill"), ("5", " "), ("6", ""), ("7", None))])
